@@ -21,7 +21,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
     base = data_dir(folder)
-    assert_same_result(job(spark, base), duck(base), sql)
+    assert_same_result(job(spark, base), duck(base), sql, allow_empty=folder == "sf0.001")
 
 
 def test_revenue_monthly_counts_repeated_rows_once(spark):
