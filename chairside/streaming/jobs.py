@@ -6,10 +6,10 @@ folder partitioned by batch id with dynamic partition overwrite, so a batch that
 re-run after a failure replaces its own output instead of adding to it. The final
 result is read back from the sink: the latest row per key, or every decided row.
 
-* Status patches are tracked per booking with ``applyInPandasWithState``: the state
+* Status patches are collected per booking by a streaming aggregation: the state
   keeps the booking's valid patches, so a patch that arrives late (lower seq than one
-  already seen) is slotted into place and the booking's derived record (current
-  status, payment, completions) is recomputed and re-emitted.
+  already seen) takes its place when the list is ordered, and the booking's current
+  status, payment and completions are derived from the ordered list.
 * Ratings are running sums and counts per service and staff member (a streaming
   aggregation in update mode).
 * Gift-card redemptions are decided per card with the balance and status in state.
@@ -18,9 +18,7 @@ result is read back from the sink: the latest row per key, or every decided row.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -89,41 +87,8 @@ def _latest(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> Dat
 
 # Booking status patches ---------------------------------------------------------------
 
-HISTORY_STATE = "changes string"
-HISTORY_SCHEMA = ("booking_id long, status string, final_price decimal(18,2), paid_at_us long, changes long, "
-                  "moved boolean, completions string")
-
-
-def _booking_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a booking's new valid patches into its stored list (by seq, so late rows
-    take their place) and emit the booking's derived record."""
-    known = json.loads(state.get[0]) if state.exists else []
-    seen = {c[0] for c in known}
-    exported = None
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            exported = row.exported_status
-            if int(row.seq) in seen:
-                continue
-            seen.add(int(row.seq))
-            price = None if row.final_price is None or pd.isna(row.final_price) else str(row.final_price)
-            known.append([int(row.seq), row.status, price, int(row.ts_us)])
-    known.sort(key=lambda c: c[0])
-    state.update((json.dumps(known),))
-    prev = exported
-    paid = None
-    completions = []
-    for seq, status, price, ts_us in known:
-        if status == "completed":
-            paid = (price, ts_us)
-            if prev != "completed":
-                completions.append([str(seq), str(ts_us), price])
-        prev = status
-    yield pd.DataFrame([{
-        "booking_id": key[0], "status": known[-1][1],
-        "final_price": None if paid is None or paid[0] is None else Decimal(paid[0]),
-        "paid_at_us": None if paid is None else paid[1], "changes": len(known),
-        "moved": any(c[1] != "confirmed" for c in known), "completions": json.dumps(completions)}])
+HISTORY_SCHEMA = ("booking_id long, exported_status string, "
+                  "changes array<struct<seq:long,status:string,final_price:decimal(18,2),ts_us:long>>")
 
 
 def valid_change_stream(changes: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -138,25 +103,44 @@ def valid_change_stream(changes: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def start_booking_histories(spark: SparkSession, source_base: str, tables_base: str, work: str,
                             max_files: int | None = None):
-    """Start (or resume from ``work``) the per-booking history stream; returns the query."""
+    """Start (or resume from ``work``) the per-booking history stream; returns the query.
+
+    A streaming aggregation keeps each booking's valid patches in the state store
+    and, in update mode, emits the full list of every booking a batch touched; a
+    patch arriving late simply joins its booking's list, which is put in seq order
+    when read.
+    """
     changes = read_stream(spark, source_base, "status_changes", max_files)
     valid = valid_change_stream(changes, Tables(spark, tables_base).bookings)
-    tracked = valid.groupBy("booking_id").applyInPandasWithState(
-        _booking_history, HISTORY_SCHEMA, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _run(tracked, work, "update")
+    lists = valid.groupBy("booking_id").agg(
+        F.first("exported_status").alias("exported_status"),
+        F.collect_list(F.struct("seq", "status", "final_price", "ts_us")).alias("changes"))
+    return _run(lists, work, "update")
 
 
 def booking_histories(spark: SparkSession, work: str) -> DataFrame:
-    return _latest(spark, f"{work}/sink", HISTORY_SCHEMA, ["booking_id"])
+    """Per booking: patches in seq order, current status, payment and completions."""
+    latest = _latest(spark, f"{work}/sink", HISTORY_SCHEMA, ["booking_id"])
+    ordered = latest.withColumn("changes", F.array_sort(F.array_distinct("changes")))
+    n = F.size("changes")
+    idx = F.sequence(F.lit(0), n - 1)
+    with_prev = F.transform(idx, lambda i: F.struct(
+        F.element_at("changes", i + 1).alias("c"),
+        F.when(i == 0, F.col("exported_status")).otherwise(F.element_at("changes", i)["status"]).alias("prev")))
+    done = F.filter("changes", lambda c: c["status"] == "completed")
+    return ordered.select(
+        "booking_id",
+        F.try_element_at("changes", F.lit(-1))["status"].alias("status"),
+        F.try_element_at(done, F.lit(-1)).alias("paid"),
+        n.cast("long").alias("changes_n"),
+        F.exists("changes", lambda c: c["status"] != "confirmed").alias("moved"),
+        F.filter(with_prev, lambda x: (x["c"]["status"] == "completed") & (x["prev"] != "completed")).alias("done"))
 
 
 def _history_completions(hist: DataFrame) -> DataFrame:
-    parsed = hist.select("booking_id", F.from_json(
-        "completions", "array<array<string>>").alias("c"))
-    return parsed.select("booking_id", F.explode("c").alias("c")).select(
-        "booking_id", F.col("c")[0].cast("long").alias("seq"),
-        F.timestamp_micros(F.col("c")[1].cast("long")).alias("ts"),
-        F.col("c")[2].cast("decimal(18,2)").alias("final_price"))
+    return hist.select("booking_id", F.explode("done").alias("d")).select(
+        "booking_id", F.col("d.c.seq").alias("seq"), F.timestamp_micros(F.col("d.c.ts_us")).alias("ts"),
+        F.col("d.c.final_price").alias("final_price"))
 
 
 def booking_status_result(spark: SparkSession, work: str, tables_base: str) -> DataFrame:
@@ -165,11 +149,11 @@ def booking_status_result(spark: SparkSession, work: str, tables_base: str) -> D
     facts = booking_facts(Tables(spark, tables_base).bookings)
     return (facts.join(hist, "booking_id", "left")
             .select("booking_id", F.coalesce("status", "exported_status").alias("status"),
-                    F.when(F.col("paid_at_us").isNotNull(), F.col("final_price"))
+                    F.when(F.col("paid").isNotNull(), F.col("paid.final_price"))
                     .otherwise(F.col("exported_final_price")).alias("final_price"),
-                    F.when(F.col("paid_at_us").isNotNull(), F.timestamp_micros("paid_at_us"))
+                    F.when(F.col("paid").isNotNull(), F.timestamp_micros(F.col("paid.ts_us")))
                     .otherwise(F.col("exported_paid_at")).alias("paid_at"),
-                    F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
+                    F.coalesce("changes_n", F.lit(0)).cast("bigint").alias("changes")))
 
 
 def customer_rollup_result(spark: SparkSession, work: str, tables_base: str) -> DataFrame:
