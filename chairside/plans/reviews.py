@@ -6,7 +6,7 @@ always derived from the current reviews (never cached), over approved ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if
@@ -185,8 +185,9 @@ def service_review_pages(reviews: DataFrame, customers: DataFrame, bookings: Dat
             .join(_booking_links(bookings).select("booking_id", "service_id", "booking_date"), "booking_id"))
     ranked = rank_within(rows, ["service_id"], [F.desc("created_at"), F.desc("review_id")], name="position",
                          first=lo, last=hi)
-    counts = ranked.groupBy("service_id").agg(F.count(F.lit(1)).alias("page_rows"))
-    return (ranked.join(counts, "service_id")
+    # The ranked rows are already partitioned by service, so this count adds no shuffle.
+    counted = ranked.withColumn("page_rows", F.count(F.lit(1)).over(Window.partitionBy("service_id")))
+    return (counted
             .select("service_id", F.col("position").cast("int"), "review_id", "rating", "comment", "first_name", "tier",
                     "booking_date", "page_rows"))
 

@@ -89,10 +89,12 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 def unique_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings with repeated export rows removed.
 
-    Copies agree on every column, so de-duplicating on the key alone is exact
-    and shuffles only the key's hash; the aggregate is partial map-side.
+    Copies agree on every column, so a distinct over whatever columns the caller
+    kept (the key among them) leaves exactly one row per booking. It runs as a hash
+    aggregate that drops copies map-side before the shuffle; callers prune columns
+    first so that only those columns are shuffled.
     """
-    return bookings.dropDuplicates(["booking_id"])
+    return bookings.dropDuplicates()
 
 
 class Tables:
