@@ -119,14 +119,8 @@ RULES = {
 def flag_violations(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
     """Rows of one table with ``violations``: the names of the rules each row breaks."""
     rules = RULES[name]
-    flags: list[Column] = []
-    names: list[str] = []
-    for col in rules["not_null"]:
-        names.append(f"not_null:{col}")
-        flags.append(F.when(F.col(col).isNull(), F.lit(names[-1])))
-    for rule, cond in rules["check"].items():
-        names.append(f"check:{rule}")
-        flags.append(F.when(~F.coalesce(cond(), F.lit(True)), F.lit(names[-1])))
+    flags: list[Column] = [F.when(cond, F.lit(rule)) for rule, cond in _row_rules(name)]
+    names: list[str] = [rule for rule, _ in _row_rules(name)]
     rows = df
     for i, key in enumerate(rules["unique"]):
         rule = f"unique:{'+'.join(key)}"
@@ -145,18 +139,46 @@ def flag_violations(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> t
     return flagged.select(*df.columns, "violations"), names
 
 
+def _row_rules(name: str) -> list[tuple[str, Column]]:
+    """(rule, condition that flags a violation) for the row-level rules of a table."""
+    rules = RULES[name]
+    out = [(f"not_null:{c}", F.col(c).isNull()) for c in rules["not_null"]]
+    out += [(f"check:{r}", ~F.coalesce(cond(), F.lit(True))) for r, cond in rules["check"].items()]
+    return out
+
+
+def violation_counts(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, rule, violations) of one table.
+
+    Row rules are one conditional aggregate over the table; a uniqueness rule counts
+    the rows of repeated keys from the key columns alone; a foreign-key rule counts
+    the child values missing from the parent's keys with an anti-join on that one
+    column. No rule joins whole rows.
+    """
+    parts = []
+    row_rules = _row_rules(name)
+    if row_rules:
+        agg = df.agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, cond) in enumerate(row_rules)])
+        parts.append(agg.select(F.explode(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(f"c{i}").cast("bigint").alias("violations"))
+            for i, (rule, _) in enumerate(row_rules)])).alias("r")).select("r.*"))
+    for key in RULES[name]["unique"]:
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+        dups = (df.select(*key).filter(present).groupBy(*key).count().filter(F.col("count") > 1)
+                .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations")))
+        parts.append(dups.select(F.lit(f"unique:{'+'.join(key)}").alias("rule"), "violations"))
+    for col, (parent, pkey) in RULES[name]["fk"].items():
+        keys = tables[parent].select(F.col(pkey).alias(col)).distinct()
+        missing = (df.select(col).filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+                   .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
+        parts.append(missing.select(F.lit(f"foreign_key:{col}").alias("rule"), "violations"))
+    out = reduce(lambda a, b: a.unionByName(b), parts)
+    return out.select(F.lit(name).alias("table"), "rule", "violations")
+
+
 def raw_load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts per (table, rule), zero counts included."""
-    out = None
-    for name in RULES:
-        flagged, names = flag_violations(name, tables[name], tables)
-        counts = flagged.agg(*[F.count(F.when(F.array_contains("violations", n), 1)).alias(f"c{i}")
-                               for i, n in enumerate(names)])
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table"), F.lit(n).alias("rule"), F.col(f"c{i}").cast("bigint").alias("violations"))
-            for i, n in enumerate(names)])).alias("r")).select("r.*")
-        out = stacked if out is None else out.unionByName(stacked)
-    return out
+    return reduce(lambda a, b: a.unionByName(b), [violation_counts(name, tables[name], tables) for name in RULES])
 
 
 def quarantine(tables: dict[str, DataFrame], name: str) -> DataFrame:
