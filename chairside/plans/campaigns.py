@@ -31,14 +31,17 @@ def _message(day: Column) -> list[Column]:
             F.lit("birthday").alias("type"), subject.alias("subject"), body.alias("body")]
 
 
-def birthday_campaign(customers: DataFrame, as_of=None) -> DataFrame:
+def birthday_campaign(customers: DataFrame, as_of=None, require_consent: bool = False) -> DataFrame:
     """Today's birthday customers with an e-mail address, one offer message each.
 
     The birthday's month and day must equal today's, so 29 February birthdays are
-    mailed only on 29 February. Consent flags are not consulted."""
+    mailed only on 29 February. Consent flags are consulted only when
+    ``require_consent`` is set."""
     d = date_lit(today(as_of))
     chosen = customers.filter((F.month("birthday") == F.month(d)) & (F.dayofmonth("birthday") == F.dayofmonth(d))
                               & _has_email())
+    if require_consent:
+        chosen = chosen.filter(F.coalesce(F.col("email_consent"), F.lit(False)))
     return chosen.select("customer_id", "email", "first_name", *_message(d))
 
 

@@ -199,8 +199,15 @@ FROM customers
 """
 
 
-def lifetime_segments(customers: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Lifetime segment from completed bookings and their payments, against the stored one."""
+def lifetime_segments(customers: DataFrame, bookings: DataFrame | None = None) -> DataFrame:
+    """Lifetime segment from completed bookings and their payments, against the stored
+    one; without bookings, from the stored total_bookings and total_paid counters."""
+    if bookings is None:
+        n = F.coalesce("total_bookings", F.lit(0)).cast("bigint")
+        paid = F.coalesce("total_paid", F.lit(0)).cast("decimal(18,2)")
+        seg = lifetime_segment(n, paid)
+        return customers.select("customer_id", n.alias("completed"), paid.alias("paid"), seg.alias("segment"),
+                                differs(seg, F.col("segment")).alias("changed"))
     done = (unique_bookings(bookings.filter((F.col("status") == "completed") & F.col("customer_id").isNotNull())
                             .select("booking_id", "customer_id", "final_price"))
             .groupBy("customer_id")

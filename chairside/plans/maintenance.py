@@ -73,3 +73,77 @@ def delete_customers(customers: DataFrame, ids: DataFrame, bookings: DataFrame,
         "reviews": reviews.join(gone, "customer_id", "left_anti"),
         "points_requests": points_requests.join(gone, "customer_id", "left_anti"),
     }
+
+
+# Create requests: required fields and the defaults the application fills in.
+CREATE_RULES = {
+    "services": {"key": "service_id", "required": ["name", "price", "duration"],
+                 "defaults": {"description": "", "category": "Gel", "icon": "💅", "status": "active"}},
+    "staff": {"key": "staff_id", "required": ["name", "specialty"],
+              "defaults": {"emoji": "💅", "phone": "", "email": "", "notes": "", "color": "gold", "status": "active"}},
+    "customers": {"key": "customer_id", "required": ["first_name", "phone"], "unique": "phone",
+                  "defaults": {"last_name": "", "email": "", "allergies": "", "notes": "", "segment": "new"}},
+}
+
+
+def _falsy(col: str, kind) -> F.Column:
+    """NULL, '' and 0 count as missing, as in the application's request checks."""
+    c = F.col(col)
+    if kind.typeName() == "string":
+        return c.isNull() | (c == "")
+    if kind.typeName() in ("integer", "long", "decimal", "double"):
+        return c.isNull() | (c == 0)
+    return c.isNull()
+
+
+def append_with_defaults(name: str, table: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+    """Create services, staff or customers from request rows (with ``seq``).
+
+    A request missing a required field is refused; for customers a phone that is
+    already stored, or was taken by an earlier request, is refused too. Accepted
+    rows get the defaults for empty optional fields and an id of the current
+    largest id plus their seq. Returns the decisions and the table with the new rows.
+    """
+    rule = CREATE_RULES[name]
+    key = rule["key"]
+    types = {f.name: f.dataType for f in table.schema.fields}
+    missing = None
+    for col in rule["required"]:
+        cond = _falsy(col, types[col])
+        missing = cond if missing is None else missing | cond
+    checked = rows.withColumn("decision", F.when(missing, F.lit("missing_field")))
+    if "unique" in rule:
+        u = rule["unique"]
+        stored = table.select(u).filter(F.col(u).isNotNull()).distinct().withColumn("_stored", F.lit(True))
+        first = (checked.filter(F.col("decision").isNull()).groupBy(u).agg(F.min("seq").alias("_first")))
+        checked = (checked.join(stored, u, "left").join(first, u, "left")
+                   .withColumn("decision", F.coalesce(
+                       "decision", F.when(F.col("_stored") | (F.col("seq") != F.col("_first")), "duplicate"))))
+    top = table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    decided = (checked.crossJoin(F.broadcast(top))
+               .withColumn("decision", F.coalesce("decision", F.lit("accepted")))
+               .withColumn(key, F.when(F.col("decision") == "accepted", F.col("_top") + F.col("seq"))))
+    new = decided.filter(F.col("decision") == "accepted")
+    for col, default in rule["defaults"].items():
+        if col in new.columns:
+            new = new.withColumn(col, F.coalesce(F.nullif(F.col(col), F.lit("")), F.lit(default)))
+        else:
+            new = new.withColumn(col, F.lit(default))
+    shaped = new.select(*[F.col(c).cast(types[c]) if c in new.columns else F.lit(None).cast(types[c]).alias(c)
+                          for c in table.columns])
+    return {"decisions": decided.select("seq", "decision", key), "table": table.unionByName(shaped)}
+
+
+def set_status(table: DataFrame, key: str, changes: DataFrame, col: str, allowed: list[str],
+               stamp: str | None = "updated_at") -> DataFrame:
+    """Apply enum-checked patches (seq, ts, key, value) to one status column.
+
+    Patches whose value is not exactly one of ``allowed`` are ignored; the last valid
+    patch per key wins and stamps ``stamp`` with its time; unknown keys change nothing.
+    """
+    valid = changes.filter(F.coalesce(F.col(col).isin(*allowed), F.lit(False)))
+    last = valid.groupBy(key).agg(F.max_by(F.struct(F.col(col).alias("v"), F.col("ts").alias("t")), "seq").alias("_p"))
+    out = table.join(last, key, "left").withColumn(col, F.coalesce("_p.v", col))
+    if stamp is not None:
+        out = out.withColumn(stamp, F.coalesce("_p.t", stamp))
+    return out.select(*table.columns)

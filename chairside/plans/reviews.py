@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if
 from chairside.operators.ordering import page, rank_within
+from chairside.plans.maintenance import set_status
 from chairside.sources.tables import Tables, unique_bookings
 
 SCORES = ["rating", "service_rating", "atmosphere_rating", "staff_rating"]
@@ -257,13 +258,8 @@ def admit_reviews(reviews: DataFrame, submissions: DataFrame) -> DataFrame:
 def set_review_status(reviews: DataFrame, decisions: DataFrame) -> DataFrame:
     """Apply moderation patches (seq, ts, review_id, status): the status must be one
     of approved, pending, rejected; the last valid patch per review wins and stamps
-    updated_at with its time; patches for unknown reviews are refused."""
-    valid = decisions.filter(F.coalesce(F.col("status").isin(*REVIEW_STATUSES), F.lit(False)))
-    last = valid.groupBy("review_id").agg(F.max_by(F.struct("status", "ts"), "seq").alias("p"))
-    return (reviews.join(last, "review_id", "left")
-            .withColumn("status", F.coalesce("p.status", "status"))
-            .withColumn("updated_at", F.coalesce("p.ts", "updated_at"))
-            .select(*reviews.columns))
+    updated_at with its time; patches for unknown reviews change nothing."""
+    return set_status(reviews, "review_id", decisions, "status", REVIEW_STATUSES)
 
 
 def run_review_stats(spark: SparkSession, base: str) -> DataFrame:

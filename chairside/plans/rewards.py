@@ -103,6 +103,24 @@ def points_history(requests: DataFrame, ledger: DataFrame) -> DataFrame:
                     F.col("booking_id").alias("reference_id"), F.col("ts").alias("created_at")))
 
 
+def points_balances(balances: DataFrame, entries: DataFrame) -> DataFrame:
+    """Stored balances after applying points entries (customer_id, points; positive
+    entries earn, negative ones redeem). Earning raises total and available points
+    and opens an account when there is none; redeeming moves points from available
+    to redeemed. Every entry counts, repeats for one booking included."""
+    per = entries.groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.when(F.col("points") >= 0, F.col("points"))), F.lit(0)).alias("_earned"),
+        F.coalesce(F.sum(F.when(F.col("points") < 0, -F.col("points"))), F.lit(0)).alias("_redeemed"))
+    joined = balances.select("customer_id", "total_points", "redeemed_points", "available_points") \
+        .join(per, "customer_id", "full_outer")
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+    return joined.select(
+        "customer_id", (z("total_points") + z("_earned")).cast("bigint").alias("total_points"),
+        (z("redeemed_points") + z("_redeemed")).cast("bigint").alias("redeemed_points"),
+        (z("available_points") + z("_earned") - z("_redeemed")).cast("bigint").alias("available_points"))
+
+
 def rewards_accounts(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Every customer with total, redeemed and available points (0 without an account)."""
     bal = final_balances(points_ledger(requests))

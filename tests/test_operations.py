@@ -74,3 +74,36 @@ def test_delete_customers_blocked_by_bookings(spark):
     assert [r.customer_id for r in out["customers"].collect()] == [1]
     assert [r.review_id for r in out["reviews"].collect()] == [6]
     assert [r.seq for r in out["points_requests"].collect()] == [2]  # a row without a customer stays
+
+
+def test_append_with_defaults_fills_defaults_and_refuses(spark):
+    from decimal import Decimal
+    services = spark.createDataFrame([(4, "Gel", Decimal("35.00"), 45, "Gel", "active")],
+                                     "service_id long, name string, price decimal(18,2), duration int, "
+                                     "category string, status string")
+    rows = spark.createDataFrame([(1, "Lash", Decimal("20.00"), 30, "", None), (2, "Free", Decimal("0"), 30, None, None),
+                                  (3, "", Decimal("9.00"), 30, "Spa", "inactive")],
+                                 "seq long, name string, price decimal(18,2), duration int, category string, status string")
+    out = m.append_with_defaults("services", services, rows)
+    assert {r.seq: r.decision for r in out["decisions"].collect()} == \
+        {1: "accepted", 2: "missing_field", 3: "missing_field"}
+    new = [r for r in out["table"].collect() if r.service_id == 5]
+    assert [(r.name, r.category, r.status) for r in new] == [("Lash", "Gel", "active")]
+
+
+def test_append_customers_refuses_known_and_repeated_phones(spark):
+    customers = spark.createDataFrame([(1, "Ann", "+1")], "customer_id long, first_name string, phone string")
+    rows = spark.createDataFrame([(5, "Bo", "+1"), (6, "Cy", "+2"), (7, "Di", "+2"), (8, "Ed", None)],
+                                 "seq long, first_name string, phone string")
+    out = m.append_with_defaults("customers", customers, rows)
+    assert {r.seq: (r.decision, r.customer_id) for r in out["decisions"].collect()} == \
+        {5: ("duplicate", None), 6: ("accepted", 7), 7: ("duplicate", None), 8: ("missing_field", None)}
+
+
+def test_points_balances_opens_accounts(spark):
+    from chairside.plans.rewards import points_balances
+    balances = spark.createDataFrame([(1, 100, 0, 100)], "customer_id long, total_points long, redeemed_points long, "
+                                                         "available_points long")
+    entries = spark.createDataFrame([(1, -100), (1, 30), (2, 50), (2, 50)], "customer_id long, points long")
+    out = {r.customer_id: tuple(r)[1:] for r in points_balances(balances, entries).collect()}
+    assert out == {1: (130, 100, 30), 2: (100, 0, 100)}
