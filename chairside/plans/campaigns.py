@@ -109,3 +109,8 @@ def run_email_stats(spark: SparkSession, base: str) -> DataFrame:
     """E-mail statistics over the birthday mailings of the last thirty days, as the
     daily job would have logged them for the stored customers."""
     return email_stats(birthday_mail_history(Tables(spark, base).customers))
+
+
+def run_birthday_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """The e-mail log rows of today's birthday mailing."""
+    return birthday_log(birthday_campaign(Tables(spark, base).customers))

@@ -137,3 +137,9 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
 def run_booking_intake(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return booking_intake(t.booking_requests, t.slots, t.customers, t.bookings)
+
+
+def run_upsert_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The customers table after intake: accepted requests upserted by phone."""
+    t = Tables(spark, base)
+    return intake_outputs(t.booking_requests, t.slots, t.customers, t.bookings, t.services)["customers"]

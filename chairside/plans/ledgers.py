@@ -243,6 +243,21 @@ LEFT JOIN holds h ON h.staff_id = s.staff_id AND h.booking_date = s.slot_date AN
 """
 
 
+def status_transitions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every valid status patch with the status it moves from, in seq order per booking."""
+    return transitions(bookings, changes).select("seq", "ts", "booking_id", "prev_status", "status", "final_price")
+
+
+STATUS_TRANSITIONS_SQL = TRANSITIONS_SQL + """
+SELECT seq, ts, booking_id, prev_status, status, final_price FROM t
+"""
+
+
+def run_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return status_transitions(t.bookings, t.status_changes)
+
+
 def run_booking_status_apply(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return booking_status_apply(t.bookings, t.status_changes)

@@ -35,3 +35,15 @@ def run_snapshot_export(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot the bookings export into a new folder under the work root."""
     out = export_snapshot(Tables(spark, base).bookings, fresh_folder(spark, "bookings-snapshots"))
     return out.select("booking_id", "status", "price", "booking_date", "snapshot_date")
+
+
+def write_tables(outputs: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write each named output of a job (new snapshots, logs, quarantined rows) to
+    ``root/<name>`` and return them read back. A path that already exists is an
+    error: a job writes new snapshots and never replaces one it did not make."""
+    back = {}
+    for name, df in outputs.items():
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").format(fmt).save(path)
+        back[name] = df.sparkSession.read.format(fmt).load(path)
+    return back

@@ -67,3 +67,9 @@ def test_ledger_and_visits_count_first_completion_only(spark):
     assert ledger == [(1, "actual", Decimal("45.00"), 1)]
     visits = [(r.seq, r.customer_id, r.value) for r in g.visit_interactions(bookings, changes).collect()]
     assert visits == [(1, 10, Decimal("50.00"))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_status_transitions_sql(spark, folder):
+    base = data_dir(folder)
+    assert_same_result(g.run_status_transitions(spark, base), duck(base), g.STATUS_TRANSITIONS_SQL)

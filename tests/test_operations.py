@@ -107,3 +107,21 @@ def test_points_balances_opens_accounts(spark):
     entries = spark.createDataFrame([(1, -100), (1, 30), (2, 50), (2, 50)], "customer_id long, points long")
     out = {r.customer_id: tuple(r)[1:] for r in points_balances(balances, entries).collect()}
     assert out == {1: (130, 100, 30), 2: (100, 0, 100)}
+
+
+def test_intake_outputs_written_twice_are_identical(spark):
+    import tempfile
+    from chairside.sources.snapshot import write_tables
+    from chairside.sources.tables import Tables
+    t = Tables(spark, data_dir("odd"))
+    runs = []
+    for _ in range(2):
+        out = i.intake_outputs(t.booking_requests, t.slots, t.customers, t.bookings, t.services)
+        runs.append(write_tables(out, tempfile.mkdtemp(prefix="intake-") + "/out"))
+    for name in ("decisions", "bookings", "slots", "customers", "rejects"):
+        a = sorted(map(tuple, runs[0][name].collect()), key=str)
+        b = sorted(map(tuple, runs[1][name].collect()), key=str)
+        assert a == b, name
+    accepted = runs[0]["decisions"].filter("decision = 'accepted'").count()
+    assert runs[0]["bookings"].count() == accepted
+    assert runs[0]["customers"].count() >= t.customers.count()
