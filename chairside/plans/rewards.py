@@ -94,11 +94,12 @@ def ledger_outputs(requests: DataFrame) -> dict[str, DataFrame]:
 
 
 def points_history(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Accepted entries: 'earned' with +points or 'redeemed' with -points, at the request time."""
+    """Accepted entries at the request time: 'earned' with +points for an earn (negative
+    points stay negative, as corrections) or 'redeemed' with -points for a redemption."""
     acc = ledger.filter(F.col("decision") == "accepted").select("seq", "customer_id", "history_points")
-    return (acc.join(requests.select("seq", "ts", "description", "booking_id"), "seq")
+    return (acc.join(requests.select("seq", "ts", "kind", "description", "booking_id"), "seq")
             .select("seq", "customer_id",
-                    F.when(F.col("history_points") >= 0, "earned").otherwise("redeemed").alias("type"),
+                    F.when(F.col("kind") == "earn", "earned").otherwise("redeemed").alias("type"),
                     F.col("history_points").alias("points"), "description",
                     F.col("booking_id").alias("reference_id"), F.col("ts").alias("created_at")))
 

@@ -102,3 +102,13 @@ def test_customer_360_one_row_per_customer(spark):
     rows = r.run_customer_360(spark, base).collect()
     customers = pd.read_parquet(os.path.join(base, "customers.parquet"))
     assert sorted(x.customer_id for x in rows) == sorted(customers.customer_id)
+
+
+def test_negative_earn_is_an_earned_entry(spark):
+    from datetime import datetime
+    df = spark.createDataFrame([(1, datetime(2024, 1, 1), 5, "earn", 300, None), (2, datetime(2024, 1, 2), 5, "earn", -50, None),
+                                (3, datetime(2024, 1, 3), 5, "redeem", 200, Decimal("12.00"))],
+                               "seq long, ts timestamp, customer_id long, kind string, points long, "
+                               "discount_amount decimal(18,2)")
+    hist = {x.seq: (x.type, x.points, x.rank) for x in r.recent_points_history(df).collect()}
+    assert hist == {1: ("earned", 300, 3), 2: ("earned", -50, 2), 3: ("redeemed", -200, 1)}
