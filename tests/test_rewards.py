@@ -109,6 +109,7 @@ def test_negative_earn_is_an_earned_entry(spark):
     df = spark.createDataFrame([(1, datetime(2024, 1, 1), 5, "earn", 300, None), (2, datetime(2024, 1, 2), 5, "earn", -50, None),
                                 (3, datetime(2024, 1, 3), 5, "redeem", 200, Decimal("12.00"))],
                                "seq long, ts timestamp, customer_id long, kind string, points long, "
-                               "discount_amount decimal(18,2)")
+                               "discount_amount decimal(18,2)").selectExpr(
+        "*", "CAST(NULL AS BIGINT) AS booking_id", "CAST(NULL AS STRING) AS description")
     hist = {x.seq: (x.type, x.points, x.rank) for x in r.recent_points_history(df).collect()}
     assert hist == {1: ("earned", 300, 3), 2: ("earned", -50, 2), 3: ("redeemed", -200, 1)}
