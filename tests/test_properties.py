@@ -102,14 +102,26 @@ def test_library_never_pulls_rows_to_the_driver():
                     assert call not in text, f"{name} uses {call}"
 
 
+def _batch_jobs():
+    import importlib
+    import pkgutil
+
+    import chairside.plans as plans
+    for info in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"chairside.plans.{info.name}")
+        for name in sorted(dir(module)):
+            if name.startswith("run_"):
+                yield f"{info.name}.{name}", getattr(module, name)
+
+
 def test_batch_plans_have_no_row_at_a_time_python(spark):
     base = data_dir("sf0.001")
-    jobs = [revenue.run_booking_stats, bookings.run_customer_booking_history, reviews.run_service_review_pages,
-            ledgers.run_award_points, pricing.run_slot_deals, gift_cards.run_gift_card_redemption,
-            rewards.run_customer_360, customers.run_customers_by_tier]
-    for job in jobs:
+    checked = 0
+    for label, job in _batch_jobs():
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
             job(spark, base).explain()
         plan = buf.getvalue()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, label
+        checked += 1
+    assert checked > 80

@@ -55,3 +55,15 @@ def test_evolve_adds_only_missing_columns(spark):
     assert row[0] == 0 and row[1] == 0
     same = dialects.evolve_schema(t.bookings, "bookings")
     assert same.columns == t.bookings.columns
+
+
+def test_read_table_in_other_formats(spark):
+    from chairside.sources.tables import read_table
+    t = Tables(spark, data_dir("odd"))
+    root = tempfile.mkdtemp(prefix="formats-")
+    t.services.write.option("header", "true").csv(os.path.join(root, "services.csv"))
+    t.services.write.json(os.path.join(root, "services.json"))
+    for fmt in ("csv", "json"):
+        df = read_table(spark, root, "services", fmt)
+        assert df.schema == t.services.schema
+        assert sorted(r.service_id for r in df.collect()) == sorted(r.service_id for r in t.services.collect())
