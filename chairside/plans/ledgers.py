@@ -166,6 +166,23 @@ FROM r
 """
 
 
+def updated_customers(customers: DataFrame, bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole customers table with refreshed counters, payments, last visit and tier
+    written in; completions only ever add, so re-applying the same patches to the
+    original table gives the same result."""
+    fresh = customer_counters_refresh(customers, bookings, changes)
+    cols = ["visit_count", "total_spent", "total_paid", "last_visit", "tier"]
+    return (customers.drop(*cols).join(fresh, "customer_id")
+            .select(*customers.columns))
+
+
+def status_outputs(bookings: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
+    """Everything applying the status patches writes: the updated bookings table, the
+    revenue ledger, the visit log and the quarantined refusals."""
+    return {"bookings": updated_bookings(bookings, changes), "revenue_ledger": revenue_ledger(bookings, changes),
+            "visit_log": visit_interactions(bookings, changes), "rejects": status_change_rejects(bookings, changes)}
+
+
 def award_points(bookings: DataFrame, changes: DataFrame, customers: DataFrame, services: DataFrame) -> DataFrame:
     """One earned-points entry per completion: floor(price x 10) plus a bonus for the
     tier the customer had before that visit (the stored tier before the first

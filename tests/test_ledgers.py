@@ -73,3 +73,16 @@ def test_ledger_and_visits_count_first_completion_only(spark):
 def test_status_transitions_sql(spark, folder):
     base = data_dir(folder)
     assert_same_result(g.run_status_transitions(spark, base), duck(base), g.STATUS_TRANSITIONS_SQL)
+
+
+def test_status_outputs_and_updated_customers_keep_shapes(spark):
+    from chairside.sources.tables import Tables
+    t = Tables(spark, data_dir("odd"))
+    out = g.status_outputs(t.bookings, t.status_changes)
+    assert out["bookings"].columns == t.bookings.columns
+    assert out["bookings"].count() == t.bookings.select("booking_id").distinct().count()
+    assert out["rejects"].count() > 0
+    cust = g.updated_customers(t.customers, t.bookings, t.status_changes)
+    assert cust.columns == t.customers.columns and cust.count() == t.customers.count()
+    before = {r.customer_id: r.visit_count or 0 for r in t.customers.collect()}
+    assert all((r.visit_count or 0) >= before[r.customer_id] for r in cust.collect())
