@@ -62,13 +62,17 @@ def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:
         "seq", F.lit(None).cast("long").alias("card_id"),
         F.coalesce("pre_reason", F.lit("unknown_code")).alias("decision"),
         F.lit(None).cast("decimal(18,2)").alias("balance_after"), F.lit(None).cast("string").alias("status_after"))
-    known = checked.filter(F.col("card_id").isNotNull()).select(
+    # A card that is not active never changes, so its requests need no replay.
+    idle = checked.filter(F.col("card_id").isNotNull() & ~F.coalesce(F.col("status0") == "active", F.lit(False))) \
+        .select("seq", "card_id", F.coalesce("pre_reason", F.lit("not_active")).alias("decision"),
+                from_cents("balance0").alias("balance_after"), F.col("status0").alias("status_after"))
+    known = checked.filter(F.col("card_id").isNotNull() & (F.col("status0") == "active")).select(
         "seq", "card_id", "pre_reason", "balance0", "status0",
         F.coalesce(cents("amount"), F.lit(0)).alias("amount_cents"),
         (F.col("expires_on") < utc_date(F.col("ts"))).alias("expired"))
     replayed = replay(known, "card_id", "seq", CardMachine(), REDEMPTION_SCHEMA).select(
         "seq", "card_id", "decision", from_cents("balance_cents").alias("balance_after"), "status_after")
-    return replayed.unionByName(unknown)
+    return replayed.unionByName(idle).unionByName(unknown)
 
 
 def gift_card_redemption(cards: DataFrame, requests: DataFrame) -> DataFrame:
