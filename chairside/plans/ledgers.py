@@ -17,7 +17,7 @@ from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts, completions, status_change_rejects, transitions
 from chairside.sources.tables import Tables
 
-# Shared prefix of the reference SQL below: de-duplicated bookings, valid patches,
+# Shared prefix of the DuckDB SQL below: de-duplicated bookings, valid patches,
 # transitions with their previous status, and completions.
 TRANSITIONS_SQL = """
 WITH b AS (SELECT DISTINCT booking_id, customer_id, staff_id, service_id, booking_date, booking_time, price,

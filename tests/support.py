@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL."""
+"""Helpers for comparing Spark results with the same query written in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def assert_same_result(df, con, sql, allow_empty: bool = False):
     assert df.columns == cols, (df.columns, cols)
     actual = spark_rows(df)
     if not allow_empty:
-        assert expected, "reference result is empty"
+        assert expected, "DuckDB result is empty"
     assert len(actual) == len(expected), (len(actual), len(expected))
     actual.sort(key=_sort_key)
     expected.sort(key=_sort_key)

@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     base = data_dir(folder)
     assert_same_result(job(spark, base), duck(base), sql, allow_empty=folder == "sf0.001")
 
