@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.clock import date_lit, today
 from chairside.operators.ordering import page, rank_within, with_position
+from chairside.sources.layout import on_day, on_or_after
 from chairside.sources.tables import Tables, unique_bookings
 
 
@@ -70,7 +71,7 @@ ORDER BY b.booking_date DESC, b.booking_time DESC, b.booking_id DESC LIMIT 100
 
 def day_schedule(bookings: DataFrame, staff: DataFrame, services: DataFrame, as_of=None) -> DataFrame:
     """Today's bookings except cancellations, by time, with staff, service and duration."""
-    day = bookings.filter((F.col("booking_date") == date_lit(today(as_of))) & (F.col("status") != "cancelled"))
+    day = bookings.filter(on_day(bookings, "booking_date", today(as_of)) & (F.col("status") != "cancelled"))
     b = unique_bookings(day.select("booking_id", "staff_id", "service_id", "booking_time", "status",
                                    "customer_first", "customer_last"))
     enriched = (b.join(_staff_names(staff), "staff_id")
@@ -157,7 +158,7 @@ def priced_bookings(bookings: DataFrame, services: DataFrame, customers: DataFra
     """Bookings of the last ``days`` days with charged and original price, service name,
     stored customer tier and the total number of such rows, newest first."""
     start = today(as_of) - timedelta(days=days)
-    b = unique_bookings(bookings.filter(F.col("booking_date") >= date_lit(start))
+    b = unique_bookings(bookings.filter(on_or_after(bookings, "booking_date", start))
                         .select("booking_id", "service_id", "customer_id", "booking_date", "booking_time",
                                 "price", "original_price"))
     rows = (b.join(_service_names(services), "service_id")

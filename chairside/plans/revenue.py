@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_if, safe_ratio
 from chairside.functions.clock import date_lit, month_key, months_before, today, utc_date
+from chairside.sources.layout import on_or_after
 from chairside.sources.tables import Tables, unique_bookings
 
 
@@ -30,7 +31,7 @@ def revenue_monthly(bookings: DataFrame, as_of=None) -> DataFrame:
     """Actual (completed) and projected (confirmed) revenue per 'yyyy-MM' of booking
     date, for bookings dated from today minus twelve months onward."""
     start = months_before(today(as_of), 12)
-    b = _bookings(bookings.filter(F.col("booking_date") >= date_lit(start)),
+    b = _bookings(bookings.filter(on_or_after(bookings, "booking_date", start)),
                   "booking_date", "status", "price")
     return (b.groupBy(month_key(F.col("booking_date")).alias("month"))
             .agg(money_sum_if(_status("completed"), F.col("price")).alias("actual"),
@@ -70,7 +71,8 @@ def revenue_last_7_days(bookings: DataFrame, as_of=None) -> DataFrame:
     end = today(as_of)
     start = end - timedelta(days=6)
     days = spark.range(7).select(F.date_add(date_lit(start), F.col("id").cast("int")).alias("day"))
-    daily = (_bookings(bookings.filter(_status("completed") & F.col("booking_date").between(date_lit(start), date_lit(end))),
+    recent = on_or_after(bookings, "booking_date", start) & (F.col("booking_date") <= date_lit(end))
+    daily = (_bookings(bookings.filter(_status("completed") & recent),
                        "booking_date", "price")
              .groupBy(F.col("booking_date").alias("day")).agg(money_sum(F.col("price")).alias("revenue")))
     # Seven calendar rows on the left, at most seven aggregate rows on the right.
@@ -169,7 +171,7 @@ def discount_summary(bookings: DataFrame, as_of=None, days: int = 30) -> DataFra
     """Discounts over bookings dated within the last ``days`` days: revenue against the
     original (pre-discount) revenue, the total and average discount and its share."""
     start = today(as_of) - timedelta(days=days)
-    b = _bookings(bookings.filter(F.col("booking_date") >= date_lit(start)), "price", "original_price")
+    b = _bookings(bookings.filter(on_or_after(bookings, "booking_date", start)), "price", "original_price")
     original = F.when(F.col("original_price").isNull() | (F.col("original_price") == 0), F.col("price")) \
         .otherwise(F.col("original_price"))
     sums = b.agg(F.count(F.lit(1)).alias("bookings"), money_sum(F.col("price")).alias("revenue"),
@@ -198,7 +200,7 @@ def top_deal_times(bookings: DataFrame, as_of=None, days: int = 30, k: int = 10)
     """Times of day whose discounted bookings in the last ``days`` days had the largest
     average discount (original price minus charged price)."""
     start = today(as_of) - timedelta(days=days)
-    b = _bookings(bookings.filter((F.col("booking_date") >= date_lit(start))
+    b = _bookings(bookings.filter(on_or_after(bookings, "booking_date", start)
                                   & (F.col("original_price") > F.col("price"))),
                   "booking_time", "price", "original_price")
     per_time = b.groupBy("booking_time").agg(

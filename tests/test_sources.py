@@ -67,3 +67,28 @@ def test_read_table_in_other_formats(spark):
         df = read_table(spark, root, "services", fmt)
         assert df.schema == t.services.schema
         assert sorted(r.service_id for r in df.collect()) == sorted(r.service_id for r in t.services.collect())
+
+
+def test_month_partitioned_bookings_give_the_same_reports_and_prune(spark):
+    import contextlib
+    import io
+
+    from chairside.plans import bookings as b
+    from chairside.plans import revenue as r
+    from chairside.sources.layout import write_by_month
+    from tests.support import spark_rows
+    base = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="bymonth-")
+    t = Tables(spark, base)
+    write_by_month(t.bookings, os.path.join(root, "bookings.parquet"), "booking_date")
+    stored = Tables(spark, root).bookings
+    assert "booking_date_month" in stored.columns
+    for job in (r.revenue_monthly, r.revenue_last_7_days, r.discount_summary, r.top_deal_times,
+                lambda x: b.day_schedule(x, t.staff, t.services),
+                lambda x: b.priced_bookings(x, t.services, t.customers)):
+        assert sorted(spark_rows(job(stored))) == sorted(spark_rows(job(t.bookings)))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        r.revenue_monthly(stored).explain()
+    import re
+    assert re.search(r"PartitionFilters: \[[^\]]*booking_date_month[^\]]*2023-01", buf.getvalue())
