@@ -42,10 +42,15 @@ def replay(df: DataFrame, key: str, order: str, machine: Machine, schema: str,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = object()
         state = None
+        last = None
         for pdf in batches:
             rows = []
             for row in pdf.itertuples(index=False):
                 k = getattr(row, key)
+                position = (k, getattr(row, order))
+                if last is not None and position <= last:
+                    raise RuntimeError(f"replay input out of order at {key}={k}")
+                last = position
                 if k != current:
                     current = k
                     state = machine.start(row)
