@@ -153,13 +153,15 @@ def quote_discount_lines(quotes: DataFrame, services: DataFrame, as_of=None, as_
     """One row per non-zero discount of each quote, in the order applied, with the
     unrounded amount it takes off the running price (the floor changes no line)."""
     p = _priced(quotes, services, as_of, as_declared)
-    running = F.col("base_price").cast("decimal(38,10)")
+    # Each product keeps its natural width (18,2 -> 22,4 -> 26,6 -> 30,8), so every
+    # running price and amount is exact; only the result is widened to (38,10).
+    running = F.col("base_price")
     lines = []
     for kind in DISCOUNT_TYPES:
         rate = F.col(f"r_{kind}")
         lines.append(F.struct(F.lit(kind).alias("type"), rate.alias("rate"),
                               (running * rate).cast("decimal(38,10)").alias("amount")))
-        running = (running * _factor(f"r_{kind}")).cast("decimal(38,10)")
+        running = running * _factor(f"r_{kind}")
     nonzero = F.filter(F.array(*lines), lambda x: x["rate"] > 0)
     return (p.select("seq", F.posexplode(nonzero).alias("pos", "l"))
             .select("seq", (F.col("pos") + 1).cast("int").alias("line"), F.col("l.type").alias("type"),

@@ -60,3 +60,12 @@ def test_price_snapshots_have_no_discount(spark):
     row = out.first()
     assert row.original_price == row.final_price and row.total_discount == 0 and row.discounts_applied == []
     assert out.count() == out.select("booking_id").distinct().count()
+
+
+def test_discount_line_amounts_are_exact(spark):
+    services = spark.createDataFrame([(1, Decimal("99.99"))], "service_id long, price decimal(18,2)")
+    quotes = spark.createDataFrame([(7, 1, date(2024, 1, 19), "10:00", "VIP", 8)],
+                                   "seq long, service_id long, slot_date date, slot_time string, tier string, "
+                                   "service_count int")
+    amounts = [r.amount for r in p.quote_discount_lines(quotes, services, FRI).orderBy("line").collect()]
+    assert amounts == [Decimal("9.999"), Decimal("22.49775"), Decimal("6.749325"), Decimal("3.03719625")]
