@@ -13,12 +13,15 @@ result is read back from the sink: the latest row per key, or every decided row.
 * Ratings are running sums and counts per service and staff member (a streaming
   aggregation in update mode).
 * Gift-card redemptions are decided per card with the balance and status in state.
-* The access-log audit counts requests in event-time windows with a watermark.
+* The access-log audit counts requests in event-time windows with a watermark, at
+  the finest window any limit uses, and rolls longer windows up when read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import gcd
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -31,6 +34,7 @@ from chairside.functions.clock import utc_date
 from chairside.functions.rules import BOOKING_STATUSES, RATE_LIMITS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts
+from chairside.plans.traffic import window_start
 from chairside.session import fresh_folder
 from chairside.sources.tables import Tables, schema_of
 
@@ -322,32 +326,42 @@ def gift_card_balances_result(spark: SparkSession, work: str) -> DataFrame:
 
 # Access-log rate limits ----------------------------------------------------------------
 
-AUDIT_SCHEMA = "client string, window_start timestamp, requests long"
+AUDIT_SCHEMA = "scope string, client string, window_start timestamp, requests long"
+
+
+def _base_window(limits: dict) -> int:
+    """The largest window length (seconds) that divides every scope's window."""
+    return reduce(gcd, [seconds for _prefix, seconds, _limit in limits.values()])
 
 
 def start_rate_limit_audit(spark: SparkSession, source_base: str, work: str, max_files: int | None = None,
-                           watermark: str = WATERMARK):
-    """One streaming count per scope: identical rows dropped within the watermark,
-    requests counted per client and epoch-aligned event-time window."""
-    queries = []
-    for scope, (prefix, seconds, _limit) in RATE_LIMITS.items():
-        log = read_stream(spark, source_base, "request_log", max_files).withWatermark("ts", watermark)
-        log = log.dropDuplicates(["ts", "client", "method", "path", "status", "bytes", "user_agent"])
-        if prefix is not None:
-            log = log.filter(F.coalesce(F.col("path").startswith(prefix), F.lit(False)))
-        counts = (log.groupBy("client", F.window("ts", f"{seconds} seconds").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("requests"))
-                  .select("client", F.col("w.start").alias("window_start"), "requests"))
-        queries.append(_run(counts, f"{work}/{scope}", "update"))
-    return queries
-
-
-def rate_limit_audit_result(spark: SparkSession, work: str) -> DataFrame:
+                           watermark: str = WATERMARK, limits: dict | None = None):
+    """Count requests per scope, client and base window (one minute for the default
+    limits) in one streaming aggregation: identical rows are dropped within the
+    watermark, and windows behind the watermark leave the state store. Longer scope
+    windows are unions of base windows and are summed when the result is read."""
+    limits = limits or RATE_LIMITS
+    base = _base_window(limits)
+    log = read_stream(spark, source_base, "request_log", max_files).withWatermark("ts", watermark)
+    log = log.dropDuplicates(["ts", "client", "method", "path", "status", "bytes", "user_agent"])
+    tags = [F.when(F.lit(True) if prefix is None else F.coalesce(F.col("path").startswith(prefix), F.lit(False)),
+                   F.lit(scope)) for scope, (prefix, _s, _l) in limits.items()]
+    tagged = log.select("ts", "client", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("scope"))
+    counts = (tagged.groupBy("scope", "client", F.window("ts", f"{base} seconds").alias("w"))
+              .agg(F.count(F.lit(1)).alias("requests"))
+              .select("scope", "client", F.col("w.start").alias("window_start"), "requests"))
+    return _run(counts, work, "update")
+
+
+def rate_limit_audit_result(spark: SparkSession, work: str, limits: dict | None = None) -> DataFrame:
+    limits = limits or RATE_LIMITS
+    latest = _latest(spark, f"{work}/sink", AUDIT_SCHEMA, ["scope", "client", "window_start"])
     out = None
-    for scope, (_prefix, _seconds, limit) in RATE_LIMITS.items():
-        latest = _latest(spark, f"{work}/{scope}/sink", AUDIT_SCHEMA, ["client", "window_start"])
-        rows = latest.select(F.lit(scope).alias("scope"), "client", "window_start", "requests",
-                             F.greatest(F.col("requests") - F.lit(limit), F.lit(0)).cast("bigint").alias("excess"))
+    for scope, (_prefix, seconds, limit) in limits.items():
+        rows = (latest.filter(F.col("scope") == scope)
+                .groupBy("scope", "client", window_start(F.col("window_start"), seconds).alias("window_start"))
+                .agg(F.sum("requests").cast("bigint").alias("requests"))
+                .withColumn("excess", F.greatest(F.col("requests") - F.lit(limit), F.lit(0)).cast("bigint")))
         out = rows if out is None else out.unionByName(rows)
     return out
 
