@@ -89,15 +89,29 @@ def _latest(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> Dat
             .select(*keys, "r.*"))
 
 
+def _static(spark: SparkSession, work: str, name: str, build) -> DataFrame:
+    """The static side of a stream-static join, written once under the stream's work
+    folder so micro-batches read a finished table instead of recomputing it; a
+    restarted stream reuses the copy it wrote before."""
+    path = f"{work}/static/{name}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    build().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Booking status patches ---------------------------------------------------------------
 
 HISTORY_SCHEMA = ("booking_id long, exported_status string, "
                   "changes array<struct<seq:long,status:string,final_price:decimal(18,2),ts_us:long>>")
 
 
-def valid_change_stream(changes: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Valid patches of known bookings (stream-static join against de-duplicated bookings)."""
-    facts = booking_facts(bookings).select("booking_id", "exported_status")
+def valid_change_stream(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Valid patches of known bookings (stream-static join against the booking facts:
+    de-duplicated booking id and exported status)."""
     return (changes.filter(F.col("status").isin(*BOOKING_STATUSES)
                            & ~((F.col("status") == "completed") & F.col("final_price").isNull()))
             .join(facts, "booking_id")
@@ -115,7 +129,9 @@ def start_booking_histories(spark: SparkSession, source_base: str, tables_base:
     when read.
     """
     changes = read_stream(spark, source_base, "status_changes", max_files)
-    valid = valid_change_stream(changes, Tables(spark, tables_base).bookings)
+    facts = _static(spark, work, "booking_facts", lambda: booking_facts(Tables(spark, tables_base).bookings)
+                    .select("booking_id", "exported_status"))
+    valid = valid_change_stream(changes, facts)
     lists = valid.groupBy("booking_id").agg(
         F.first("exported_status").alias("exported_status"),
         F.collect_list(F.struct("seq", "status", "final_price", "ts_us")).alias("changes"))
@@ -216,7 +232,8 @@ RATINGS_SCHEMA = ("by string, id long, reviews long, " + ", ".join(f"sum_{s} lon
 def start_ratings(spark: SparkSession, source_base: str, tables_base: str, work: str, max_files: int | None = None):
     """Running counts and score sums per service and per staff member over approved reviews."""
     reviews = read_stream(spark, source_base, "reviews", max_files).filter(F.col("status") == "approved")
-    links = booking_facts(Tables(spark, tables_base).bookings).select("booking_id", "service_id", "staff_id")
+    links = _static(spark, work, "booking_links", lambda: booking_facts(Tables(spark, tables_base).bookings)
+                    .select("booking_id", "service_id", "staff_id"))
     joined = reviews.join(links, "booking_id")
     tagged = joined.select(F.explode(F.array(
         F.struct(F.lit("service").alias("by"), F.col("service_id").alias("id")),
@@ -295,9 +312,9 @@ def start_gift_card_balances(spark: SparkSession, source_base: str, tables_base:
                              max_files: int | None = None):
     """Decide redemption requests as they arrive, per card, carrying balances in state."""
     requests = read_stream(spark, source_base, "gift_card_requests", max_files)
-    cards = Tables(spark, tables_base).gift_cards.select(
+    cards = _static(spark, work, "cards", lambda: Tables(spark, tables_base).gift_cards.select(
         "code", "card_id", (F.col("balance") * 100).cast("long").alias("balance0"),
-        F.col("status").alias("status0"), "expires_on")
+        F.col("status").alias("status0"), "expires_on"))
     missing = (F.col("code").isNull() | (F.col("code") == "") | F.col("booking_id").isNull()
                | F.col("amount").isNull() | (F.col("amount") == 0))
     checked = (requests.withColumn("pre_reason", F.when(missing, "missing_field")
