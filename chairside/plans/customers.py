@@ -287,11 +287,12 @@ FROM customers WHERE CAST(timezone('UTC', created_at) AS DATE) >= DATE '2023-01-
 
 
 def active_customers_monthly_approx(bookings: DataFrame, exact_below: int = 1500,
-                                    relative_sd: float = 0.01) -> DataFrame:
+                                    relative_sd: float = 0.02) -> DataFrame:
     """Distinct customers with a completed booking per month.
 
-    A HyperLogLog sketch per month (about 1% standard error, so far inside 5% at 95%)
-    is merged map-side; months whose estimate is small are then counted exactly from
+    A HyperLogLog sketch per month (about 2% standard error, so an error above 5% is
+    a 2.5-sigma event) is merged map-side; months whose estimate is small are then
+    counted exactly from
     the distinct (month, customer) pairs of those months only, so small months are
     exact while large months never need a full distinct shuffle.
     """

@@ -66,3 +66,20 @@ def test_tier_refresh_boundaries(spark):
     out = {r.customer_id: (r.new_tier, r.changed) for r in c.tier_refresh(df).collect()}
     assert out == {1: ("VIP", False), 2: ("Loyal", True), 3: ("Loyal", False), 4: ("Regular", True),
                    5: ("New", True), 6: ("New", True)}
+
+
+def test_active_customers_estimates_within_five_percent(spark):
+    import os
+
+    import pandas as pd
+    base = data_dir("sf0.1")
+    b = pd.read_parquet(os.path.join(base, "bookings.parquet"), columns=["customer_id", "booking_date", "status"])
+    b = b[(b.status == "completed") & b.customer_id.notna()]
+    exact = b.groupby(pd.to_datetime(b.booking_date).dt.strftime("%Y-%m")).customer_id.nunique().to_dict()
+    got = {r.month: r.customers for r in c.run_active_customers_monthly_approx(spark, base).collect()}
+    assert set(got) == set(exact)
+    assert any(v > 1500 for v in exact.values())
+    for month, n in exact.items():
+        if n <= 1000:
+            assert got[month] == n
+        assert abs(got[month] - n) <= 0.05 * n
