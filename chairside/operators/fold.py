@@ -10,25 +10,74 @@ Arrow batches, carrying the current key's state across batch boundaries. Memory
 per task is one batch plus one key's state, whatever the size of a key's
 history, and everything that does not depend on the state (field checks, code
 lookups, pair checks) is decided beforehand by column expressions.
+
+Within a batch each key's run of rows is processed with numpy rather than row by
+row: only accepted rows change the state, and the next accepted row is the first
+later row whose value is at most a threshold that only ever falls (a balance
+that only shrinks). :class:`ForwardSearch` finds each next acceptance by scanning
+block minima forward without revisiting a block, so a run costs about one pass
+over its rows plus a little per acceptance, and a key holding a large share of
+all rows stays a vectorised scan inside its task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NEVER = np.iinfo(np.int64).max
+
+
+class ForwardSearch:
+    """First index at or after a moving start whose value is at most a threshold,
+    for thresholds that never rise and starts that never move back."""
+
+    def __init__(self, values: np.ndarray, block: int = 512):
+        self.values = values
+        self.block = block
+        self.n = len(values)
+        self.mins = (np.minimum.reduceat(values, np.arange(0, self.n, block)) if self.n
+                     else np.empty(0, dtype=values.dtype))
+        self.skip = 0  # blocks before this one hold no value at or under any later threshold
+
+    def next(self, start: int, threshold: int) -> int:
+        if start >= self.n:
+            return -1
+        first = start // self.block
+        end = min((first + 1) * self.block, self.n)
+        hit = np.flatnonzero(self.values[start:end] <= threshold)
+        if hit.size:
+            return start + int(hit[0])
+        b = max(first + 1, self.skip)
+        width = 64
+        while b < len(self.mins):
+            window = self.mins[b:b + width]
+            found = np.flatnonzero(window <= threshold)
+            if found.size:
+                b += int(found[0])
+                self.skip = b
+                lo = b * self.block
+                seg = self.values[lo:min(lo + self.block, self.n)]
+                return lo + int(np.flatnonzero(seg <= threshold)[0])
+            b += len(window)
+            width *= 2
+        self.skip = len(self.mins)
+        return -1
+
 
 class Machine:
-    """State machine for one key. ``start`` gets the key's first row and returns the
-    opening state; ``step`` gets the state and a row and returns (new state, output dict)."""
+    """Replay logic for one key. ``start`` gets the key's first row (a pandas Series)
+    and returns the opening state; ``process`` gets the state and a run of the key's
+    rows in order (a DataFrame) and returns (new state, output DataFrame)."""
 
-    def start(self, row) -> object:
+    def start(self, first: pd.Series) -> object:
         raise NotImplementedError
 
-    def step(self, state, row) -> tuple[object, dict]:
+    def process(self, state, rows: pd.DataFrame) -> tuple[object, pd.DataFrame]:
         raise NotImplementedError
 
 
@@ -37,27 +86,30 @@ def replay(df: DataFrame, key: str, order: str, machine: Machine, schema: str,
     """Replay ``df`` per ``key`` in ``order`` through ``machine``; one output row per input row."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(n, key).sortWithinPartitions(key, order)
-    out_cols = [f.split()[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = object()
+        current = None
         state = None
         last = None
         for pdf in batches:
-            rows = []
-            for row in pdf.itertuples(index=False):
-                k = getattr(row, key)
-                position = (k, getattr(row, order))
-                if last is not None and position <= last:
-                    raise RuntimeError(f"replay input out of order at {key}={k}")
-                last = position
-                if k != current:
-                    current = k
-                    state = machine.start(row)
-                state, out = machine.step(state, row)
-                rows.append(out)
-            if rows:
-                yield pd.DataFrame(rows, columns=out_cols)
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            seqs = pdf[order].to_numpy()
+            ok = (keys[1:] > keys[:-1]) | ((keys[1:] == keys[:-1]) & (seqs[1:] > seqs[:-1]))
+            if not ok.all() or (last is not None and (keys[0], seqs[0]) <= last):
+                raise RuntimeError(f"replay input out of order by {key}, {order}")
+            last = (keys[-1], seqs[-1])
+            bounds = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(pdf)]))
+            outputs = []
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                rows = pdf.iloc[lo:hi].reset_index(drop=True)
+                if keys[lo] != current:
+                    current = keys[lo]
+                    state = machine.start(rows.iloc[0])
+                state, out = machine.process(state, rows)
+                outputs.append(out)
+            yield pd.concat(outputs, ignore_index=True)
 
     return ordered.mapInPandas(run, schema)
 
@@ -70,3 +122,10 @@ def cents(col) -> F.Column:
 def from_cents(col: str) -> F.Column:
     return (F.col(col).cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
+
+def after_each(n: int, steps: list[int], values: list[int], start: int) -> np.ndarray:
+    """Per row, the value set by the last step at or before it (``start`` before any)."""
+    if not steps:
+        return np.full(n, start, dtype=np.int64)
+    table = np.concatenate(([start], np.asarray(values, dtype=np.int64)))
+    return table[np.searchsorted(np.asarray(steps), np.arange(n), side="right")]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_if
 from chairside.functions.clock import date_lit, month_key, months_before, today, utc_date
 from chairside.functions.rules import GIFT_CARD_AMOUNTS, GIFT_CARD_VALID_MONTHS
-from chairside.operators.fold import Machine, cents, from_cents, replay
+from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, cents, from_cents, replay
 from chairside.operators.ordering import page, rank_within
 from chairside.sources.tables import Tables
 
@@ -20,26 +22,46 @@ class CardMachine(Machine):
     not active, expired on the request date, or holds too little; otherwise the
     amount comes off and an empty card becomes 'used'."""
 
-    def start(self, row):
-        return [int(row.balance0), row.status0]
+    def start(self, first):
+        return int(first["balance0"]), first["status0"]
 
-    def step(self, state, row):
+    def process(self, state, rows):
         balance, status = state
-        if row.pre_reason is not None:
-            decision = row.pre_reason
-        elif status != "active":
-            decision = "not_active"
-        elif row.expired:
-            decision = "expired"
-        elif row.amount_cents > balance:
-            decision = "insufficient_balance"
-        else:
-            decision = "accepted"
-            balance -= int(row.amount_cents)
-            if balance == 0:
-                status = "used"
-        return [balance, status], {"seq": row.seq, "card_id": row.card_id, "decision": decision,
-                                   "balance_cents": balance, "status_after": status}
+        opening_balance, opening_status = balance, status
+        n = len(rows)
+        idx = np.arange(n)
+        has_pre = rows["pre_reason"].notna().to_numpy()
+        expired = rows["expired"].fillna(False).to_numpy(dtype=bool)
+        amount = rows["amount_cents"].to_numpy(dtype=np.int64)
+        steps, balances, emptied = [], [], -1
+        if status == "active":
+            search = ForwardSearch(np.where(~has_pre & ~expired, amount, NEVER))
+            pos = 0
+            while True:
+                j = search.next(pos, balance)
+                if j < 0:
+                    break
+                balance -= int(amount[j])
+                steps.append(j)
+                balances.append(balance)
+                pos = j + 1
+                if balance == 0:
+                    status, emptied = "used", j
+                    break
+        accepted = np.zeros(n, dtype=bool)
+        accepted[steps] = True
+        decision = np.where(accepted, "accepted", "insufficient_balance").astype(object)
+        decision[expired & ~accepted] = "expired"
+        inactive_from = emptied + 1 if emptied >= 0 else (n if opening_status == "active" else 0)
+        decision[idx >= inactive_from] = "not_active"
+        decision[has_pre] = rows["pre_reason"].to_numpy(dtype=object)[has_pre]
+        status_after = np.full(n, opening_status, dtype=object)
+        if emptied >= 0:
+            status_after[idx >= emptied] = "used"
+        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "card_id": rows["card_id"].to_numpy(),
+                            "decision": decision, "balance_cents": after_each(n, steps, balances, opening_balance),
+                            "status_after": status_after})
+        return (balance, status), out
 
 
 def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.clock import date_lit, today
 from chairside.functions.rules import (DISCOUNT_CODE_VALID_DAYS, ESTIMATE_TIER_BONUS, PREMIUM_BONUS,
                                        REWARD_OFFERS)
-from chairside.operators.fold import Machine, replay
+from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, replay
 from chairside.operators.ordering import page, rank_within
 from chairside.sources.tables import Tables, unique_bookings
 
@@ -22,31 +24,47 @@ LEDGER_SCHEMA = ("seq long, customer_id long, decision string, history_points lo
 class PointsMachine(Machine):
     """One customer's account: total, available and redeemed points, opening at 0.
     An earn adds to total and available (negative earns are corrections); a
-    redemption needs enough available points and moves them to redeemed."""
+    redemption needs enough available points and moves them to redeemed.
 
-    def start(self, row):
-        return [0, 0, 0]
+    Earns are always accepted, so the points earned up to each row are a running
+    sum; redemption j passes when points_j - earned_j <= available at the start of
+    the run - redeemed so far, a threshold that only falls as redemptions pass."""
 
-    def step(self, state, row):
+    def start(self, first):
+        return 0, 0, 0
+
+    def process(self, state, rows):
         total, available, redeemed = state
-        history = None
-        if row.pre_reason is not None:
-            decision = row.pre_reason
-        elif row.kind == "earn":
-            decision = "accepted"
-            total += int(row.points)
-            available += int(row.points)
-            history = int(row.points)
-        elif row.points > available:
-            decision = "insufficient_points"
-        else:
-            decision = "accepted"
-            available -= int(row.points)
-            redeemed += int(row.points)
-            history = -int(row.points)
-        return [total, available, redeemed], {
-            "seq": row.seq, "customer_id": row.customer_id, "decision": decision, "history_points": history,
-            "total_points": total, "available_points": available, "redeemed_points": redeemed}
+        n = len(rows)
+        has_pre = rows["pre_reason"].notna().to_numpy()
+        kind = rows["kind"].to_numpy(dtype=object)
+        points = rows["points"].fillna(0).to_numpy(dtype=np.int64)
+        earn = ~has_pre & (kind == "earn")
+        redeem = ~has_pre & (kind == "redeem")
+        earned = np.cumsum(np.where(earn, points, 0))
+        search = ForwardSearch(np.where(redeem, points - earned, NEVER))
+        steps, sums, used, pos = [], [], 0, 0
+        while True:
+            j = search.next(pos, available - used)
+            if j < 0:
+                break
+            used += int(points[j])
+            steps.append(j)
+            sums.append(used)
+            pos = j + 1
+        spent = after_each(n, steps, sums, 0)
+        passed = np.zeros(n, dtype=bool)
+        passed[steps] = True
+        decision = np.where(earn | passed, "accepted", "insufficient_points").astype(object)
+        decision[has_pre] = rows["pre_reason"].to_numpy(dtype=object)[has_pre]
+        history = pd.array(np.where(earn, points, -points), dtype="Int64")
+        history[~(earn | passed)] = pd.NA
+        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "customer_id": rows["customer_id"].to_numpy(),
+                            "decision": decision, "history_points": history,
+                            "total_points": total + earned, "available_points": available + earned - spent,
+                            "redeemed_points": redeemed + spent})
+        last = n - 1
+        return (total + int(earned[last]), available + int(earned[last]) - used, redeemed + used), out
 
 
 def _valid_pair():
