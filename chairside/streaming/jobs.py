@@ -34,6 +34,7 @@ from chairside.functions.clock import utc_date
 from chairside.functions.rules import BOOKING_STATUSES, RATE_LIMITS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts
+from chairside.plans.gift_cards import CardMachine
 from chairside.plans.traffic import window_start
 from chairside.session import fresh_folder
 from chairside.sources.tables import Tables, schema_of
@@ -277,35 +278,24 @@ def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     and status carried over from earlier batches; rows older than the last applied
     seq are 'late' and change nothing. Only this batch's rows of the card are held,
     so memory is bounded by the trigger size."""
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
+    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", ignore_index=True)
+    machine = CardMachine()
     if state.exists:
         balance, status, last_seq = state.get
     else:
-        first = batch.iloc[0]
-        balance, status, last_seq = int(first.balance0), first.status0, -1
-    out = []
-    newest = last_seq
-    for row in batch.itertuples(index=False):
-        if row.seq < last_seq:
-            decision = "late"
-        elif row.pre_reason is not None:
-            decision = row.pre_reason
-        elif status != "active":
-            decision = "not_active"
-        elif row.expired:
-            decision = "expired"
-        elif row.amount_cents > balance:
-            decision = "insufficient_balance"
-        else:
-            decision = "accepted"
-            balance -= int(row.amount_cents)
-            if balance == 0:
-                status = "used"
-        newest = max(newest, int(row.seq))
-        out.append({"seq": row.seq, "card_id": key[0], "decision": decision, "balance_cents": balance,
-                    "status_after": status})
-    state.update((balance, status, newest))
-    yield pd.DataFrame(out)
+        (balance, status), last_seq = machine.start(batch.iloc[0]), -1
+    late = batch["seq"].to_numpy() < last_seq
+    parts = []
+    if late.any():
+        parts.append(pd.DataFrame({"seq": batch["seq"][late], "card_id": key[0], "decision": "late",
+                                   "balance_cents": balance, "status_after": status}))
+    fresh = batch[~late].reset_index(drop=True)
+    if len(fresh):
+        (balance, status), decided = machine.process((balance, status), fresh)
+        parts.append(decided)
+        last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
+    state.update((int(balance), status, int(last_seq)))
+    yield pd.concat(parts, ignore_index=True)
 
 
 def start_gift_card_balances(spark: SparkSession, source_base: str, tables_base: str, work: str,
