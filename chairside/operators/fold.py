@@ -70,14 +70,30 @@ class ForwardSearch:
 
 
 class Machine:
-    """Replay logic for one key. ``start`` gets the key's first row (a pandas Series)
-    and returns the opening state; ``process`` gets the state and a run of the key's
-    rows in order (a DataFrame) and returns (new state, output DataFrame)."""
+    """Replay logic for one kind of key, working on numpy arrays of a whole batch.
 
-    def start(self, first: pd.Series) -> object:
+    ``prepare`` turns a batch into named arrays once; ``start`` gives the opening
+    state of the key whose first row is at index ``i``; ``process`` replays the rows
+    ``lo:hi`` of one key, writing into the output arrays made by ``outputs``, and
+    returns the new state; ``finish`` turns the output arrays into a DataFrame.
+    Short runs go through a plain loop, long ones through vectorised code.
+    """
+
+    short_run = 32
+
+    def prepare(self, pdf: pd.DataFrame) -> dict:
+        raise NotImplementedError
+
+    def outputs(self, n: int) -> dict:
+        raise NotImplementedError
+
+    def start(self, cols: dict, i: int) -> object:
+        raise NotImplementedError
+
+    def process(self, state, cols: dict, lo: int, hi: int, out: dict) -> object:
         raise NotImplementedError
 
-    def process(self, state, rows: pd.DataFrame) -> tuple[object, pd.DataFrame]:
+    def finish(self, cols: dict, out: dict) -> pd.DataFrame:
         raise NotImplementedError
 
 
@@ -100,16 +116,15 @@ def replay(df: DataFrame, key: str, order: str, machine: Machine, schema: str,
             if not ok.all() or (last is not None and (keys[0], seqs[0]) <= last):
                 raise RuntimeError(f"replay input out of order by {key}, {order}")
             last = (keys[-1], seqs[-1])
+            cols = machine.prepare(pdf)
+            out = machine.outputs(len(pdf))
             bounds = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(pdf)]))
-            outputs = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                rows = pdf.iloc[lo:hi].reset_index(drop=True)
+            for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 if keys[lo] != current:
                     current = keys[lo]
-                    state = machine.start(rows.iloc[0])
-                state, out = machine.process(state, rows)
-                outputs.append(out)
-            yield pd.concat(outputs, ignore_index=True)
+                    state = machine.start(cols, lo)
+                state = machine.process(state, cols, lo, hi, out)
+            yield machine.finish(cols, out)
 
     return ordered.mapInPandas(run, schema)
 
@@ -124,8 +139,13 @@ def from_cents(col: str) -> F.Column:
 
 
 def after_each(n: int, steps: list[int], values: list[int], start: int) -> np.ndarray:
-    """Per row, the value set by the last step at or before it (``start`` before any)."""
+    """Per row of a run, the value set by the last step at or before it (``start`` before any)."""
     if not steps:
         return np.full(n, start, dtype=np.int64)
     table = np.concatenate(([start], np.asarray(values, dtype=np.int64)))
     return table[np.searchsorted(np.asarray(steps), np.arange(n), side="right")]
+
+
+def nullable(values: np.ndarray, missing: np.ndarray) -> pd.arrays.IntegerArray:
+    """A nullable 64-bit integer column from values and a mask of missing entries."""
+    return pd.arrays.IntegerArray(values.astype(np.int64), missing.astype(bool))

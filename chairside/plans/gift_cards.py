@@ -22,17 +22,50 @@ class CardMachine(Machine):
     not active, expired on the request date, or holds too little; otherwise the
     amount comes off and an empty card becomes 'used'."""
 
-    def start(self, first):
-        return int(first["balance0"]), first["status0"]
+    def prepare(self, pdf):
+        return {"seq": pdf["seq"].to_numpy(dtype=np.int64), "card_id": pdf["card_id"].to_numpy(dtype=np.int64),
+                "pre": pdf["pre_reason"].to_numpy(dtype=object), "has_pre": pdf["pre_reason"].notna().to_numpy(),
+                "balance0": pdf["balance0"].to_numpy(dtype=np.int64), "status0": pdf["status0"].to_numpy(dtype=object),
+                "amount": pdf["amount_cents"].to_numpy(dtype=np.int64),
+                "expired": pdf["expired"].fillna(False).to_numpy(dtype=bool)}
+
+    def outputs(self, n):
+        return {"decision": np.empty(n, dtype=object), "balance_cents": np.empty(n, dtype=np.int64),
+                "status_after": np.empty(n, dtype=object)}
+
+    def start(self, cols, i):
+        return int(cols["balance0"][i]), cols["status0"][i]
+
+    def process(self, state, c, lo, hi, out):
+        if hi - lo <= self.short_run:
+            return self._loop(state, c, lo, hi, out)
+        return self._vector(state, c, lo, hi, out)
+
+    def _loop(self, state, c, lo, hi, out):
+        balance, status = state
+        for i in range(lo, hi):
+            if c["has_pre"][i]:
+                decision = c["pre"][i]
+            elif status != "active":
+                decision = "not_active"
+            elif c["expired"][i]:
+                decision = "expired"
+            elif c["amount"][i] > balance:
+                decision = "insufficient_balance"
+            else:
+                decision = "accepted"
+                balance -= int(c["amount"][i])
+                if balance == 0:
+                    status = "used"
+            out["decision"][i], out["balance_cents"][i], out["status_after"][i] = decision, balance, status
+        return balance, status
 
-    def process(self, state, rows):
+    def _vector(self, state, c, lo, hi, out):
         balance, status = state
         opening_balance, opening_status = balance, status
-        n = len(rows)
+        n = hi - lo
         idx = np.arange(n)
-        has_pre = rows["pre_reason"].notna().to_numpy()
-        expired = rows["expired"].fillna(False).to_numpy(dtype=bool)
-        amount = rows["amount_cents"].to_numpy(dtype=np.int64)
+        has_pre, expired, amount = c["has_pre"][lo:hi], c["expired"][lo:hi], c["amount"][lo:hi]
         steps, balances, emptied = [], [], -1
         if status == "active":
             search = ForwardSearch(np.where(~has_pre & ~expired, amount, NEVER))
@@ -54,14 +87,17 @@ class CardMachine(Machine):
         decision[expired & ~accepted] = "expired"
         inactive_from = emptied + 1 if emptied >= 0 else (n if opening_status == "active" else 0)
         decision[idx >= inactive_from] = "not_active"
-        decision[has_pre] = rows["pre_reason"].to_numpy(dtype=object)[has_pre]
+        decision[has_pre] = c["pre"][lo:hi][has_pre]
         status_after = np.full(n, opening_status, dtype=object)
         if emptied >= 0:
             status_after[idx >= emptied] = "used"
-        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "card_id": rows["card_id"].to_numpy(),
-                            "decision": decision, "balance_cents": after_each(n, steps, balances, opening_balance),
-                            "status_after": status_after})
-        return (balance, status), out
+        out["decision"][lo:hi] = decision
+        out["balance_cents"][lo:hi] = after_each(n, steps, balances, opening_balance)
+        out["status_after"][lo:hi] = status_after
+        return balance, status
+
+    def finish(self, cols, out):
+        return pd.DataFrame({"seq": cols["seq"], "card_id": cols["card_id"], **out})
 
 
 def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chairside.functions.clock import date_lit, today
 from chairside.functions.rules import (DISCOUNT_CODE_VALID_DAYS, ESTIMATE_TIER_BONUS, PREMIUM_BONUS,
                                        REWARD_OFFERS)
-from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, replay
+from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, nullable, replay
 from chairside.operators.ordering import page, rank_within
 from chairside.sources.tables import Tables, unique_bookings
 
@@ -30,17 +30,50 @@ class PointsMachine(Machine):
     sum; redemption j passes when points_j - earned_j <= available at the start of
     the run - redeemed so far, a threshold that only falls as redemptions pass."""
 
-    def start(self, first):
+    def prepare(self, pdf):
+        has_pre = pdf["pre_reason"].notna().to_numpy()
+        kind = pdf["kind"].to_numpy(dtype=object)
+        return {"seq": pdf["seq"].to_numpy(dtype=np.int64), "customer_id": pdf["customer_id"].to_numpy(dtype=np.int64),
+                "pre": pdf["pre_reason"].to_numpy(dtype=object), "has_pre": has_pre,
+                "points": pdf["points"].fillna(0).to_numpy(dtype=np.int64),
+                "earn": ~has_pre & (kind == "earn"), "redeem": ~has_pre & (kind == "redeem")}
+
+    def outputs(self, n):
+        return {"decision": np.empty(n, dtype=object), "history": np.zeros(n, dtype=np.int64),
+                "no_history": np.ones(n, dtype=bool), "total": np.empty(n, dtype=np.int64),
+                "available": np.empty(n, dtype=np.int64), "redeemed": np.empty(n, dtype=np.int64)}
+
+    def start(self, cols, i):
         return 0, 0, 0
 
-    def process(self, state, rows):
+    def process(self, state, c, lo, hi, out):
+        if hi - lo <= self.short_run:
+            return self._loop(state, c, lo, hi, out)
+        return self._vector(state, c, lo, hi, out)
+
+    def _loop(self, state, c, lo, hi, out):
+        total, available, redeemed = state
+        for i in range(lo, hi):
+            points = int(c["points"][i])
+            if c["has_pre"][i]:
+                out["decision"][i] = c["pre"][i]
+            elif c["earn"][i]:
+                total += points
+                available += points
+                out["decision"][i], out["history"][i], out["no_history"][i] = "accepted", points, False
+            elif points > available:
+                out["decision"][i] = "insufficient_points"
+            else:
+                available -= points
+                redeemed += points
+                out["decision"][i], out["history"][i], out["no_history"][i] = "accepted", -points, False
+            out["total"][i], out["available"][i], out["redeemed"][i] = total, available, redeemed
+        return total, available, redeemed
+
+    def _vector(self, state, c, lo, hi, out):
         total, available, redeemed = state
-        n = len(rows)
-        has_pre = rows["pre_reason"].notna().to_numpy()
-        kind = rows["kind"].to_numpy(dtype=object)
-        points = rows["points"].fillna(0).to_numpy(dtype=np.int64)
-        earn = ~has_pre & (kind == "earn")
-        redeem = ~has_pre & (kind == "redeem")
+        n = hi - lo
+        earn, redeem, points = c["earn"][lo:hi], c["redeem"][lo:hi], c["points"][lo:hi]
         earned = np.cumsum(np.where(earn, points, 0))
         search = ForwardSearch(np.where(redeem, points - earned, NEVER))
         steps, sums, used, pos = [], [], 0, 0
@@ -56,15 +89,21 @@ class PointsMachine(Machine):
         passed = np.zeros(n, dtype=bool)
         passed[steps] = True
         decision = np.where(earn | passed, "accepted", "insufficient_points").astype(object)
-        decision[has_pre] = rows["pre_reason"].to_numpy(dtype=object)[has_pre]
-        history = pd.array(np.where(earn, points, -points), dtype="Int64")
-        history[~(earn | passed)] = pd.NA
-        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "customer_id": rows["customer_id"].to_numpy(),
-                            "decision": decision, "history_points": history,
-                            "total_points": total + earned, "available_points": available + earned - spent,
-                            "redeemed_points": redeemed + spent})
-        last = n - 1
-        return (total + int(earned[last]), available + int(earned[last]) - used, redeemed + used), out
+        has_pre = c["has_pre"][lo:hi]
+        decision[has_pre] = c["pre"][lo:hi][has_pre]
+        out["decision"][lo:hi] = decision
+        out["history"][lo:hi] = np.where(earn, points, -points)
+        out["no_history"][lo:hi] = ~(earn | passed)
+        out["total"][lo:hi] = total + earned
+        out["available"][lo:hi] = available + earned - spent
+        out["redeemed"][lo:hi] = redeemed + spent
+        return total + int(earned[-1]), available + int(earned[-1]) - used, redeemed + used
+
+    def finish(self, cols, out):
+        return pd.DataFrame({"seq": cols["seq"], "customer_id": cols["customer_id"], "decision": out["decision"],
+                             "history_points": nullable(out["history"], out["no_history"]),
+                             "total_points": out["total"], "available_points": out["available"],
+                             "redeemed_points": out["redeemed"]})
 
 
 def _valid_pair():

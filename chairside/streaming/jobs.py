@@ -283,7 +283,8 @@ def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     if state.exists:
         balance, status, last_seq = state.get
     else:
-        (balance, status), last_seq = machine.start(batch.iloc[0]), -1
+        balance, status = int(batch["balance0"].iloc[0]), batch["status0"].iloc[0]
+        last_seq = -1
     late = batch["seq"].to_numpy() < last_seq
     parts = []
     if late.any():
@@ -291,8 +292,9 @@ def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
                                    "balance_cents": balance, "status_after": status}))
     fresh = batch[~late].reset_index(drop=True)
     if len(fresh):
-        (balance, status), decided = machine.process((balance, status), fresh)
-        parts.append(decided)
+        cols, out = machine.prepare(fresh), machine.outputs(len(fresh))
+        balance, status = machine.process((balance, status), cols, 0, len(fresh), out)
+        parts.append(machine.finish(cols, out))
         last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
     state.update((int(balance), status, int(last_seq)))
     yield pd.concat(parts, ignore_index=True)

@@ -55,3 +55,49 @@ def test_one_hot_card_replays_exactly(spark):
                 status[code] = "used"
         assert got[seq] == (want, Decimal(balance[code]) / 100), seq
     assert elapsed < 120
+
+
+def _run_machine(machine, pdf, key, short_run):
+    machine.short_run = short_run
+    cols, out = machine.prepare(pdf), machine.outputs(len(pdf))
+    keys = pdf[key].to_numpy()
+    bounds = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(pdf)]))
+    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        machine.process(machine.start(cols, lo), cols, lo, hi, out)
+    return machine.finish(cols, out)
+
+
+@settings(max_examples=150, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.sampled_from([None, "missing_field"]), st.integers(1, 900),
+                               st.booleans()), min_size=1, max_size=300),
+       balances=st.tuples(st.integers(0, 3000), st.integers(0, 3000), st.integers(0, 3000)),
+       statuses=st.tuples(*[st.sampled_from(["active", "active", "suspended"])] * 3))
+def test_card_machine_paths_agree(rows, balances, statuses):
+    import pandas as pd
+
+    from chairside.plans.gift_cards import CardMachine
+    rows = sorted(rows, key=lambda r: r[0])
+    pdf = pd.DataFrame({"seq": range(1, len(rows) + 1), "card_id": [r[0] for r in rows],
+                        "pre_reason": [r[1] for r in rows], "balance0": [balances[r[0] - 1] for r in rows],
+                        "status0": [statuses[r[0] - 1] for r in rows], "amount_cents": [r[2] for r in rows],
+                        "expired": [r[3] and r[2] % 5 == 0 for r in rows]})
+    loop = _run_machine(CardMachine(), pdf, "card_id", 10 ** 9)
+    vector = _run_machine(CardMachine(), pdf, "card_id", 0)
+    assert loop.equals(vector)
+
+
+@settings(max_examples=150, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.sampled_from([None, None, "invalid_pair"]),
+                               st.sampled_from(["earn", "redeem"]), st.sampled_from([-40, 15, 100, 200, 500, 1000])),
+                     min_size=1, max_size=300))
+def test_points_machine_paths_agree(rows):
+    import pandas as pd
+
+    from chairside.plans.rewards import PointsMachine
+    rows = sorted(rows, key=lambda r: r[0])
+    pdf = pd.DataFrame({"seq": range(1, len(rows) + 1), "customer_id": [r[0] for r in rows],
+                        "pre_reason": [r[1] for r in rows], "kind": [r[2] for r in rows],
+                        "points": [r[3] for r in rows]})
+    loop = _run_machine(PointsMachine(), pdf, "customer_id", 10 ** 9)
+    vector = _run_machine(PointsMachine(), pdf, "customer_id", 0)
+    assert loop.equals(vector)
