@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.rules import BOOKING_STATUSES
-from chairside.sources.tables import unique_bookings
+from chairside.sources.tables import unique_bookings_by_key
 
 BOOKING_FACTS = ["booking_id", "customer_id", "staff_id", "service_id", "booking_date", "booking_time",
                  "price", "status", "final_price", "paid_at", "created_at"]
@@ -22,7 +22,7 @@ BOOKING_FACTS = ["booking_id", "customer_id", "staff_id", "service_id", "booking
 def booking_facts(bookings: DataFrame) -> DataFrame:
     """De-duplicated bookings with the columns the change jobs need; the exported
     status, final price and payment time are renamed so patches can carry their own."""
-    return (unique_bookings(bookings.select(*BOOKING_FACTS))
+    return (unique_bookings_by_key(bookings.select(*BOOKING_FACTS))
             .withColumnRenamed("status", "exported_status")
             .withColumnRenamed("final_price", "exported_final_price")
             .withColumnRenamed("paid_at", "exported_paid_at"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chairside.functions.agg import count_if
 from chairside.operators.ordering import page, rank_within
 from chairside.plans.maintenance import set_status
-from chairside.sources.tables import Tables, unique_bookings
+from chairside.sources.tables import Tables, unique_bookings_by_key
 
 SCORES = ["rating", "service_rating", "atmosphere_rating", "staff_rating"]
 REVIEW_STATUSES = ["approved", "pending", "rejected"]
@@ -23,7 +23,7 @@ def _approved(reviews: DataFrame) -> DataFrame:
 
 
 def _booking_links(bookings: DataFrame) -> DataFrame:
-    return unique_bookings(bookings.select("booking_id", "service_id", "staff_id", "booking_date"))
+    return unique_bookings_by_key(bookings.select("booking_id", "service_id", "staff_id", "booking_date"))
 
 
 def _mean_or_zero(col: str) -> F.Column:

@@ -97,6 +97,16 @@ def unique_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.dropDuplicates()
 
 
+def unique_bookings_by_key(bookings: DataFrame) -> DataFrame:
+    """Bookings with repeated export rows removed, partitioned by booking_id.
+
+    Use this form when the next step joins or groups on booking_id: the rows come
+    out hash-partitioned by the key, so that step reuses the partitioning instead
+    of shuffling again.
+    """
+    return bookings.dropDuplicates(["booking_id"])
+
+
 class Tables:
     """Lazy access to the raw tables under one folder: ``Tables(spark, base).bookings``."""
 
