@@ -12,7 +12,8 @@ def _order_cols(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def with_position(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: list, name: str = "position", partitions: int | None = None,
+                  total: str | None = None) -> DataFrame:
     """Number every row 1..n in the given total order.
 
     The rows are range-partitioned on the order (sampled bounds keep partitions
@@ -20,7 +21,8 @@ def with_position(df: DataFrame, order: list, name: str = "position", partitions
     partition plus the row count of all earlier partitions. Only the per-partition
     counts (one row per partition) are broadcast. ``order`` must be a total order
     (end it with a unique key) so that the numbering is deterministic and a retried
-    task numbers its rows the same way.
+    task numbers its rows the same way. With ``total`` set, every row also gets the
+    row count under that name, from the same per-partition counts.
     """
     cols = _order_cols(order)
     spark = df.sparkSession
@@ -36,10 +38,13 @@ def with_position(df: DataFrame, order: list, name: str = "position", partitions
               .checkpoint(eager=True))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_before"))
-    return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_before") + F.col("_idx") + 1)
-            .drop("_pid", "_idx", "_before"))
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    out = (ranged.join(F.broadcast(offsets), "_pid")
+           .withColumn(name, F.col("_before") + F.col("_idx") + 1))
+    if total:
+        out = out.withColumn(total, F.col("_total"))
+    return out.drop("_pid", "_idx", "_before", "_total")
 
 
 def page(df: DataFrame, order: list, offset: int, limit: int, name: str = "position") -> DataFrame:

@@ -163,10 +163,9 @@ def priced_bookings(bookings: DataFrame, services: DataFrame, customers: DataFra
                                 "price", "original_price"))
     rows = (b.join(_service_names(services), "service_id")
             .join(customers.select("customer_id", "tier"), "customer_id"))
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
-    ordered = with_position(rows, [F.desc("booking_date"), F.desc("booking_time"), F.desc("booking_id")])
-    return (ordered.crossJoin(F.broadcast(total))
-            .select("position", "booking_id", "price", "original_price", "service_name", "tier", "total"))
+    ordered = with_position(rows, [F.desc("booking_date"), F.desc("booking_time"), F.desc("booking_id")],
+                            total="total")
+    return ordered.select("position", "booking_id", "price", "original_price", "service_name", "tier", "total")
 
 
 PRICED_BOOKINGS_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_if
@@ -140,8 +140,10 @@ def gift_card_redemption(cards: DataFrame, requests: DataFrame) -> DataFrame:
 def redemption_outputs(cards: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
     """The replay's decisions and the tables it writes: the usage log (accepted rows),
     updated cards (balance, status, last_used_at) and quarantined refusals."""
-    decided = redemption_decisions(cards, requests).join(
-        requests.select("seq", "ts", "code", "booking_id", "amount"), "seq")
+    # Written once to the checkpoint folder, so every output reads the same decisions
+    # and the replay runs once.
+    decided = (redemption_decisions(cards, requests)
+               .join(requests.select("seq", "ts", "code", "booking_id", "amount"), "seq").checkpoint(eager=True))
     usage = decided.filter(F.col("decision") == "accepted").select(
         F.col("seq").alias("usage_id"), "card_id", "booking_id", F.col("amount").alias("amount_used"),
         F.col("ts").alias("used_at"))
@@ -161,19 +163,23 @@ def redemption_outputs(cards: DataFrame, requests: DataFrame) -> dict[str, DataF
 
 def gift_card_statement(cards: DataFrame, requests: DataFrame, as_of=None) -> DataFrame:
     """Each card with its balance after the replay, expiry flag and accepted usage,
-    newest first; a card without usage gets one row with NULL usage columns."""
-    decided = redemption_decisions(cards, requests).filter(F.col("card_id").isNotNull()).join(
-        requests.select("seq", "ts", "booking_id", "amount"), "seq")
-    final = decided.groupBy("card_id").agg(F.max_by("balance_after", "seq").alias("final_balance"))
-    usage = rank_within(decided.filter(F.col("decision") == "accepted"), ["card_id"],
-                        [F.desc("ts"), F.desc("seq")], name="usage_rank") \
-        .select("card_id", "usage_rank", "seq", "amount", "booking_id", F.col("ts").alias("used_at"))
-    base = (cards.select("card_id", "code", "balance", "expires_on").join(final, "card_id", "left")
-            .select("card_id", "code", F.coalesce("final_balance", "balance").alias("balance"),
-                    (F.col("expires_on") < date_lit(today(as_of))).alias("is_expired")))
-    return (base.join(usage, "card_id", "left")
-            .select("card_id", "code", "balance", "is_expired", "usage_rank", "seq", "amount", "booking_id",
-                    "used_at"))
+    newest first; a card without usage gets one row with NULL usage columns.
+
+    A balance only moves on accepted requests, so the final balance is the stored
+    balance minus the card's accepted amounts; both the usage ranking and that sum
+    are windows over the same card partitioning, so the replay runs once.
+    """
+    accepted = (redemption_decisions(cards, requests).filter(F.col("decision") == "accepted")
+                .select("seq", "card_id").join(requests.select("seq", "ts", "booking_id", "amount"), "seq"))
+    per_card = Window.partitionBy("card_id")
+    usage = (accepted.withColumn("usage_rank", F.row_number().over(per_card.orderBy(F.desc("ts"), F.desc("seq"))))
+             .withColumn("used_total", F.sum("amount").over(per_card))
+             .select("card_id", "usage_rank", "seq", "amount", "booking_id", F.col("ts").alias("used_at"), "used_total"))
+    return (cards.select("card_id", "code", "balance", "expires_on").join(usage, "card_id", "left")
+            .select("card_id", "code",
+                    (F.col("balance") - F.coalesce("used_total", F.lit(0))).cast("decimal(18,2)").alias("balance"),
+                    (F.col("expires_on") < date_lit(today(as_of))).alias("is_expired"),
+                    F.col("usage_rank").cast("int"), "seq", "amount", "booking_id", "used_at"))
 
 
 def gift_cards_by_email(cards: DataFrame, as_of=None, email: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ back keyed by the unique ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.sources.tables import Tables
@@ -55,18 +55,19 @@ def booking_intake(requests: DataFrame, slots: DataFrame, customers: DataFrame,
     from the largest id in ``bookings`` (when given) plus the request's seq, so a
     re-run assigns the same ids.
     """
-    decided = _decide(requests, slots)
-    accepted = decided.filter(F.col("decision") == "accepted")
-    first_by_phone = accepted.groupBy("customer_phone").agg(F.min("seq").alias("seq"))
-    stored = customers.filter(F.col("phone").isNotNull()).select(F.col("phone").alias("customer_phone")).distinct()
-    new_people = first_by_phone.join(stored, "customer_phone", "left_anti").select("seq", F.lit(True).alias("_new"))
+    ok = F.col("decision") == "accepted"
+    # The first accepted request per phone, found by a window over the decisions so
+    # that they are computed once.
+    decided = _decide(requests, slots).withColumn(
+        "_first", F.min(F.when(ok, F.col("seq"))).over(Window.partitionBy("customer_phone")))
+    stored = (customers.filter(F.col("phone").isNotNull()).select(F.col("phone").alias("customer_phone"))
+              .distinct().withColumn("_stored", F.lit(True)))
     top = (bookings.agg(F.coalesce(F.max("booking_id"), F.lit(0)).alias("_top")) if bookings is not None
            else decided.sparkSession.range(1).select(F.lit(0).cast("long").alias("_top")))
-    ok = F.col("decision") == "accepted"
     new_id = F.when(ok, F.col("_top") + F.col("seq"))
-    return (decided.join(new_people, "seq", "left").crossJoin(F.broadcast(top))
-            .select("seq", "decision", "slot_id",
-                    F.when(ok, F.coalesce("_new", F.lit(False))).alias("new_customer"),
+    is_new = (F.col("seq") == F.col("_first")) & F.col("_stored").isNull()
+    return (decided.join(stored, "customer_phone", "left").crossJoin(F.broadcast(top))
+            .select("seq", "decision", "slot_id", F.when(ok, is_new).alias("new_customer"),
                     new_id.alias("booking_id"), F.when(ok, booking_ref(new_id)).alias("booking_ref")))
 
 
@@ -99,7 +100,8 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
     taken slots marked booked, and customers upserted by phone (latest accepted
     request's name and e-mail, total_bookings raised by the accepted count, new
     phones added with fresh ids)."""
-    decisions = booking_intake(requests, slots, customers, bookings)
+    # Written once to the checkpoint folder, so every output reads the same decisions.
+    decisions = booking_intake(requests, slots, customers, bookings).checkpoint(eager=True)
     full = decisions.join(requests, "seq")
     rejects = full.filter(F.col("decision") != "accepted").withColumnRenamed("decision", "reject_reason")
     acc = full.filter(F.col("decision") == "accepted")

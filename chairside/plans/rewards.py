@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.clock import date_lit, today
@@ -143,7 +143,9 @@ def final_balances(ledger: DataFrame) -> DataFrame:
 def ledger_outputs(requests: DataFrame) -> dict[str, DataFrame]:
     """The replay's decisions and the tables it writes: points history (accepted rows),
     balances per customer, issued discount codes and quarantined refusals."""
-    ledger = points_ledger(requests)
+    # Written once to the checkpoint folder, so every output reads the same decisions
+    # and the replay runs once.
+    ledger = points_ledger(requests).checkpoint(eager=True)
     return {"decisions": ledger, "history": points_history(requests, ledger), "balances": final_balances(ledger),
             "codes": issue_discount_codes(requests, ledger),
             "rejects": ledger.filter(F.col("decision") != "accepted").join(requests, ["seq", "customer_id"])
@@ -215,17 +217,28 @@ def rewards_leaderboard(customers: DataFrame, requests: DataFrame, bookings: Dat
 
 def rewards_stats(requests: DataFrame) -> DataFrame:
     """Points earned and redeemed by accepted requests, accounts with points left and
-    discount codes used (issued codes start active, so none are used here)."""
-    ledger = points_ledger(requests)
-    acc = ledger.filter(F.col("decision") == "accepted")
-    kinds = acc.join(requests.select("seq", "kind"), "seq")
-    totals = kinds.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "earn", F.col("history_points"))), F.lit(0)).cast("bigint").alias("earned"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "redeem", F.abs("history_points"))), F.lit(0)).cast("bigint").alias("redeemed"))
-    active = final_balances(ledger).agg(F.count(F.when(F.col("available_points") > 0, 1)).cast("bigint")
-                                        .alias("active_accounts"))
-    return (totals.crossJoin(F.broadcast(active))
-            .select("earned", "redeemed", "active_accounts", F.lit(0).cast("bigint").alias("codes_used")))
+    discount codes used (issued codes start active, so none are used here).
+
+    The replay runs once: its rows are summed per customer (earned, redeemed and the
+    last available balance) and those per-customer rows are summed again, so a
+    customer with many requests is pre-aggregated before the final single row.
+    """
+    ledger = points_ledger(requests).filter(F.col("customer_id").isNotNull())
+    accepted = F.col("decision") == "accepted"
+    redeem = accepted & (F.col("redeemed_step") > 0)
+    stepped = ledger.withColumn(
+        "redeemed_step", F.col("redeemed_points") - F.coalesce(
+            F.lag("redeemed_points").over(Window.partitionBy("customer_id").orderBy("seq")), F.lit(0)))
+    per_customer = stepped.groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.when(accepted & ~(F.col("redeemed_step") > 0), F.col("history_points"))), F.lit(0))
+        .alias("earned"),
+        F.coalesce(F.sum(F.when(redeem, F.col("redeemed_step"))), F.lit(0)).alias("redeemed"),
+        F.max_by("available_points", "seq").alias("available"))
+    return per_customer.agg(
+        F.coalesce(F.sum("earned"), F.lit(0)).cast("bigint").alias("earned"),
+        F.coalesce(F.sum("redeemed"), F.lit(0)).cast("bigint").alias("redeemed"),
+        F.count(F.when(F.col("available") > 0, 1)).cast("bigint").alias("active_accounts"),
+        F.lit(0).cast("bigint").alias("codes_used"))
 
 
 def recent_points_history(requests: DataFrame, k: int = 20) -> DataFrame:
