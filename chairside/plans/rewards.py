@@ -205,7 +205,9 @@ def rewards_leaderboard(customers: DataFrame, requests: DataFrame, bookings: Dat
 
     The ranking is taken first; only the bookings of those ``k`` customers are then
     counted (a semi-join against ``k`` ids)."""
-    top = page(rewards_accounts(customers, requests), [F.desc("total_points"), "customer_id"], 0, k, name="rank")
+    # The k-row page is written once, so the replay behind it runs once for both uses.
+    top = page(rewards_accounts(customers, requests), [F.desc("total_points"), "customer_id"], 0, k,
+               name="rank").checkpoint(eager=True)
     ids = top.select("customer_id")
     counts = (unique_bookings(bookings.select("booking_id", "customer_id").join(F.broadcast(ids), "customer_id",
                                                                                 "left_semi"))
