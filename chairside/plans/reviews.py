@@ -149,17 +149,27 @@ def review_queue(reviews: DataFrame, customers: DataFrame, bookings: DataFrame,
                  staff: DataFrame, status: str = "approved", rating: int | None = None, page_no: int = 1,
                  limit: int = 20) -> DataFrame:
     """One moderation page of reviews of a status, newest first, with reviewer, service
-    and staff names; the total ignores the rating filter (as the admin page does)."""
-    rows = (reviews.filter(F.col("status") == status)
-            .select("review_id", "customer_id", "booking_id", "rating", "created_at")
-            .join(customers.select("customer_id", "first_name"), "customer_id")
-            .join(_booking_links(bookings), "booking_id"))
-    rows = _with_names(rows, services, staff)
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn(
+    and staff names; the total ignores the rating filter (as the admin page does).
+
+    The candidates (reviews whose customer, booking, service and staff exist) are
+    reduced to ids, rating and time and written once; the total and the page both read
+    them, and names are joined to the page's rows only.
+    """
+    candidates = (reviews.filter(F.col("status") == status)
+                  .select("review_id", "customer_id", "booking_id", "rating", "created_at")
+                  .join(customers.select("customer_id"), "customer_id", "left_semi")
+                  .join(_booking_links(bookings).select("booking_id", "service_id", "staff_id"), "booking_id")
+                  .join(services.select("service_id"), "service_id", "left_semi")
+                  .join(staff.select("staff_id"), "staff_id", "left_semi")
+                  .checkpoint(eager=True))
+    total = candidates.agg(F.count(F.lit(1)).alias("total")).withColumn(
         "pages", F.ceil(F.col("total") / F.lit(limit)).cast("bigint"))
-    shown = rows if rating is None else rows.filter(F.col("rating") == rating)
+    shown = candidates if rating is None else candidates.filter(F.col("rating") == rating)
     top = page(shown, [F.desc("created_at"), F.desc("review_id")], (page_no - 1) * limit, limit)
-    return (top.crossJoin(F.broadcast(total))
+    named = (top.join(customers.select("customer_id", "first_name"), "customer_id")
+             .join(services.select("service_id", F.col("name").alias("service_name")), "service_id")
+             .join(staff.select("staff_id", F.col("name").alias("staff_name")), "staff_id"))
+    return (named.crossJoin(F.broadcast(total))
             .select("position", "review_id", "rating", "first_name", "service_name", "staff_name", "created_at",
                     "total", "pages"))
 
