@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEVER = np.iinfo(np.int64).max
@@ -129,12 +129,12 @@ def replay(df: DataFrame, key: str, order: str, machine: Machine, schema: str,
     return ordered.mapInPandas(run, schema)
 
 
-def cents(col) -> F.Column:
+def cents(col) -> Column:
     """Money as a whole number of cents (exact for decimal(18,2))."""
     return (F.col(col) * 100).cast("long") if isinstance(col, str) else (col * 100).cast("long")
 
 
-def from_cents(col: str) -> F.Column:
+def from_cents(col: str) -> Column:
     return (F.col(col).cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 

@@ -11,7 +11,7 @@ from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_i
 from chairside.functions.clock import date_lit, month_key, months_before, today, utc_date
 from chairside.functions.rules import GIFT_CARD_AMOUNTS, GIFT_CARD_VALID_MONTHS
 from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, cents, from_cents, replay
-from chairside.operators.ordering import page, rank_within
+from chairside.operators.ordering import page
 from chairside.sources.tables import Tables
 
 REDEMPTION_SCHEMA = "seq long, card_id long, decision string, balance_cents long, status_after string"

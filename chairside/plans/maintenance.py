@@ -7,7 +7,7 @@ rows with a reason) and never writes over the table it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -86,7 +86,7 @@ CREATE_RULES = {
 }
 
 
-def _falsy(col: str, kind) -> F.Column:
+def _falsy(col: str, kind) -> Column:
     """NULL, '' and 0 count as missing, as in the application's request checks."""
     c = F.col(col)
     if kind.typeName() == "string":

@@ -6,7 +6,7 @@ always derived from the current reviews (never cached), over approved ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if
@@ -26,7 +26,7 @@ def _booking_links(bookings: DataFrame) -> DataFrame:
     return unique_bookings_by_key(bookings.select("booking_id", "service_id", "staff_id", "booking_date"))
 
 
-def _mean_or_zero(col: str) -> F.Column:
+def _mean_or_zero(col: str) -> Column:
     return F.coalesce(F.sum(col).cast("double") / F.count(col), F.lit(0.0))
 
 
