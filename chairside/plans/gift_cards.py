@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_if
 from chairside.functions.clock import date_lit, month_key, months_before, today, utc_date
 from chairside.functions.rules import GIFT_CARD_AMOUNTS, GIFT_CARD_VALID_MONTHS
-from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, cents, from_cents, replay
+from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, cents, from_cents, nullable, replay
 from chairside.operators.ordering import page
 from chairside.sources.tables import Tables
 
@@ -20,23 +20,31 @@ REDEMPTION_SCHEMA = "seq long, card_id long, decision string, balance_cents long
 class CardMachine(Machine):
     """One card: balance in cents and status. A request is refused when the card is
     not active, expired on the request date, or holds too little; otherwise the
-    amount comes off and an empty card becomes 'used'."""
+    amount comes off and an empty card becomes 'used'. A request whose code matches
+    no card arrives alone under its own key and is refused as an unknown code."""
 
     def prepare(self, pdf):
-        return {"seq": pdf["seq"].to_numpy(dtype=np.int64), "card_id": pdf["card_id"].to_numpy(dtype=np.int64),
+        return {"seq": pdf["seq"].to_numpy(dtype=np.int64), "card_id": pdf["card_id"].to_numpy(dtype=object),
+                "known": pdf["card_id"].notna().to_numpy(),
                 "pre": pdf["pre_reason"].to_numpy(dtype=object), "has_pre": pdf["pre_reason"].notna().to_numpy(),
-                "balance0": pdf["balance0"].to_numpy(dtype=np.int64), "status0": pdf["status0"].to_numpy(dtype=object),
+                "balance0": pdf["balance0"].fillna(0).to_numpy(dtype=np.int64),
+                "status0": pdf["status0"].to_numpy(dtype=object),
                 "amount": pdf["amount_cents"].to_numpy(dtype=np.int64),
                 "expired": pdf["expired"].fillna(False).to_numpy(dtype=bool)}
 
     def outputs(self, n):
-        return {"decision": np.empty(n, dtype=object), "balance_cents": np.empty(n, dtype=np.int64),
+        return {"decision": np.empty(n, dtype=object), "balance_cents": np.zeros(n, dtype=np.int64),
                 "status_after": np.empty(n, dtype=object)}
 
     def start(self, cols, i):
         return int(cols["balance0"][i]), cols["status0"][i]
 
     def process(self, state, c, lo, hi, out):
+        if not c["known"][lo]:
+            for i in range(lo, hi):
+                out["decision"][i] = c["pre"][i] if c["has_pre"][i] else "unknown_code"
+                out["status_after"][i] = None
+            return state
         if hi - lo <= self.short_run:
             return self._loop(state, c, lo, hi, out)
         return self._vector(state, c, lo, hi, out)
@@ -97,7 +105,10 @@ class CardMachine(Machine):
         return balance, status
 
     def finish(self, cols, out):
-        return pd.DataFrame({"seq": cols["seq"], "card_id": cols["card_id"], **out})
+        return pd.DataFrame({"seq": cols["seq"], "card_id": pd.array(cols["card_id"], dtype="Int64"),
+                             "decision": out["decision"],
+                             "balance_cents": nullable(out["balance_cents"], ~cols["known"]),
+                             "status_after": out["status_after"]})
 
 
 def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:
@@ -107,6 +118,10 @@ def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:
     Checks, first that applies: missing field (code NULL or '', booking NULL, amount
     NULL or 0), negative amount, unknown code (exact text), card not active at that
     point, card expired before the request date, amount above the balance.
+
+    Requests meet the cards in one join and go through one replay keyed by card; a
+    request for an unknown code is keyed by its own negative seq, so it forms a
+    group of one instead of gathering with the others under a NULL key.
     """
     missing = (F.col("code").isNull() | (F.col("code") == "") | F.col("booking_id").isNull()
                | F.col("amount").isNull() | (F.col("amount") == 0))
@@ -115,22 +130,12 @@ def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:
                              "expires_on")
     checked = (requests.select("seq", "ts", "code", "booking_id", "amount")
                .withColumn("pre_reason", pre)
-               .join(card_cols, "code", "left"))
-    unknown = checked.filter(F.col("card_id").isNull()).select(
-        "seq", F.lit(None).cast("long").alias("card_id"),
-        F.coalesce("pre_reason", F.lit("unknown_code")).alias("decision"),
-        F.lit(None).cast("decimal(18,2)").alias("balance_after"), F.lit(None).cast("string").alias("status_after"))
-    # A card that is not active never changes, so its requests need no replay.
-    idle = checked.filter(F.col("card_id").isNotNull() & ~F.coalesce(F.col("status0") == "active", F.lit(False))) \
-        .select("seq", "card_id", F.coalesce("pre_reason", F.lit("not_active")).alias("decision"),
-                from_cents("balance0").alias("balance_after"), F.col("status0").alias("status_after"))
-    known = checked.filter(F.col("card_id").isNotNull() & (F.col("status0") == "active")).select(
-        "seq", "card_id", "pre_reason", "balance0", "status0",
-        F.coalesce(cents("amount"), F.lit(0)).alias("amount_cents"),
-        (F.col("expires_on") < utc_date(F.col("ts"))).alias("expired"))
-    replayed = replay(known, "card_id", "seq", CardMachine(), REDEMPTION_SCHEMA).select(
+               .join(card_cols, "code", "left")
+               .select(F.coalesce(F.col("card_id"), -F.col("seq") - 1).alias("replay_key"), "seq", "card_id",
+                       "pre_reason", "balance0", "status0", F.coalesce(cents("amount"), F.lit(0)).alias("amount_cents"),
+                       (F.col("expires_on") < utc_date(F.col("ts"))).alias("expired")))
+    return replay(checked, "replay_key", "seq", CardMachine(), REDEMPTION_SCHEMA).select(
         "seq", "card_id", "decision", from_cents("balance_cents").alias("balance_after"), "status_after")
-    return replayed.unionByName(idle).unionByName(unknown)
 
 
 def gift_card_redemption(cards: DataFrame, requests: DataFrame) -> DataFrame:
