@@ -28,6 +28,7 @@ def test_forward_search_matches_a_plain_scan(values, steps, block):
 
 
 def test_one_hot_card_replays_exactly(spark):
+    # Made-up cards and codes for the test.
     n = 200_000
     cards = spark.createDataFrame([(1, "GIFTHOT", Decimal("500.00"), "active", date(2024, 6, 1)),
                                    (2, "GIFTCOLD", Decimal("50.00"), "active", date(2024, 6, 1))],

@@ -69,6 +69,7 @@ def test_redemption_matches_brute_force(spark, folder):
 
 
 def test_redemption_hand_worked(spark):
+    # The card and its code are made up for the test.
     cards = spark.createDataFrame(
         [(1, "GIFT00000001", Decimal("50.00"), "active", date(2025, 1, 1))],
         "card_id long, code string, balance decimal(18,2), status string, expires_on date")

@@ -36,6 +36,7 @@ def test_email_stats_counts_birthday_mailings(spark):
 
 
 def test_leap_day_birthday_only_on_leap_day(spark):
+    # Made-up customers for the test.
     df = spark.createDataFrame([(1, date(1992, 2, 29), "a@x.de", "Al"), (2, date(1990, 2, 28), "", "Bo")],
                                "customer_id long, birthday date, email string, first_name string")
     assert c.birthday_campaign(df, "2023-02-28T09:00:00").count() == 0
@@ -53,6 +54,7 @@ def test_apply_updates_last_write_wins_and_null_overwrites(spark):
 
 
 def test_soft_delete_and_insert_if_absent(spark):
+    # Made-up customers and phones for the test.
     table = spark.createDataFrame([(1, "+1", "active"), (2, "+2", "active")], "customer_id long, phone string, status string")
     ids = spark.createDataFrame([(2,), (2,), (5,)], "id long")
     assert sorted(tuple(r) for r in m.soft_delete(table, "customer_id", ids).collect()) == \
@@ -92,6 +94,7 @@ def test_append_with_defaults_fills_defaults_and_refuses(spark):
 
 
 def test_append_customers_refuses_known_and_repeated_phones(spark):
+    # Made-up customers and phones for the test.
     customers = spark.createDataFrame([(1, "Ann", "+1")], "customer_id long, first_name string, phone string")
     rows = spark.createDataFrame([(5, "Bo", "+1"), (6, "Cy", "+2"), (7, "Di", "+2"), (8, "Ed", None)],
                                  "seq long, first_name string, phone string")

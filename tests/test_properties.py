@@ -26,6 +26,7 @@ requests_strategy = st.lists(
 @SETTINGS
 @given(reqs=requests_strategy, balance_a=st.integers(0, 20000), balance_b=st.integers(0, 20000))
 def test_redemptions_never_overdraw_and_keep_face_value(spark, reqs, balance_a, balance_b):
+    # Made-up cards and codes for the test.
     cards = spark.createDataFrame(
         [(1, "GIFTA", Decimal(balance_a) / 100, "active", date(2024, 1, 20)),
          (2, "GIFTB", Decimal(balance_b) / 100, "suspended" if balance_b % 7 == 0 else "active", date(2024, 3, 1))],
