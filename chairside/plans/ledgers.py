@@ -234,13 +234,19 @@ def slot_occupancy(slots: DataFrame, bookings: DataFrame, changes: DataFrame) ->
     Holds precede every patch, so a slot with a cancellation ends free, else a held
     slot ends taken, else it keeps its stored flag.
     """
-    trans = transitions(bookings, changes)
-    moved = trans.filter(F.col("status") != "confirmed").select("booking_id").distinct()
-    key = [F.col("staff_id"), F.col("booking_date").alias("slot_date"), F.col("booking_time").alias("slot_time")]
-    holds = (booking_facts(bookings).filter(F.col("exported_status") == "confirmed")
-             .join(moved, "booking_id", "left_anti").select(*key, F.lit(1).alias("hold"), F.lit(0).alias("freed")))
-    frees = trans.filter(F.col("status") == "cancelled").select(*key, F.lit(0).alias("hold"), F.lit(1).alias("freed"))
-    events = (holds.unionByName(frees).groupBy("staff_id", "slot_date", "slot_time")
+    # One pass over the transitions: per booking, whether any valid patch moved it off
+    # 'confirmed' and whether any cancelled it; joined to the booking facts (both sides
+    # keyed by booking), then folded per slot.
+    flags = transitions(bookings, changes).groupBy("booking_id").agg(
+        F.max((F.col("status") != "confirmed").cast("int")).alias("moved"),
+        F.max((F.col("status") == "cancelled").cast("int")).alias("cancelled"))
+    per_booking = booking_facts(bookings).join(flags, "booking_id", "left").select(
+        "staff_id", F.col("booking_date").alias("slot_date"), F.col("booking_time").alias("slot_time"),
+        ((F.col("exported_status") == "confirmed") & F.coalesce(F.col("moved") == 0, F.lit(True)))
+        .cast("int").alias("hold"),
+        F.coalesce("cancelled", F.lit(0)).alias("freed"))
+    events = (per_booking.filter((F.col("hold") == 1) | (F.col("freed") == 1))
+              .groupBy("staff_id", "slot_date", "slot_time")
               .agg(F.max("hold").alias("held"), F.max("freed").alias("freed")))
     return (slots.select("slot_id", "staff_id", "slot_date", "slot_time", "is_booked")
             .join(events, ["staff_id", "slot_date", "slot_time"], "left")
