@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chairside.functions.clock import date_lit, today
+from chairside.functions.clock import MICROS_PER_DAY, date_lit, today
 from chairside.functions.rules import (DISCOUNT_CODE_VALID_DAYS, ESTIMATE_TIER_BONUS, PREMIUM_BONUS,
                                        REWARD_OFFERS)
 from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, nullable, replay
@@ -261,7 +261,7 @@ def issue_discount_codes(requests: DataFrame, ledger: DataFrame | None = None) -
     return acc.select(
         "seq", F.concat(F.lit("PTS-"), F.lpad(F.conv(F.col("seq").cast("string"), 10, 36), 8, "0")).alias("code"),
         "customer_id", "discount_amount", F.col("points").alias("points_used"), F.lit("active").alias("status"),
-        (F.col("ts") + F.expr(f"INTERVAL {DISCOUNT_CODE_VALID_DAYS} DAYS")).alias("expires_at"))
+        F.timestamp_micros(F.unix_micros("ts") + F.lit(DISCOUNT_CODE_VALID_DAYS * MICROS_PER_DAY)).alias("expires_at"))
 
 
 def estimate_points(bookings: DataFrame, customers: DataFrame, services: DataFrame) -> DataFrame:
