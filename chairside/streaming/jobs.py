@@ -83,13 +83,32 @@ def _read_sink(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
-    """Latest emitted row per key from a sink of update-mode batches."""
-    rows = _read_sink(spark, f"{schema}, batch_id long", sink)
+    """Latest emitted row per key from a sink of update-mode batches: the newest
+    snapshot (see :func:`snapshot_sink`) plus the batches written after it."""
+    batches = _read_sink(spark, f"{schema}, batch_id long", sink)
+    snaps = _read_sink(spark, f"{schema}, batch_id long, upto long", f"{sink}-snapshots")
+    newest = snaps.agg(F.max("upto").alias("newest"))  # one row
+    base = snaps.join(F.broadcast(newest), F.col("upto") == F.col("newest")).drop("upto", "newest")
+    later = (batches.crossJoin(F.broadcast(newest))
+             .filter(F.col("batch_id") > F.coalesce(F.col("newest"), F.lit(-1))).drop("newest"))
+    rows = base.unionByName(later)
     cols = [f.name for f in StructType.fromDDL(schema).fields if f.name not in keys]
-    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*cols, "batch_id"), "batch_id").alias("r"))
             .select(*keys, "r.*"))
 
 
+def snapshot_sink(spark: SparkSession, work: str, schema: str, keys: list[str]) -> None:
+    """Append the latest row per key of a stream's sink as a snapshot partition named
+    for the last batch it covers (``upto=<batch id>``), so later reads start from it
+    and skip the batches before. Nothing is deleted; writing the same snapshot twice
+    only repeats identical rows, which reads resolve to one."""
+    sink = f"{work}/sink"
+    latest = _latest(spark, sink, schema, keys)
+    upto = latest.agg(F.max("batch_id").alias("upto"))  # one row
+    (latest.crossJoin(F.broadcast(upto)).write.mode("append").partitionBy("upto")
+     .parquet(f"{sink}-snapshots"))
+
+
 def _static(spark: SparkSession, work: str, name: str, build) -> DataFrame:
     """The static side of a stream-static join, written once under the stream's work
     folder so micro-batches read a finished table instead of recomputing it; a

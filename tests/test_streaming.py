@@ -111,3 +111,15 @@ def test_rate_limit_stream_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="work-")
     wait(jobs.start_rate_limit_audit(spark, root, work, max_files=1))
     assert_same_result(jobs.rate_limit_audit_result(spark, work), duck(base), traffic.RATE_LIMIT_AUDIT_SQL)
+
+
+def test_snapshot_keeps_latest_rows(spark):
+    base = data_dir("odd")
+    root = split_table(base, "reviews", 3)
+    restore = staged(root, "reviews", 2)
+    work = tempfile.mkdtemp(prefix="work-")
+    wait(jobs.start_ratings(spark, root, base, work, max_files=1))
+    jobs.snapshot_sink(spark, work, jobs.RATINGS_SCHEMA, ["by", "id"])
+    restore()
+    wait(jobs.start_ratings(spark, root, base, work, max_files=1))
+    assert_same_result(jobs.ratings_result(spark, work), duck(base), jobs.STREAM_RATINGS_SQL)
