@@ -139,6 +139,8 @@ def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def gift_card_redemption(cards: DataFrame, requests: DataFrame) -> DataFrame:
+    """Redemption requests replayed per card in seq order: each accepted or refused,
+    with the card's balance and status after it."""
     return redemption_decisions(cards, requests)
 
 

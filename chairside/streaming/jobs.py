@@ -402,36 +402,42 @@ def _await(queries) -> None:
 
 
 def run_stream_booking_status(spark: SparkSession, base: str) -> DataFrame:
+    """Current status and payment per booking, kept up to date as status patches stream in."""
     work = fresh_folder(spark, "stream-booking-status")
     _await(start_booking_histories(spark, base, base, work))
     return booking_status_result(spark, work, base)
 
 
 def run_stream_customer_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Visit counts, spend, last visit and tier per customer, kept current as completions stream in."""
     work = fresh_folder(spark, "stream-customer-rollup")
     _await(start_booking_histories(spark, base, base, work))
     return customer_rollup_result(spark, work, base)
 
 
 def run_stream_revenue_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The projected and actual revenue ledger, maintained as status patches stream in."""
     work = fresh_folder(spark, "stream-revenue-ledger")
     _await(start_booking_histories(spark, base, base, work))
     return revenue_ledger_result(spark, work, base)
 
 
 def run_stream_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Per-service and per-staff rating counts and averages, kept current as approved reviews stream in."""
     work = fresh_folder(spark, "stream-ratings")
     _await(start_ratings(spark, base, base, work))
     return ratings_result(spark, work)
 
 
 def run_stream_gift_card_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Gift-card redemptions decided as they stream in, with balances carried across micro-batches."""
     work = fresh_folder(spark, "stream-gift-cards")
     _await(start_gift_card_balances(spark, base, base, work))
     return gift_card_balances_result(spark, work)
 
 
 def run_stream_rate_limit_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per client and clock-aligned window from the streamed access log, with the excess over the limit."""
     work = fresh_folder(spark, "stream-rate-limits")
     _await(start_rate_limit_audit(spark, base, work))
     return rate_limit_audit_result(spark, work)
