@@ -9,7 +9,7 @@ back keyed by the unique ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.sources.tables import Tables
@@ -37,10 +37,11 @@ def _decide(requests: DataFrame, slots: DataFrame) -> DataFrame:
     matched = wanted.join(cal, SLOT_KEY).select("seq", "slot_id", "is_booked")
     winners = (matched.groupBy("slot_id", "is_booked").agg(F.min("seq").alias("seq"))
                .filter(~F.col("is_booked")).select("seq", F.lit(True).alias("_won")))
-    return (checked.join(matched, "seq", "left").join(winners, "seq", "left")
-            .withColumn("decision", F.when(F.col("_missing"), "missing_field")
-                        .when(F.col("slot_id").isNull(), "unknown_slot")
-                        .when(F.col("_won"), "accepted").otherwise("slot_taken")))
+    decided = (checked.join(matched, "seq", "left").join(winners, "seq", "left")
+               .withColumn("decision", F.when(F.col("_missing"), "missing_field")
+                           .when(F.col("slot_id").isNull(), "unknown_slot")
+                           .when(F.col("_won"), "accepted").otherwise("slot_taken")))
+    return decided, winners
 
 
 def booking_intake(requests: DataFrame, slots: DataFrame, customers: DataFrame,
@@ -56,18 +57,19 @@ def booking_intake(requests: DataFrame, slots: DataFrame, customers: DataFrame,
     re-run assigns the same ids.
     """
     ok = F.col("decision") == "accepted"
-    # The first accepted request per phone, found by a window over the decisions so
-    # that they are computed once.
-    decided = _decide(requests, slots).withColumn(
-        "_first", F.min(F.when(ok, F.col("seq"))).over(Window.partitionBy("customer_phone")))
-    stored = (customers.filter(F.col("phone").isNotNull()).select(F.col("phone").alias("customer_phone"))
-              .distinct().withColumn("_stored", F.lit(True)))
+    decided, winners = _decide(requests, slots)
+    # The first accepted request per phone: a grouped minimum over the accepted
+    # requests (partially aggregated, so one phone sending many requests cannot
+    # load one task), minus phones already stored; joined back on the unique seq.
+    stored = customers.filter(F.col("phone").isNotNull()).select(F.col("phone").alias("customer_phone")).distinct()
+    new_people = (winners.join(requests.select("seq", "customer_phone"), "seq")
+                  .groupBy("customer_phone").agg(F.min("seq").alias("seq"))
+                  .join(stored, "customer_phone", "left_anti").select("seq", F.lit(True).alias("_new")))
     top = (bookings.agg(F.coalesce(F.max("booking_id"), F.lit(0)).alias("_top")) if bookings is not None
            else decided.sparkSession.range(1).select(F.lit(0).cast("long").alias("_top")))
     new_id = F.when(ok, F.col("_top") + F.col("seq"))
-    is_new = (F.col("seq") == F.col("_first")) & F.col("_stored").isNull()
-    return (decided.join(stored, "customer_phone", "left").crossJoin(F.broadcast(top))
-            .select("seq", "decision", "slot_id", F.when(ok, is_new).alias("new_customer"),
+    return (decided.join(new_people, "seq", "left").crossJoin(F.broadcast(top))
+            .select("seq", "decision", "slot_id", F.when(ok, F.coalesce("_new", F.lit(False))).alias("new_customer"),
                     new_id.alias("booking_id"), F.when(ok, booking_ref(new_id)).alias("booking_ref")))
 
 
