@@ -113,6 +113,16 @@ def _valid_pair():
     return F.coalesce(cond, F.lit(False))
 
 
+def checked_points_requests(requests: DataFrame) -> DataFrame:
+    """Points requests with the refusal every check that needs no balance gives
+    (``pre_reason``): missing points, unknown kind, a redemption that is not an
+    offered (points, discount) pair."""
+    pre = (F.when(F.col("points").isNull() | (F.col("points") == 0), "missing_field")
+           .when(~F.coalesce(F.col("kind").isin("earn", "redeem"), F.lit(False)), "unknown_kind")
+           .when((F.col("kind") == "redeem") & ~_valid_pair(), "invalid_pair"))
+    return requests.select("seq", "customer_id", "kind", "points", "discount_amount").withColumn("pre_reason", pre)
+
+
 def points_ledger(requests: DataFrame) -> DataFrame:
     """Decision per points request, replayed per customer in seq order, with the
     signed history entry and the balances after the request.
@@ -121,10 +131,7 @@ def points_ledger(requests: DataFrame) -> DataFrame:
     kind not exactly 'earn' or 'redeem', a redemption whose (points, discount) is not
     an offered pair, a redemption above the available points.
     """
-    pre = (F.when(F.col("points").isNull() | (F.col("points") == 0), "missing_field")
-           .when(~F.coalesce(F.col("kind").isin("earn", "redeem"), F.lit(False)), "unknown_kind")
-           .when((F.col("kind") == "redeem") & ~_valid_pair(), "invalid_pair"))
-    rows = requests.select("seq", "customer_id", "kind", "points", "discount_amount").withColumn("pre_reason", pre)
+    rows = checked_points_requests(requests)
     nobody = rows.filter(F.col("customer_id").isNull()).select(
         "seq", "customer_id", F.lit("missing_field").alias("decision"),
         *[F.lit(None).cast("long").alias(c) for c in

@@ -35,6 +35,7 @@ from chairside.functions.rules import BOOKING_STATUSES, RATE_LIMITS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts
 from chairside.plans.gift_cards import CardMachine
+from chairside.plans.rewards import LEDGER_SCHEMA, PointsMachine, checked_points_requests
 from chairside.plans.traffic import window_start
 from chairside.session import fresh_folder
 from chairside.sources.tables import Tables, schema_of
@@ -352,6 +353,53 @@ def gift_card_balances_result(spark: SparkSession, work: str) -> DataFrame:
                        "status_after")
 
 
+# Loyalty points ---------------------------------------------------------------------
+
+POINTS_STATE = "total long, available long, redeemed long, last_seq long"
+
+
+def _points_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide a customer's points requests of this micro-batch in seq order against the
+    balances carried over from earlier batches; rows older than the last applied seq
+    are 'late' and change nothing."""
+    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", ignore_index=True)
+    machine = PointsMachine()
+    total, available, redeemed, last_seq = state.get if state.exists else (0, 0, 0, -1)
+    late = batch["seq"].to_numpy() < last_seq
+    parts = []
+    if late.any():
+        parts.append(pd.DataFrame({"seq": batch["seq"][late], "customer_id": key[0], "decision": "late",
+                                   "history_points": pd.array([None] * int(late.sum()), dtype="Int64"),
+                                   "total_points": total, "available_points": available,
+                                   "redeemed_points": redeemed}))
+    fresh = batch[~late].reset_index(drop=True)
+    if len(fresh):
+        cols, out = machine.prepare(fresh), machine.outputs(len(fresh))
+        total, available, redeemed = machine.process((total, available, redeemed), cols, 0, len(fresh), out)
+        parts.append(machine.finish(cols, out))
+        last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
+    state.update((int(total), int(available), int(redeemed), int(last_seq)))
+    yield pd.concat(parts, ignore_index=True)
+
+
+def start_points_ledger(spark: SparkSession, source_base: str, work: str, max_files: int | None = None):
+    """Decide loyalty requests as they arrive, per customer, carrying balances in state."""
+    rows = checked_points_requests(read_stream(spark, source_base, "points_requests", max_files))
+    nobody = rows.filter(F.col("customer_id").isNull()).select(
+        "seq", "customer_id", F.lit("missing_field").alias("decision"),
+        *[F.lit(None).cast("long").alias(c) for c in
+          ("history_points", "total_points", "available_points", "redeemed_points")])
+    known = rows.filter(F.col("customer_id").isNotNull()).select("seq", "customer_id", "kind", "points", "pre_reason")
+    decided = known.groupBy("customer_id").applyInPandasWithState(
+        _points_fold, LEDGER_SCHEMA, POINTS_STATE, "append", GroupStateTimeout.NoTimeout)
+    return [_run(decided, f"{work}/known", "append"), _run(nobody, f"{work}/nobody", "append")]
+
+
+def points_ledger_result(spark: SparkSession, work: str) -> DataFrame:
+    rows = _read_sink(spark, f"{LEDGER_SCHEMA}, batch_id long", f"{work}/known/sink", f"{work}/nobody/sink")
+    return rows.drop("batch_id")
+
+
 # Access-log rate limits ----------------------------------------------------------------
 
 AUDIT_SCHEMA = "scope string, client string, window_start timestamp, requests long"
@@ -436,6 +484,13 @@ def run_stream_gift_card_balances(spark: SparkSession, base: str) -> DataFrame:
     return gift_card_balances_result(spark, work)
 
 
+def run_stream_points_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Loyalty earn and redeem requests decided as they stream in, with balances carried across micro-batches."""
+    work = fresh_folder(spark, "stream-points")
+    _await(start_points_ledger(spark, base, work))
+    return points_ledger_result(spark, work)
+
+
 def run_stream_rate_limit_audit(spark: SparkSession, base: str) -> DataFrame:
     """Requests per client and clock-aligned window from the streamed access log, with the excess over the limit."""
     work = fresh_folder(spark, "stream-rate-limits")

@@ -123,3 +123,22 @@ def test_snapshot_keeps_latest_rows(spark):
     restore()
     wait(jobs.start_ratings(spark, root, base, work, max_files=1))
     assert_same_result(jobs.ratings_result(spark, work), duck(base), jobs.STREAM_RATINGS_SQL)
+
+
+def test_points_stream_equals_batch_when_rows_arrive_in_order(spark):
+    from chairside.plans import rewards
+    base = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "points_requests.parquet")).sort_by("seq")
+    root = tempfile.mkdtemp(prefix="stream-points-")
+    os.makedirs(os.path.join(root, "points_requests.parquet"))
+    step = table.num_rows // 3 + 1
+    for p in range(3):
+        pq.write_table(table.slice(p * step, step), os.path.join(root, "points_requests.parquet", f"part-{p}.parquet"))
+    restore = staged(root, "points_requests", 1)
+    work = tempfile.mkdtemp(prefix="work-")
+    wait(jobs.start_points_ledger(spark, root, work, max_files=1))
+    restore()
+    wait(jobs.start_points_ledger(spark, root, work, max_files=1))
+    got = sorted(spark_rows(jobs.points_ledger_result(spark, work)), key=str)
+    want = sorted(spark_rows(rewards.run_points_ledger(spark, base)), key=str)
+    assert got == want
