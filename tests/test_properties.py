@@ -126,3 +126,14 @@ def test_batch_plans_have_no_row_at_a_time_python(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, label
         checked += 1
     assert checked > 80
+
+
+def test_ranked_jobs_limit_each_group_before_the_shuffle(spark):
+    base = data_dir("sf0.001")
+    for job in (bookings.run_customer_booking_history, reviews.run_service_review_pages,
+                reviews.run_staff_review_pages, rewards.run_recent_points_history, bookings.run_top_services):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            job(spark, base).explain()
+        plan = buf.getvalue()
+        assert "WindowGroupLimit" in plan and "Partial" in plan, job.__name__
