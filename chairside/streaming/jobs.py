@@ -124,6 +124,15 @@ def _static(spark: SparkSession, work: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _ordered_batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """One key's rows of a micro-batch in seq order (one chunk in order is used as is)."""
+    chunks = list(pdfs)
+    batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if not batch["seq"].is_monotonic_increasing:
+        batch = batch.sort_values("seq", ignore_index=True)
+    return batch
+
+
 # Booking status patches ---------------------------------------------------------------
 
 HISTORY_SCHEMA = ("booking_id long, exported_status string, "
@@ -298,7 +307,7 @@ def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     and status carried over from earlier batches; rows older than the last applied
     seq are 'late' and change nothing. Only this batch's rows of the card are held,
     so memory is bounded by the trigger size."""
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", ignore_index=True)
+    batch = _ordered_batch(pdfs)
     machine = CardMachine()
     if state.exists:
         balance, status, last_seq = state.get
@@ -310,14 +319,14 @@ def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     if late.any():
         parts.append(pd.DataFrame({"seq": batch["seq"][late], "card_id": key[0], "decision": "late",
                                    "balance_cents": balance, "status_after": status}))
-    fresh = batch[~late].reset_index(drop=True)
+    fresh = batch[~late].reset_index(drop=True) if late.any() else batch
     if len(fresh):
         cols, out = machine.prepare(fresh), machine.outputs(len(fresh))
         balance, status = machine.process((balance, status), cols, 0, len(fresh), out)
         parts.append(machine.finish(cols, out))
         last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
     state.update((int(balance), status, int(last_seq)))
-    yield pd.concat(parts, ignore_index=True)
+    yield parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
 
 
 def start_gift_card_balances(spark: SparkSession, source_base: str, tables_base: str, work: str,
@@ -362,7 +371,7 @@ def _points_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     """Decide a customer's points requests of this micro-batch in seq order against the
     balances carried over from earlier batches; rows older than the last applied seq
     are 'late' and change nothing."""
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", ignore_index=True)
+    batch = _ordered_batch(pdfs)
     machine = PointsMachine()
     total, available, redeemed, last_seq = state.get if state.exists else (0, 0, 0, -1)
     late = batch["seq"].to_numpy() < last_seq
@@ -372,14 +381,14 @@ def _points_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
                                    "history_points": pd.array([None] * int(late.sum()), dtype="Int64"),
                                    "total_points": total, "available_points": available,
                                    "redeemed_points": redeemed}))
-    fresh = batch[~late].reset_index(drop=True)
+    fresh = batch[~late].reset_index(drop=True) if late.any() else batch
     if len(fresh):
         cols, out = machine.prepare(fresh), machine.outputs(len(fresh))
         total, available, redeemed = machine.process((total, available, redeemed), cols, 0, len(fresh), out)
         parts.append(machine.finish(cols, out))
         last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
     state.update((int(total), int(available), int(redeemed), int(last_seq)))
-    yield pd.concat(parts, ignore_index=True)
+    yield parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
 
 
 def start_points_ledger(spark: SparkSession, source_base: str, work: str, max_files: int | None = None):
