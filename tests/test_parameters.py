@@ -76,3 +76,29 @@ def test_gift_card_page_two_with_status(spark):
     rows = sorted(got.collect(), key=lambda r: r.position)
     assert [r.card_id for r in rows] == list(act.card_id)[20:40]
     assert {(r.total, r.pages) for r in rows} == {(len(g), -(-len(g) // 20))}
+
+
+def test_customer_search_second_page(spark):
+    base = data_dir("sf0.01")
+    c = _frame(base, "customers")
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    hit = c[[any(isinstance(v, str) and "an" in v.translate(fold) for v in (r.first_name, r.last_name, r.phone, r.email))
+             for r in c.itertuples()]].copy()
+    hit["tb"] = hit.total_bookings.fillna(-1)
+    hit["ca"] = hit.created_at.fillna(pd.Timestamp.min.tz_localize("UTC"))
+    hit = hit.sort_values(["tb", "ca", "customer_id"], ascending=[False, False, True])
+    t = Tables(spark, base)
+    got = sorted(customers.customer_search(t.customers, t.staff, "an", limit=7, offset=3).collect(),
+                 key=lambda r: r.position)
+    assert [r.customer_id for r in got] == list(hit.customer_id)[3:10]
+
+
+def test_review_queue_rating_filter_keeps_status_total(spark):
+    from chairside.plans import reviews
+    base = data_dir("sf0.01")
+    t = Tables(spark, base)
+    out = reviews.review_queue(t.reviews, t.customers, t.bookings, t.services, t.staff, rating=5, limit=10).collect()
+    unfiltered = reviews.review_queue(t.reviews, t.customers, t.bookings, t.services, t.staff, limit=10).collect()
+    assert out and all(r.rating == 5 for r in out)
+    assert {r.total for r in out} == {r.total for r in unfiltered}
+    assert sorted(r.position for r in out) == list(range(1, len(out) + 1))
