@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_if
-from chairside.functions.clock import date_lit, month_key, months_before, today, utc_date
+from chairside.functions.clock import add_months_spill, date_lit, month_key, months_before, today, utc_date
 from chairside.functions.rules import GIFT_CARD_AMOUNTS, GIFT_CARD_VALID_MONTHS
 from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, cents, from_cents, nullable, replay
 from chairside.operators.ordering import page
@@ -334,8 +334,7 @@ def issue_gift_cards(cards: DataFrame, orders: DataFrame, salt: str = "chairside
                       F.when(F.col("reject_reason").isNull(), F.lit("active")).alias("status"),
                       "purchaser_name", "purchaser_email", "recipient_name", "recipient_email", "message",
                       F.coalesce(F.nullif(F.col("delivery_method"), F.lit("")), F.lit("email")).alias("delivery_method"),
-                      F.date_add(F.add_months(F.trunc(day, "MM"), GIFT_CARD_VALID_MONTHS), F.dayofmonth(day) - 1)
-                      .alias("expires_on"),
+                      add_months_spill(day, GIFT_CARD_VALID_MONTHS).alias("expires_on"),
                       F.col("ts").alias("created_at")))
     return issued
 

@@ -102,3 +102,21 @@ def test_review_queue_rating_filter_keeps_status_total(spark):
     assert out and all(r.rating == 5 for r in out)
     assert {r.total for r in out} == {r.total for r in unfiltered}
     assert sorted(r.position for r in out) == list(range(1, len(out) + 1))
+
+
+def test_issued_cards_expire_twelve_months_on_with_spill(spark):
+    from datetime import datetime
+    from decimal import Decimal
+    cards = spark.createDataFrame([(5,)], "card_id long")
+    # Made-up orders for the test.
+    orders = spark.createDataFrame(
+        [(1, datetime(2024, 2, 29, 10), Decimal("50"), "Al", "a@example.test", "Bo", "b@example.test", None, None),
+         (2, datetime(2024, 3, 31, 10), Decimal("30"), "Al", "a@example.test", "Bo", "b@example.test", None, "print"),
+         (3, datetime(2024, 3, 31, 10), Decimal("25"), "", "a@example.test", "Bo", "b@example.test", None, None)],
+        "seq long, ts timestamp, amount decimal(18,2), purchaser_name string, purchaser_email string, "
+        "recipient_name string, recipient_email string, message string, delivery_method string")
+    out = {r.seq: r for r in gift_cards.issue_gift_cards(cards, orders).collect()}
+    assert out[1].expires_on == date(2025, 3, 1) and out[1].card_id == 6 and out[1].delivery_method == "email"
+    assert out[2].reject_reason == "invalid_amount" and out[2].code is None
+    assert out[3].reject_reason == "missing_field"
+    assert out[1].code.startswith("GIFT") and len(out[1].code) == 12
