@@ -92,3 +92,27 @@ def test_month_partitioned_bookings_give_the_same_reports_and_prune(spark):
         r.revenue_monthly(stored).explain()
     import re
     assert re.search(r"PartitionFilters: \[[^\]]*booking_date_month[^\]]*2023-01", buf.getvalue())
+
+
+def test_conform_two_dialects(spark):
+    from datetime import date, datetime
+    from decimal import Decimal
+    # Made-up bookings, customers and phones for the test.
+    snake = spark.createDataFrame(
+        [(1, "BK1", 3, 2, "2024-01-05", "10:00", "Al", "", "+49 1", "", "", "confirmed", "2024-01-01 10:00:00")],
+        "id long, booking_ref string, nailer_id long, service_id long, date string, time string, "
+        "customer_first string, customer_last string, customer_phone string, customer_email string, note string, "
+        "status string, created_at string")
+    camel = spark.createDataFrame(
+        [(2, 7, 3, 2, "2024-01-06", "11:00", Decimal("40.00"), Decimal("45.00"), Decimal("5.00"), "loyal",
+          None, "completed", "vip", "2024-01-02 10:00:00", "2024-01-02 10:00:00")],
+        "id long, customerId long, nailerId long, serviceId long, date string, time string, price decimal(18,2), "
+        "originalPrice decimal(18,2), discountAmount decimal(18,2), discountReason string, finalPrice decimal(18,2), "
+        "status string, notes string, createdAt string, updatedAt string")
+    people = spark.createDataFrame([(11, "+49 1"), (10, "+49 1"), (12, "+49 2")], "customer_id long, phone string")
+    services = spark.createDataFrame([(2, Decimal("45.00"))], "service_id long, price decimal(18,2)")
+    out = {r.booking_id: r for r in dialects.conform_schemas(snake, camel, people, services).collect()}
+    assert (out[1].customer_id, out[1].price, out[1].staff_id, out[1].source) == (10, Decimal("45.00"), 3, "snake_case")
+    assert out[1].booking_date == date(2024, 1, 5) and out[1].created_at == datetime(2024, 1, 1, 10)
+    assert (out[2].customer_id, out[2].price, out[2].original_price, out[2].note, out[2].source) == \
+        (7, Decimal("40.00"), Decimal("45.00"), "vip", "camel_case")
