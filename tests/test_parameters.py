@@ -120,3 +120,16 @@ def test_issued_cards_expire_twelve_months_on_with_spill(spark):
     assert out[2].reject_reason == "invalid_amount" and out[2].code is None
     assert out[3].reject_reason == "missing_field"
     assert out[1].code.startswith("GIFT") and len(out[1].code) == 12
+
+
+def test_mail_history_spans_the_year_end(spark):
+    from datetime import datetime
+    # Made-up customers for the test.
+    rows = [(1, date(1990, 12, 20), "a@example.test", "Al"), (2, date(1985, 1, 5), "b@example.test", "Bo"),
+            (3, date(1985, 12, 1), "c@example.test", "Cy"), (4, date(1992, 1, 5), "", "Di")]
+    df = spark.createDataFrame(rows, "customer_id long, birthday date, email string, first_name string")
+    got = {r.customer_id: r.sent_at for r in campaigns.birthday_mail_history(df, "2024-01-10T12:00:00").collect()}
+    assert got == {1: datetime(2023, 12, 20, 9), 2: datetime(2024, 1, 5, 9)}
+    stats = {(r.day, r.sent) for r in campaigns.email_stats(campaigns.birthday_mail_history(df, "2024-01-10T12:00:00"),
+                                                            "2024-01-10T12:00:00").collect()}
+    assert stats == {(date(2023, 12, 20), 1), (date(2024, 1, 5), 1)}
