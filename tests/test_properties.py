@@ -99,7 +99,7 @@ def test_library_never_pulls_rows_to_the_driver():
         for name in files:
             if name.endswith(".py"):
                 text = open(os.path.join(folder, name), encoding="utf-8").read()
-                for call in (".collect(", ".toPandas(", ".toLocalIterator(", ".rdd"):
+                for call in (".collect(", ".toPandas(", ".toLocalIterator(", ".rdd", ".first()", ".take(", ".head("):
                     assert call not in text, f"{name} uses {call}"
 
 
