@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from chairside.operators.fold import ForwardSearch
@@ -102,3 +102,20 @@ def test_points_machine_paths_agree(rows):
     loop = _run_machine(PointsMachine(), pdf, "customer_id", 10 ** 9)
     vector = _run_machine(PointsMachine(), pdf, "customer_id", 0)
     assert loop.equals(vector)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["a", "b", None])), min_size=0, max_size=400),
+       partitions=st.integers(1, 23))
+def test_positions_match_a_plain_sort(spark, values, partitions):
+    from pyspark.sql import functions as F
+
+    from chairside.operators.ordering import with_position
+    rows = [(i, v, s) for i, (v, s) in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, v int, s string")
+    out = with_position(df, [F.desc("v"), F.col("s").asc_nulls_last(), "id"], partitions=partitions,
+                        total="n").collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[2] is None, r[2] or "", r[0]))
+    assert [r.id for r in sorted(out, key=lambda r: r.position)] == [r[0] for r in want]
+    assert sorted(r.position for r in out) == list(range(1, len(rows) + 1))
+    assert all(r.n == len(rows) for r in out)
