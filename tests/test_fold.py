@@ -119,3 +119,27 @@ def test_positions_match_a_plain_sort(spark, values, partitions):
     assert [r.id for r in sorted(out, key=lambda r: r.position)] == [r[0] for r in want]
     assert sorted(r.position for r in out) == list(range(1, len(rows) + 1))
     assert all(r.n == len(rows) for r in out)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 9)), min_size=0, max_size=300),
+       offset=st.integers(0, 20), limit=st.integers(1, 15), first=st.integers(1, 4), span=st.integers(0, 5))
+def test_pages_and_group_ranks_match_a_plain_sort(spark, values, offset, limit, first, span):
+    from pyspark.sql import functions as F
+
+    from chairside.operators.ordering import page, rank_within
+    rows = [(i, g, v) for i, (g, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, g int, v int")
+    want = sorted(rows, key=lambda r: (-r[2], r[0]))[offset:offset + limit]
+    got = sorted(page(df, [F.desc("v"), "id"], offset, limit).collect(), key=lambda r: r.position)
+    assert [r.id for r in got] == [r[0] for r in want]
+    assert [r.position for r in got] == list(range(offset + 1, offset + 1 + len(want)))
+    last = first + span
+    ranked = {(r.g, r.rank): r.id for r in rank_within(df, ["g"], [F.desc("v"), "id"], first=first, last=last).collect()}
+    expected = {}
+    for g in {r[1] for r in rows}:
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))
+        for k, r in enumerate(members, start=1):
+            if first <= k <= last:
+                expected[(g, k)] = r[0]
+    assert ranked == expected
