@@ -133,3 +133,18 @@ def test_mail_history_spans_the_year_end(spark):
     stats = {(r.day, r.sent) for r in campaigns.email_stats(campaigns.birthday_mail_history(df, "2024-01-10T12:00:00"),
                                                             "2024-01-10T12:00:00").collect()}
     assert stats == {(date(2023, 12, 20), 1), (date(2024, 1, 5), 1)}
+
+
+def test_month_arithmetic_agrees_in_python_and_spark(spark):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from chairside.functions.clock import add_months_spill, months_before
+    days = [date(2023, 1, 1) + timedelta(days=i * 7) for i in range(120)] + [date(2024, 2, 29), date(2024, 3, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    for n in (1, 12, 13):
+        got = {r.d: r.e for r in df.select("d", add_months_spill(F.col("d"), -n).alias("e")).collect()}
+        assert all(got[d] == months_before(d, n) for d in days)
+    assert months_before(date(2024, 2, 29), 12) == date(2023, 3, 1)
+    assert months_before(date(2024, 3, 31), 1) == date(2024, 3, 2)
