@@ -148,3 +148,26 @@ def test_month_arithmetic_agrees_in_python_and_spark(spark):
         assert all(got[d] == months_before(d, n) for d in days)
     assert months_before(date(2024, 2, 29), 12) == date(2023, 3, 1)
     assert months_before(date(2024, 3, 31), 1) == date(2024, 3, 2)
+
+
+def test_upcoming_birthdays_at_year_end_match_python(spark):
+    import calendar
+    base = data_dir("odd")
+    today = date(2023, 12, 28)
+
+    def anniversary(b, year):
+        day = 28 if (b.month, b.day) == (2, 29) and not calendar.isleap(year) else b.day
+        return date(year, b.month, day)
+
+    c = _frame(base, "customers").dropna(subset=["birthday"])
+    rows = []
+    for r in c.itertuples():
+        nxt = anniversary(r.birthday, today.year)
+        if nxt < today:
+            nxt = anniversary(r.birthday, today.year + 1)
+        gap = (nxt - today).days
+        if 0 <= gap <= 7:
+            rows.append((gap, r.customer_id, nxt))
+    want = [(cid, nxt) for _, cid, nxt in sorted(rows)[:10]]
+    got = customers.upcoming_birthdays(Tables(spark, base).customers, as_of="2023-12-28T08:00:00").collect()
+    assert [(r.customer_id, r.next_birthday) for r in sorted(got, key=lambda r: (r.days_until, r.customer_id))] == want
