@@ -171,3 +171,14 @@ def test_upcoming_birthdays_at_year_end_match_python(spark):
     want = [(cid, nxt) for _, cid, nxt in sorted(rows)[:10]]
     got = customers.upcoming_birthdays(Tables(spark, base).customers, as_of="2023-12-28T08:00:00").collect()
     assert [(r.customer_id, r.next_birthday) for r in sorted(got, key=lambda r: (r.days_until, r.customer_id))] == want
+
+
+def test_slot_grid_with_other_hours(spark):
+    from datetime import timedelta
+    staff = spark.createDataFrame([(1,), (2,)], "staff_id long")
+    got = {(r.staff_id, r.slot_date, r.slot_time)
+           for r in slots.slot_grid(staff, as_of="2024-01-19T09:00:00", days=9, start=10, end=12, step=45).collect()}
+    days = [date(2024, 1, 19) + timedelta(days=i) for i in range(9)]
+    times = ["10:00", "10:45", "11:30"]
+    want = {(s, d, t) for s in (1, 2) for d in days if d.weekday() != 6 for t in times}
+    assert got == want
