@@ -182,3 +182,12 @@ def test_slot_grid_with_other_hours(spark):
     times = ["10:00", "10:45", "11:30"]
     want = {(s, d, t) for s in (1, 2) for d in days if d.weekday() != 6 for t in times}
     assert got == want
+
+
+def test_available_dates_for_one_staff_member(spark):
+    base = data_dir("sf0.01")
+    s = _frame(base, "slots")
+    staff_id = int(s.staff_id.iloc[0])
+    free = s[(s.staff_id == staff_id) & (s.slot_date >= date(2024, 1, 19)) & ~s.is_booked]
+    got = {r.slot_date for r in slots.available_dates(Tables(spark, base).slots, staff_id=staff_id).collect()}
+    assert got == set(free.slot_date) and got
