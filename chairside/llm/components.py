@@ -1,0 +1,40 @@
+"""Connected components of a graph that no single task has to hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chairside.session import work_root
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """One round of large-star and small-star over edges (a, b) with a > b: every node
+    hands its larger, then its smaller neighbours to its smallest one."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a"))
+    large = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+             .filter("a > b").distinct())
+    least = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(least, "a")
+    return (small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .union(least.select("a", F.col("m").alias("b"))).filter("a > b").distinct())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) of every node of ``edges`` (long a, long b) that is not the smallest of
+    its component: the root is that smallest node.
+
+    Rounds repeat until nothing changes (about the logarithm of the longest path), each
+    checkpointed in the shared folder. Loops and repeated edges do no harm.
+    """
+    work_root(edges.sparkSession)
+    now = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+           .filter("a > b").distinct().checkpoint())
+    state = None
+    while True:
+        seen = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if seen == state or not seen[0]:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = seen
+        now = _stars(now).checkpoint()

@@ -96,7 +96,8 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> np.ndarray:
 
     ordered = (labelled.select("doc_id", "text", "quality").repartition(1)
                .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text"))
-    return np.frombuffer(ordered.mapInArrow(run, "weights binary").first().weights)
+    learned = ordered.mapInArrow(run, "weights binary").first()
+    return np.frombuffer(learned.weights) if learned else Learner().weights()
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
