@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 19
 BATCH_BYTES = 8 << 20
 
 # One letter per byte value; none of them is white space to sentencepiece.
@@ -79,7 +79,7 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         pieces = self._split(text)
-        missing = set(pieces) - self._known.keys()
+        missing = {piece for piece in set(pieces) if piece not in self._known}
         if missing:
             if len(self._known) > CACHED_PIECES:
                 self._known.clear()
@@ -97,7 +97,7 @@ class PieceEncoder:
                 merged.append((piece, raw.decode("latin-1").translate(LETTERS)))
         ids = self._model.encode([letters for _, letters in merged], num_threads=1)
         for (piece, _), own in zip(merged, ids, strict=True):
-            self._known[piece] = np.array(own, "<u4").tobytes()
+            self._known[piece] = struct.pack(f"<{len(own)}I", *own)
 
 
 @cache
