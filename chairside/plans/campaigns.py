@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if
 from chairside.functions.clock import MICROS_PER_DAY, date_lit, today, utc_date
 from chairside.functions.rules import BIRTHDAY_CODE_PREFIX, BIRTHDAY_PERCENT, BIRTHDAY_VALID_DAYS
+from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
 
 SEND_HOUR = 9
@@ -64,27 +65,44 @@ def birthday_log(outbox: DataFrame, as_of=None) -> DataFrame:
                          F.lit("sent").alias("status"), sent_at.alias("sent_at"))
 
 
-def birthday_mail_history(customers: DataFrame, as_of=None, days: int = 30) -> DataFrame:
-    """The e-mail log the daily birthday job wrote over the last ``days`` days.
+def mail_conversions(email_logs: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Bookings and revenue that followed within thirty days of a mail, per type and month.
 
-    Each customer is mailed on the day in the window whose month and day equal the
-    birthday's (at most once, as the window is shorter than a year), at 09:00 UTC.
+    A booking is credited to the latest mail that its customer got before it (of several
+    at one instant, the one with the largest log_id); bounced mails do not count. Mails and
+    bookings meet in one ordered pass per customer instead of pairing all of them.
     """
-    end = today(as_of)
-    start = end - timedelta(days=days - 1)
-    candidates = []
-    for year in sorted({start.year, end.year}):
-        text = F.format_string("%04d-%02d-%02d", F.lit(year), F.month("birthday"), F.dayofmonth("birthday"))
-        candidates.append(F.try_to_date(text, "yyyy-MM-dd"))
-    in_window = [F.when(c.between(date_lit(start), date_lit(end)), c) for c in candidates]
-    mailed = customers.filter(_has_email()).withColumn("sent_day", F.coalesce(*in_window)) \
-        .filter(F.col("sent_day").isNotNull())
-    sent_at = F.timestamp_micros(F.unix_date("sent_day").cast("long") * F.lit(MICROS_PER_DAY)
-                                 + F.lit(SEND_HOUR * 3_600_000_000))
-    return mailed.select("customer_id", sent_at.alias("sent_at"), *_message(F.col("sent_day"))) \
-        .select("customer_id", "type", "subject", F.col("body").alias("content"), F.lit("sent").alias("status"),
-                "sent_at", F.lit(None).cast("timestamp").alias("opened_at"),
-                F.lit(None).cast("timestamp").alias("clicked_at"))
+    mails = email_logs.filter(F.coalesce(F.col("status") != "bounced", F.lit(True)))
+    mail = F.struct("sent_at", "log_id")
+    booked = bookings.filter("customer_id is not null and created_at is not null").select(
+        "booking_id", "customer_id", "created_at", "status", "price").dropDuplicates(["booking_id"])
+    events = (mails.filter("customer_id is not null").select("customer_id", F.col("sent_at").alias("at"), F.lit(0).alias("after"),
+                                                             mail.alias("mail"))
+              .unionByName(booked.select("customer_id", F.col("created_at").alias("at"), F.lit(1).alias("after"), "status",
+                                         "price"), allowMissingColumns=True))
+    so_far = Window.partitionBy("customer_id").orderBy("at", "after").rowsBetween(Window.unboundedPreceding, 0)
+    credited = (events.withColumn("mail", F.max("mail").over(so_far))
+                .filter((F.col("after") == 1) & (F.col("at") < F.col("mail.sent_at") + F.expr("INTERVAL 720 HOURS")))
+                .groupBy(F.col("mail.log_id").alias("log_id"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("status") == "completed", F.col("price"))).alias("paid")))
+    return (mails.join(credited, "log_id", "left").groupBy("type", F.date_format("sent_at", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("mails"), F.count("n").alias("booked"),
+                 F.coalesce(F.sum("n"), F.lit(0)).alias("bookings"),
+                 F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+
+
+MAIL_CONVERSIONS_SQL = """
+WITH m AS (SELECT * FROM email_logs WHERE status IS DISTINCT FROM 'bounced'),
+b AS (SELECT DISTINCT booking_id, customer_id, created_at, status, price FROM bookings),
+c AS (
+  SELECT b.booking_id, arg_max(m.log_id, (m.sent_at, m.log_id)) AS log_id, any_value(b.status) AS status, any_value(b.price) AS price
+  FROM b JOIN m ON m.customer_id = b.customer_id AND m.sent_at <= b.created_at AND b.created_at < m.sent_at + INTERVAL 720 HOUR
+  GROUP BY b.booking_id),
+p AS (SELECT log_id, count(*) AS n, sum(CASE WHEN status = 'completed' THEN price END) AS paid FROM c GROUP BY log_id)
+SELECT m.type, strftime(m.sent_at, '%Y-%m') AS month, count(*) AS mails, count(p.n) AS booked,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS bookings, CAST(coalesce(sum(p.paid), 0) AS DECIMAL(18,2)) AS revenue
+FROM m LEFT JOIN p USING (log_id) GROUP BY 1, 2
+"""
 
 
 def email_stats(email_logs: DataFrame, as_of=None, days: int = 30) -> DataFrame:
@@ -102,13 +120,20 @@ def email_stats(email_logs: DataFrame, as_of=None, days: int = 30) -> DataFrame:
 
 
 def run_birthday_campaign(spark: SparkSession, base: str) -> DataFrame:
-    return birthday_campaign(Tables(spark, base).customers)
+    """Today's birthday messages; the outbox and its log rows are written too."""
+    outbox = birthday_campaign(Tables(spark, base).customers)
+    return save_outputs(spark, "birthday-campaign", {"outbox": outbox, "email_logs": birthday_log(outbox)}, "outbox")
 
 
 def run_email_stats(spark: SparkSession, base: str) -> DataFrame:
-    """E-mail statistics over the birthday mailings of the last thirty days, as the
-    daily job would have logged them for the stored customers."""
-    return email_stats(birthday_mail_history(Tables(spark, base).customers))
+    """E-mail statistics over the mail log of the last thirty days."""
+    return email_stats(Tables(spark, base).email_logs)
+
+
+def run_mail_conversions(spark: SparkSession, base: str) -> DataFrame:
+    """Which mailings bring bookings and revenue."""
+    t = Tables(spark, base)
+    return mail_conversions(t.email_logs, t.bookings)
 
 
 def run_birthday_outbox(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from chairside.functions.clock import date_lit, month_key, months_before, today,
 from chairside.functions.tiers import (differs, lifetime_segment, recency_tier, threshold_tier,
                                        tier_rank)
 from chairside.operators.ordering import page, with_position
+from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables, unique_bookings
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -333,7 +334,10 @@ def run_next_appointments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_tier_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return tier_refresh(Tables(spark, base).customers)
+    """New recency tiers; the customers table with them is written too."""
+    customers = Tables(spark, base).customers
+    refreshed = tier_refresh(customers)
+    return save_outputs(spark, "tier-refresh", {"tiers": refreshed, "customers": with_new_tiers(customers, refreshed)}, "tiers")
 
 
 def run_customers_by_tier(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if, exact_mean, money_sum, money_sum_if
@@ -12,6 +15,8 @@ from chairside.functions.clock import add_months_spill, date_lit, month_key, mon
 from chairside.functions.rules import GIFT_CARD_AMOUNTS, GIFT_CARD_VALID_MONTHS
 from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, cents, from_cents, nullable, replay
 from chairside.operators.ordering import page
+from chairside.session import work_root
+from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
 
 REDEMPTION_SCHEMA = "seq long, card_id long, decision string, balance_cents long, status_after string"
@@ -306,29 +311,52 @@ def expired_cards_table(cards: DataFrame, as_of=None) -> DataFrame:
     return cards.join(swept, "card_id").withColumn("status", F.col("_new")).drop("_new").select(*cards.columns)
 
 
-def issue_gift_cards(cards: DataFrame, orders: DataFrame, salt: str = "chairside") -> DataFrame:
+def _code(secret: str, attempt: int) -> Column:
+    """'GIFT' and 8 characters of A-Z0-9 from a keyed hash of the order."""
+    alphabet = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    digest = F.sha2(F.concat_ws("|", F.lit(secret), F.col("seq").cast("string"), F.lit(str(attempt))), 256)
+    chars = [F.substring(alphabet, (F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") % 36) + 1, 1)
+             for i in range(8)]
+    return F.concat(F.lit("GIFT"), *chars)
+
+
+def unique_codes(orders: DataFrame, stored: DataFrame, code: Callable[[int], Column]) -> DataFrame:
+    """(seq, code) for every order, no code twice or among ``stored``; ``code`` makes the
+    one for an attempt. Orders whose code is taken try again, the first by seq keeps it."""
+    work_root(orders.sparkSession)
+    taken = stored.select("code").filter("code is not null")
+    kept, left = None, orders.select("seq")
+    for attempt in count():
+        tried = left.withColumn("code", code(attempt))
+        good = (tried.groupBy("code").agg(F.min("seq").alias("seq")).join(taken, "code", "left_anti")
+                .select("seq", "code").checkpoint())
+        kept = good if kept is None else kept.union(good)
+        left = left.join(good, "seq", "left_anti").checkpoint()
+        if left.isEmpty():
+            return kept
+        taken = taken.union(good.select("code"))
+
+
+def issue_gift_cards(cards: DataFrame, orders: DataFrame, secret: str) -> DataFrame:
     """Validate card orders and issue active cards.
 
     An order needs both names and e-mails and an amount from the sold face values;
     delivery defaults to 'email'. A card gets id = current maximum + order seq, a code
-    of 'GIFT' + 8 characters of A-Z0-9 derived from a salted hash of the order, and an
+    that no stored or new card has, derived from the caller's ``secret``, and an
     expiry twelve months after the order date. Refused orders keep a reason and no card.
     """
     def blank(c):
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | (F.col(c) == "")
     reason = (F.when(blank("purchaser_name") | blank("purchaser_email") | blank("recipient_name")
                      | blank("recipient_email") | F.col("amount").isNull(), "missing_field")
               .when(~F.col("amount").isin(*[float(a) for a in GIFT_CARD_AMOUNTS]), "invalid_amount"))
     top = cards.agg(F.coalesce(F.max("card_id"), F.lit(0)).alias("_top"))
-    alphabet = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
-    digest = F.sha2(F.concat_ws("|", F.lit(salt), F.col("seq").cast("string")), 256)
-    chars = [F.substring(alphabet, (F.conv(F.substring(digest, 1 + 2 * i, 2), 16, 10).cast("int") % 36) + 1, 1)
-             for i in range(8)]
+    codes = unique_codes(orders.filter(reason.isNull()), cards, lambda attempt: _code(secret, attempt))
     day = utc_date(F.col("ts"))
-    issued = (orders.withColumn("reject_reason", reason).crossJoin(F.broadcast(top))
+    issued = (orders.withColumn("reject_reason", reason).join(codes, "seq", "left").crossJoin(F.broadcast(top))
               .select("seq", "reject_reason",
                       F.when(F.col("reject_reason").isNull(), F.col("_top") + F.col("seq")).alias("card_id"),
-                      F.when(F.col("reject_reason").isNull(), F.concat(F.lit("GIFT"), *chars)).alias("code"),
+                      "code",
                       F.col("amount").cast("decimal(18,2)").alias("original_amount"),
                       F.col("amount").cast("decimal(18,2)").alias("balance"),
                       F.when(F.col("reject_reason").isNull(), F.lit("active")).alias("status"),
@@ -341,7 +369,7 @@ def issue_gift_cards(cards: DataFrame, orders: DataFrame, salt: str = "chairside
 
 def run_gift_card_redemption(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return gift_card_redemption(t.gift_cards, t.gift_card_requests)
+    return save_outputs(spark, "gift-card-redemption", redemption_outputs(t.gift_cards, t.gift_card_requests), "decisions")
 
 
 def run_gift_card_statement(spark: SparkSession, base: str) -> DataFrame:
@@ -370,4 +398,7 @@ def run_gift_card_page(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_expire_gift_cards(spark: SparkSession, base: str) -> DataFrame:
-    return expire_gift_cards(Tables(spark, base).gift_cards)
+    """Cards after the expiry sweep; the updated gift card table is written too."""
+    cards = Tables(spark, base).gift_cards
+    return save_outputs(spark, "expired-cards", {"swept": expire_gift_cards(cards), "gift_cards": expired_cards_table(cards)},
+                        "swept")

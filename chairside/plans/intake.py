@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
 
 SLOT_KEY = ["staff_id", "slot_date", "slot_time"]
@@ -120,7 +121,10 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
         F.max_by(F.struct("customer_first", "customer_last", "customer_email"), "seq").alias("last"),
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.min("ts").alias("first_ts"))
     top = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("_top"))
-    updated = (customers.join(per_phone, "phone", "left")
+    # Of people registered twice under one phone, the smallest id takes the bookings.
+    takers = (customers.groupBy("phone").agg(F.min("customer_id").alias("customer_id"))
+              .join(per_phone, "phone").drop("phone"))
+    updated = (customers.join(takers, "customer_id", "left")
                .withColumn("first_name", F.coalesce("last.customer_first", "first_name"))
                .withColumn("last_name", F.when(F.col("n").isNotNull(), F.col("last.customer_last"))
                            .otherwise(F.col("last_name")))
@@ -140,7 +144,8 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
 
 def run_booking_intake(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return booking_intake(t.booking_requests, t.slots, t.customers, t.bookings)
+    outputs = intake_outputs(t.booking_requests, t.slots, t.customers, t.bookings, t.services)
+    return save_outputs(spark, "booking-intake", outputs, "decisions")
 
 
 def run_upsert_customers(spark: SparkSession, base: str) -> DataFrame:

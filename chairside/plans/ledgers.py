@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chairside.functions.rules import AWARD_DEFAULT_BONUS, AWARD_TIER_BONUS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts, completions, status_change_rejects, transitions
+from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
 
 # Shared prefix of the DuckDB SQL below: de-duplicated bookings, valid patches,
@@ -283,7 +284,8 @@ def run_status_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def run_booking_status_apply(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return booking_status_apply(t.bookings, t.status_changes)
+    outputs = status_outputs(t.bookings, t.status_changes)
+    return save_outputs(spark, "booking-status", outputs | {"result": booking_status_apply(t.bookings, t.status_changes)}, "result")
 
 
 def run_status_change_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -308,7 +310,9 @@ def run_customer_payments(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_counters_refresh(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return customer_counters_refresh(t.customers, t.bookings, t.status_changes)
+    outputs = {"counters": customer_counters_refresh(t.customers, t.bookings, t.status_changes),
+               "customers": updated_customers(t.customers, t.bookings, t.status_changes)}
+    return save_outputs(spark, "customer-counters", outputs, "counters")
 
 
 def run_award_points(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,8 @@ rows with a reason) and never writes over the table it reads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,11 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: list[str]) -> DataF
     by seq wins. NULL keys never match, so such rows are inserted as they are.
     """
     cols = [c for c in table.columns]
-    firsts = (rows.groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in cols if c not in key]), "seq").alias("_r"))
+    keyed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+    firsts = (rows.filter(keyed).groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in cols if c not in key]), "seq").alias("_r"))
               .select(*key, "_r.*"))
     new = firsts.join(table.select(*key), key, "left_anti")
-    return table.unionByName(new.select(*cols))
+    return table.unionByName(new.select(*cols)).unionByName(rows.filter(~keyed).select(*cols))
 
 
 def delete_customers(customers: DataFrame, ids: DataFrame, bookings: DataFrame, reviews: DataFrame,

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.clock import MICROS_PER_DAY, date_lit, today
@@ -15,6 +15,7 @@ from chairside.functions.rules import (DISCOUNT_CODE_VALID_DAYS, ESTIMATE_TIER_B
                                        REWARD_OFFERS)
 from chairside.operators.fold import NEVER, ForwardSearch, Machine, after_each, nullable, replay
 from chairside.operators.ordering import page, rank_within
+from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables, unique_bookings
 
 LEDGER_SCHEMA = ("seq long, customer_id long, decision string, history_points long, total_points long, "
@@ -170,22 +171,50 @@ def points_history(requests: DataFrame, ledger: DataFrame) -> DataFrame:
                     F.col("booking_id").alias("reference_id"), F.col("ts").alias("created_at")))
 
 
-def points_balances(balances: DataFrame, entries: DataFrame) -> DataFrame:
-    """Stored balances after applying points entries (customer_id, points; positive
-    entries earn, negative ones redeem). Earning raises total and available points
-    and opens an account when there is none; redeeming moves points from available
-    to redeemed. Every entry counts, repeats for one booking included."""
-    per = entries.groupBy("customer_id").agg(
-        F.coalesce(F.sum(F.when(F.col("points") >= 0, F.col("points"))), F.lit(0)).alias("_earned"),
-        F.coalesce(F.sum(F.when(F.col("points") < 0, -F.col("points"))), F.lit(0)).alias("_redeemed"))
-    joined = balances.select("customer_id", "total_points", "redeemed_points", "available_points") \
-        .join(per, "customer_id", "full_outer")
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0))
-    return joined.select(
-        "customer_id", (z("total_points") + z("_earned")).cast("bigint").alias("total_points"),
-        (z("redeemed_points") + z("_redeemed")).cast("bigint").alias("redeemed_points"),
-        (z("available_points") + z("_earned") - z("_redeemed")).cast("bigint").alias("available_points"))
+ENTRY_TYPES = ["earned", "bonus", "redeemed", "expired"]
+
+
+def points_balances(accounts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Balances per customer after booking typed points entries on the stored accounts.
+
+    'earned' and 'bonus' change total and available points (negative ones are
+    corrections), 'redeemed' moves the points from available to redeemed, 'expired'
+    takes them from available. Identical repeated entries count once, other types not
+    at all; a customer's accounts add up, NULL balances are 0, and a first entry opens
+    an account. Both sides are summed per customer before they meet.
+    """
+    def total(column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    stored = accounts.select("customer_id", "total_points", "redeemed_points", "available_points")
+    kind, points = F.col("type"), F.coalesce("points", F.lit(0))
+    gained = F.when(kind.isin("earned", "bonus"), points).otherwise(0)
+    redeemed = F.when(kind == "redeemed", F.abs(points)).otherwise(0)
+    lost = F.when(kind == "expired", F.abs(points)).otherwise(0)
+    booked = (entries.filter(kind.isin(ENTRY_TYPES)).dropDuplicates()
+              .select("customer_id", gained.alias("total_points"), redeemed.alias("redeemed_points"),
+                      (gained - redeemed - lost).alias("available_points")))
+    return stored.unionByName(booked).groupBy("customer_id").agg(
+        *(total(c).alias(c) for c in ("total_points", "redeemed_points", "available_points")))
+
+
+def points_balance_outputs(accounts: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:
+    """The updated balances and the quarantined entries of unknown type."""
+    unknown = ~F.coalesce(F.col("type").isin(ENTRY_TYPES), F.lit(False))
+    return {"accounts": points_balances(accounts, entries), "rejects": entries.filter(unknown)}
+
+
+POINTS_BALANCES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM points_entries WHERE type IN ('earned', 'bonus', 'redeemed', 'expired')),
+m AS (
+  SELECT customer_id, total_points AS t, redeemed_points AS r, available_points AS a FROM points_accounts
+  UNION ALL SELECT customer_id, points, 0, points FROM e WHERE type IN ('earned', 'bonus')
+  UNION ALL SELECT customer_id, 0, abs(points), -abs(points) FROM e WHERE type = 'redeemed'
+  UNION ALL SELECT customer_id, 0, 0, -abs(points) FROM e WHERE type = 'expired')
+SELECT customer_id, CAST(coalesce(sum(t), 0) AS BIGINT) AS total_points, CAST(coalesce(sum(r), 0) AS BIGINT) AS redeemed_points,
+       CAST(coalesce(sum(a), 0) AS BIGINT) AS available_points
+FROM m GROUP BY customer_id
+"""
 
 
 def rewards_accounts(customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -321,7 +350,14 @@ def customer_360(customers: DataFrame, staff: DataFrame, bookings: DataFrame, re
 
 
 def run_points_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return points_ledger(Tables(spark, base).points_requests)
+    """Decision per points request; history, balances, codes and refusals are written too."""
+    return save_outputs(spark, "points-ledger", ledger_outputs(Tables(spark, base).points_requests), "decisions")
+
+
+def run_points_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Loyalty balances after the waiting points entries are booked."""
+    t = Tables(spark, base)
+    return save_outputs(spark, "points-balances", points_balance_outputs(t.points_accounts, t.points_entries), "accounts")
 
 
 def run_rewards_accounts(spark: SparkSession, base: str) -> DataFrame:

@@ -35,12 +35,14 @@ SNAKE_BOOKINGS = {"booking_id": "id", "booking_ref": "booking_ref", "staff_id":
                   "service_id": "service_id", "booking_date": "date", "booking_time": "time",
                   "customer_first": "customer_first", "customer_last": "customer_last",
                   "customer_phone": "customer_phone", "customer_email": "customer_email", "note": "note",
-                  "status": "status", "created_at": "created_at"}
+                  "status": "status", "created_at": "created_at", "final_price": "final_price",
+                  "paid_at": "paid_at"}
 # CamelCase dialect: canonical name -> exported name.
 CAMEL_BOOKINGS = {"booking_id": "id", "customer_id": "customerId", "staff_id": "nailerId",
                   "service_id": "serviceId", "booking_date": "date", "booking_time": "time", "price": "price",
                   "original_price": "originalPrice", "discount_amount": "discountAmount",
-                  "discount_reason": "discountReason", "final_price": "finalPrice", "status": "status",
+                  "discount_reason": "discountReason", "final_price": "finalPrice",
+                  "paid_at": "paidAt", "status": "status",
                   "note": "notes", "created_at": "createdAt", "updated_at": "updatedAt"}
 
 

@@ -47,3 +47,9 @@ def write_tables(outputs: dict[str, DataFrame], root: str, fmt: str = "parquet")
         df.write.mode("errorifexists").format(fmt).save(path)
         back[name] = df.sparkSession.read.format(fmt).load(path)
     return back
+
+
+def save_outputs(spark: SparkSession, purpose: str, outputs: dict[str, DataFrame], result: str) -> DataFrame:
+    """Write all tables that a job changes or adds to one new folder under the work root,
+    and return the one named ``result``, read back."""
+    return write_tables(outputs, fresh_folder(spark, purpose))[result]

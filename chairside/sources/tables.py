@@ -54,6 +54,15 @@ SCHEMAS_DDL = {
     "points_requests": (
         "seq BIGINT, ts TIMESTAMP, customer_id BIGINT, kind STRING, points BIGINT, "
         "discount_amount DECIMAL(18,2), booking_id BIGINT, description STRING"),
+    "points_accounts": (
+        "account_id BIGINT, customer_id BIGINT, total_points BIGINT, redeemed_points BIGINT, "
+        "available_points BIGINT, created_at TIMESTAMP, updated_at TIMESTAMP"),
+    "points_entries": (
+        "entry_id BIGINT, customer_id BIGINT, type STRING, points BIGINT, description STRING, "
+        "booking_id BIGINT, created_at TIMESTAMP"),
+    "email_logs": (
+        "log_id BIGINT, customer_id BIGINT, type STRING, subject STRING, sent_at TIMESTAMP, status STRING, "
+        "opened_at TIMESTAMP, clicked_at TIMESTAMP"),
     "request_log": (
         "ts TIMESTAMP, client STRING, method STRING, path STRING, status INT, bytes BIGINT, "
         "user_agent STRING"),

@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["services", "staff", "customers", "slots", "bookings", "status_changes", "booking_requests",
-          "reviews", "gift_cards", "gift_card_requests", "points_requests", "request_log"]
+          "reviews", "gift_cards", "gift_card_requests", "points_requests", "request_log",
+          "points_accounts", "points_entries", "email_logs"]
 
 
 def data_dir(name: str) -> str:

@@ -29,10 +29,10 @@ def test_intake_has_every_decision_at_scale(spark):
     assert len(refs) == len(set(refs)) and all(len(x) == 12 for x in refs)
 
 
-def test_email_stats_counts_birthday_mailings(spark):
+def test_email_stats_read_the_mail_log(spark):
     stats = c.run_email_stats(spark, data_dir("sf0.01")).collect()
-    assert stats and all(s.sent == s.delivered and s.opened == 0 for s in stats)
-    assert all(date(2023, 12, 21) <= s.day <= date(2024, 1, 19) for s in stats)
+    assert sum(s.opened for s in stats) and all(s.sent >= s.delivered + s.opened + s.clicked for s in stats)
+    assert all(date(2023, 12, 20) <= s.day <= date(2024, 1, 19) for s in stats)
 
 
 def test_leap_day_birthday_only_on_leap_day(spark):
@@ -41,7 +41,6 @@ def test_leap_day_birthday_only_on_leap_day(spark):
                                "customer_id long, birthday date, email string, first_name string")
     assert c.birthday_campaign(df, "2023-02-28T09:00:00").count() == 0
     assert [r.customer_id for r in c.birthday_campaign(df, "2024-02-29T09:00:00").collect()] == [1]
-    assert c.birthday_mail_history(df, "2023-03-20T09:00:00").count() == 0
 
 
 def test_apply_updates_last_write_wins_and_null_overwrites(spark):
@@ -103,13 +102,30 @@ def test_append_customers_refuses_known_and_repeated_phones(spark):
         {5: ("duplicate", None), 6: ("accepted", 7), 7: ("duplicate", None), 8: ("missing_field", None)}
 
 
-def test_points_balances_opens_accounts(spark):
-    from chairside.plans.rewards import points_balances
-    balances = spark.createDataFrame([(1, 100, 0, 100)], "customer_id long, total_points long, redeemed_points long, "
-                                                         "available_points long")
-    entries = spark.createDataFrame([(1, -100), (1, 30), (2, 50), (2, 50)], "customer_id long, points long")
-    out = {r.customer_id: tuple(r)[1:] for r in points_balances(balances, entries).collect()}
-    assert out == {1: (130, 100, 30), 2: (100, 0, 100)}
+def test_points_balances_by_entry_type(spark):
+    from chairside.plans.rewards import points_balance_outputs
+    accounts = spark.createDataFrame([(1, 1, 100, 0, 100), (2, 1, 5, None, 5), (3, 3, 10, 4, 6)],
+                                     "account_id long, customer_id long, total_points long, redeemed_points long, available_points long")
+    entries = spark.createDataFrame(
+        [(1, 1, "earned", -20), (2, 1, "redeemed", -30), (3, 2, "bonus", 50), (3, 2, "bonus", 50), (4, 1, "expired", -5),
+         (5, 4, "Earned", 9), (6, 4, None, 9)], "entry_id long, customer_id long, type string, points long")
+    out = points_balance_outputs(accounts, entries)
+    assert {r.customer_id: tuple(r)[1:] for r in out["accounts"].collect()} == {1: (85, 30, 50), 2: (50, 0, 50), 3: (10, 4, 6)}
+    assert {r.entry_id for r in out["rejects"].collect()} == {5, 6}
+
+
+def test_rows_without_a_key_are_all_inserted(spark):
+    table = spark.createDataFrame([("a", 1)], "phone string, n int")
+    rows = spark.createDataFrame([(1, None, 2), (2, None, 3), (3, "b", 4), (4, "b", 5), (5, "a", 6)], "seq long, phone string, n int")
+    assert sorted(r.n for r in m.insert_if_absent(table, rows, ["phone"]).collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_balances_and_conversions_match_sql(spark, folder):
+    from chairside.plans import rewards
+    base = data_dir(folder)
+    assert_same_result(rewards.run_points_balances(spark, base), duck(base), rewards.POINTS_BALANCES_SQL)
+    assert_same_result(c.run_mail_conversions(spark, base), duck(base), c.MAIL_CONVERSIONS_SQL)
 
 
 def test_intake_outputs_written_twice_are_identical(spark):

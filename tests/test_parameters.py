@@ -107,7 +107,7 @@ def test_review_queue_rating_filter_keeps_status_total(spark):
 def test_issued_cards_expire_twelve_months_on_with_spill(spark):
     from datetime import datetime
     from decimal import Decimal
-    cards = spark.createDataFrame([(5,)], "card_id long")
+    cards = spark.createDataFrame([(5, "GIFTX")], "card_id long, code string")
     # Made-up orders for the test.
     orders = spark.createDataFrame(
         [(1, datetime(2024, 2, 29, 10), Decimal("50"), "Al", "a@example.test", "Bo", "b@example.test", None, None),
@@ -115,24 +115,23 @@ def test_issued_cards_expire_twelve_months_on_with_spill(spark):
          (3, datetime(2024, 3, 31, 10), Decimal("25"), "", "a@example.test", "Bo", "b@example.test", None, None)],
         "seq long, ts timestamp, amount decimal(18,2), purchaser_name string, purchaser_email string, "
         "recipient_name string, recipient_email string, message string, delivery_method string")
-    out = {r.seq: r for r in gift_cards.issue_gift_cards(cards, orders).collect()}
+    out = {r.seq: r for r in gift_cards.issue_gift_cards(cards, orders, "s").collect()}
     assert out[1].expires_on == date(2025, 3, 1) and out[1].card_id == 6 and out[1].delivery_method == "email"
     assert out[2].reject_reason == "invalid_amount" and out[2].code is None
     assert out[3].reject_reason == "missing_field"
     assert out[1].code.startswith("GIFT") and len(out[1].code) == 12
 
 
-def test_mail_history_spans_the_year_end(spark):
-    from datetime import datetime
-    # Made-up customers for the test.
-    rows = [(1, date(1990, 12, 20), "a@example.test", "Al"), (2, date(1985, 1, 5), "b@example.test", "Bo"),
-            (3, date(1985, 12, 1), "c@example.test", "Cy"), (4, date(1992, 1, 5), "", "Di")]
-    df = spark.createDataFrame(rows, "customer_id long, birthday date, email string, first_name string")
-    got = {r.customer_id: r.sent_at for r in campaigns.birthday_mail_history(df, "2024-01-10T12:00:00").collect()}
-    assert got == {1: datetime(2023, 12, 20, 9), 2: datetime(2024, 1, 5, 9)}
-    stats = {(r.day, r.sent) for r in campaigns.email_stats(campaigns.birthday_mail_history(df, "2024-01-10T12:00:00"),
-                                                            "2024-01-10T12:00:00").collect()}
-    assert stats == {(date(2023, 12, 20), 1), (date(2024, 1, 5), 1)}
+def test_taken_codes_are_tried_again(spark):
+    from pyspark.sql import functions as F
+    orders = spark.createDataFrame([(1,), (2,), (3,)], "seq long")
+    stored = spark.createDataFrame([("A1",)], "code string")
+
+    def code(attempt):
+        return F.concat(F.lit("A"), F.greatest(F.col("seq") - 1, F.lit(1)).cast("string") if not attempt
+                        else (F.col("seq") + attempt * 10).cast("string"))
+
+    assert {r.seq: r.code for r in gift_cards.unique_codes(orders, stored, code).collect()} == {1: "A11", 2: "A12", 3: "A2"}
 
 
 def test_month_arithmetic_agrees_in_python_and_spark(spark):
