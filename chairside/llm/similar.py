@@ -28,6 +28,8 @@ from chairside.session import work_root
 RARE = 64
 """A shingle in at most this many nodes is indexed by itself."""
 BLOCK = 1000
+BROADCAST_NODES = 2_000_000
+"""Up to so many nodes (16 bytes each) are sent to the texts; the texts are shuffled beyond."""
 COUNTED_SHARE = 3
 """One in so many shingles, by hash, is looked at when nodes without partners are ruled out."""
 
@@ -196,7 +198,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     open_nodes = (nodes.filter(F.col("n_shingles") * (100 - percent) >= percent)
                   .join(_private_shingles(docs.filter("doc_id is not null"), width), "node", "left")
                   .filter(F.coalesce("n_private", F.lit(0)) <= F.floor(F.col("n_shingles") * (100 - percent) / 100))
-                  .select(F.col("least_id").alias("doc_id"), F.col("node").alias("wanted")))
+                  .select(F.col("least_id").alias("doc_id"), F.col("node").alias("wanted")).checkpoint())
+    if open_nodes.count() <= BROADCAST_NODES:
+        open_nodes = F.broadcast(open_nodes)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
