@@ -32,7 +32,9 @@ def booking_lookup(bookings: DataFrame, staff: DataFrame, services: DataFrame, r
     """Bookings whose reference is in ``refs`` (exact text) with staff name and emoji and
     service name, list price and duration."""
     wanted = refs.select(F.col(refs.columns[0]).alias("booking_ref")).distinct()
-    found = unique_bookings(bookings.join(wanted, "booking_ref", "left_semi"))
+    found = unique_bookings(bookings.select("booking_id", "booking_ref", "staff_id", "service_id", "status",
+                                            "booking_date", "booking_time", "price")
+                            .join(wanted, "booking_ref", "left_semi"))
     return (found.join(staff.select("staff_id", F.col("name").alias("staff_name"), F.col("emoji").alias("staff_emoji")),
                        "staff_id")
             .join(services.select("service_id", F.col("name").alias("service_name"),

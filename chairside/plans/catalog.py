@@ -16,7 +16,7 @@ from chairside.sources.tables import Tables
 def service_catalog(services: DataFrame, include_inactive: bool = False) -> DataFrame:
     """Active (or all) services numbered by category (NULL first), name and id."""
     rows = services if include_inactive else services.filter(F.col("status") == "active")
-    ordered = with_position(rows, [F.col("category").asc_nulls_first(), "name", "service_id"])
+    ordered = with_position(rows.select("service_id", "name", "category", "price", "duration"), [F.col("category").asc_nulls_first(), "name", "service_id"])
     return ordered.select(F.col("position").cast("int"), "service_id", "name", "category", "price", "duration")
 
 
@@ -30,8 +30,9 @@ FROM services WHERE status = 'active'
 def staff_directory(staff: DataFrame) -> DataFrame:
     """Active staff numbered by name then id, without phone, e-mail or notes."""
     rows = staff.filter(F.col("status") == "active")
-    ordered = with_position(rows, ["name", "staff_id"])
-    return ordered.select(F.col("position").cast("int"), "staff_id", "name", "specialty", "bio", "emoji", "color")
+    shown = ["staff_id", "name", "specialty", "bio", "emoji", "color"]
+    ordered = with_position(rows.select(shown), ["name", "staff_id"])
+    return ordered.select(F.col("position").cast("int"), *shown)
 
 
 STAFF_DIRECTORY_SQL = """
@@ -44,9 +45,10 @@ FROM staff WHERE status = 'active'
 def lookup_by_key(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Stored rows whose key is in ``keys`` (a one-column table of ids; repeats ignored).
 
-    A left-semi join emits each stored row at most once and never widens it.
+    A left-semi join emits each stored row at most once and never widens it. Repeated
+    ids are dropped before the shuffle, so one frequent id cannot load one task.
     """
-    wanted = keys.select(F.col(keys.columns[0]).alias(key))
+    wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
     return table.join(wanted, key, "left_semi")
 
 

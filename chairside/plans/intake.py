@@ -23,9 +23,9 @@ def _blank(col: str) -> Column:
 
 
 def booking_ref(booking_id: Column) -> Column:
-    """'BK' + the booking id in base 36, upper case, zero-padded to 10 characters;
-    unique because ids are."""
-    return F.concat(F.lit("BK"), F.lpad(F.upper(F.conv(booking_id.cast("string"), 10, 36)), 10, "0"))
+    """'BK' + the booking id in base 36, upper case, zero-padded to 11 characters: unique
+    because ids are, and unlike any imported reference, which has 10 characters there."""
+    return F.concat(F.lit("BK"), F.lpad(F.upper(F.conv(booking_id.cast("string"), 10, 36)), 11, "0"))
 
 
 def _decide(requests: DataFrame, slots: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ top AS (SELECT COALESCE(MAX(booking_id), 0) AS top FROM bookings)
 SELECT d.seq, d.decision, d.slot_id,
        CASE WHEN d.decision = 'accepted' THEN f.seq IS NOT NULL END AS new_customer,
        CASE WHEN d.decision = 'accepted' THEN top.top + d.seq END AS booking_id,
-       CASE WHEN d.decision = 'accepted' THEN 'BK' || lpad(upper(to_base(top.top + d.seq, 36)), 10, '0') END AS booking_ref
+       CASE WHEN d.decision = 'accepted' THEN 'BK' || lpad(upper(to_base(top.top + d.seq, 36)), 11, '0') END AS booking_ref
 FROM d LEFT JOIN f USING (seq) CROSS JOIN top
 """
 

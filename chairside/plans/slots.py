@@ -21,8 +21,9 @@ def slot_list(slots: DataFrame, staff_id: int | None = None, date=None) -> DataF
         rows = rows.filter(F.col("staff_id") == staff_id)
     if date is not None:
         rows = rows.filter(F.col("slot_date") == F.lit(date))
-    ordered = with_position(rows, ["slot_date", "slot_time", "staff_id", "slot_id"])
-    return ordered.select("position", "slot_id", "staff_id", "slot_date", "slot_time", "is_booked")
+    shown = ["slot_id", "staff_id", "slot_date", "slot_time", "is_booked"]
+    ordered = with_position(rows.select(shown), ["slot_date", "slot_time", "staff_id", "slot_id"])
+    return ordered.select("position", *shown)
 
 
 SLOT_LIST_SQL = """

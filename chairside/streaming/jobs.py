@@ -19,6 +19,7 @@ result is read back from the sink: the latest row per key, or every decided row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 from math import gcd
@@ -111,15 +112,10 @@ def snapshot_sink(spark: SparkSession, work: str, schema: str, keys: list[str])
 
 
 def _static(spark: SparkSession, work: str, name: str, build) -> DataFrame:
-    """The static side of a stream-static join, written once under the stream's work
-    folder so micro-batches read a finished table instead of recomputing it; a
-    restarted stream reuses the copy it wrote before."""
-    path = f"{work}/static/{name}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    """The static side of a stream-static join, written at every start of the stream so
+    that micro-batches read a finished table instead of recomputing it, and a restarted
+    stream knows the rows added since."""
+    path = f"{work}/static/{name}-{uuid.uuid4().hex[:12]}"
     build().write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

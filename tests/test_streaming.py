@@ -59,6 +59,20 @@ def test_booking_streams_equal_batch_across_batches_late_rows_and_restart(spark,
     assert_same_result(jobs.customer_rollup_result(spark, work, base), con, jobs.STREAM_CUSTOMER_ROLLUP_SQL)
 
 
+def test_restarted_booking_stream_knows_bookings_added_since(spark):
+    base = data_dir("sf0.001")
+    root = split_table(base, "status_changes", 2)
+    restore = staged(root, "status_changes", 1)
+    work, before = tempfile.mkdtemp(prefix="work-"), tempfile.mkdtemp(prefix="no-bookings-")
+    bookings = pq.read_table(os.path.join(base, "bookings.parquet"))
+    pq.write_table(bookings.slice(0, 0), os.path.join(before, "bookings.parquet"))
+    wait(jobs.start_booking_histories(spark, root, before, work))
+    assert jobs.booking_histories(spark, work).count() == 0
+    restore()
+    wait(jobs.start_booking_histories(spark, root, base, work))
+    assert jobs.booking_histories(spark, work).count() > 0
+
+
 def test_ratings_stream_equals_batch(spark):
     base = data_dir("odd")
     root = split_table(base, "reviews", 3)
