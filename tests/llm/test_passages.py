@@ -3,10 +3,14 @@
 import random
 from collections import Counter
 
+import pytest
+
 from chairside.llm import passages
 
 
-def test_random_texts(spark):
+@pytest.mark.parametrize("crowd", [passages.CROWD, 1])
+def test_random_texts(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
     rng = random.Random(3)
     pieces = ["".join(rng.choices("abé ", k=rng.randint(3, 40))) for _ in range(12)]
     rows = [(i, "".join(rng.choices(pieces, k=rng.randint(0, 6))) + str(rng.random())) for i in range(90)]
