@@ -32,19 +32,24 @@ def template_words(text: Column) -> Column:
     return F.split(F.trim(text), " ")
 
 
-def _type(word: Column) -> Column:
-    """The word itself, or only the mark of a slot."""
-    first = F.substring(word, 1, 1)
-    return F.when(first.between(NUMBER, UNIT), first).otherwise(word)
-
-
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, word, window): every window of a text with its first word."""
-    words = texts.select(F.col(key), template_words(F.col("text")).alias("words"))
-    return (words.filter(F.size("words") >= WINDOW).select(key, "words", F.posexplode("words").alias("at", "word"))
-            .filter(F.col("at") + WINDOW <= F.size("words"))
-            .select(key, "at", "word", F.xxhash64(
-                *(_type(F.get("words", F.col("at") + i)) for i in range(WINDOW))).alias("window")))
+    """(key, at, slot, window): every window of a text, with the hash of its first word if
+    that fills a slot.
+
+    Windows are hashed inside the text's arrays, so that no row made from a text carries it.
+    Short texts get no windows rather than a filter, which would split every text twice.
+    """
+    marks = [NUMBER, NAME, UNIT]
+    # Of all words, only those that begin with a mark sort from the first mark to before this one.
+    after_marks = chr(ord(UNIT) + 1)
+    types = F.transform("words", lambda word: F.xxhash64(
+        F.when((word >= NUMBER) & (word < after_marks), F.substring(word, 1, 1)).otherwise(word)))
+    split = texts.select(key, template_words(F.col("text")).alias("words")).select(key, "words", types.alias("types"))
+    window = F.transform(F.sequence(F.lit(0), F.size("types") - WINDOW), lambda at: F.struct(
+        F.when(F.get("types", at).isin([F.xxhash64(F.lit(m)) for m in marks]), F.xxhash64(F.get("words", at))).alias("slot"),
+        F.xxhash64(*(F.get("types", at + i) for i in range(WINDOW))).alias("window")))
+    return (split.select(key, F.posexplode(F.when(F.size("types") >= WINDOW, window)).alias("at", "found"))
+            .select(key, "at", "found.slot", "found.window"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
@@ -56,21 +61,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
     nor do rows without an id. Rows that share an id are taken as parts of one text.
     """
     items = _windows(benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull()), "item_id").select(
-        "item_id", F.col("at").alias("item_at"), F.col("word").alias("item_word"), "window")
+        "item_id", F.col("at").alias("item_at"), F.col("slot").alias("item_slot"), "window")
     sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
     few = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     found = (_windows(docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()), "doc_id")
              .join(F.broadcast(items) if few else items, "window"))
     # Words at one distance from the item's belong to one copy of it.
-    slot = F.when(F.substring("item_word", 1, 1).between(NUMBER, UNIT), F.col("item_word"))
-    values = (found.groupBy("doc_id", "item_id", "window", slot.alias("slot"), (F.col("at") - F.col("item_at")).alias("copy"))
-              .agg(F.min("word").alias("low"), F.max("word").alias("high"))
-              .groupBy("doc_id", "item_id", "slot", "copy")
+    copy = F.when(F.col("item_slot").isNotNull(), F.col("at") - F.col("item_at"))
+    values = (found.groupBy("doc_id", "item_id", "window", "item_slot", copy.alias("copy"))
+              .agg(F.min("slot").alias("low"), F.max("slot").alias("high"))
+              .groupBy("doc_id", "item_id", "item_slot", "copy")
               .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_set("window").alias("windows")))
     pairs = values.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n_found"),
-        F.count("slot").alias("n_slots"),
-        F.count(F.when(F.col("slot").isNotNull() & (F.col("low") == F.col("high")), 1)).alias("n_consistent"))
+        F.count("item_slot").alias("n_slots"),
+        F.count(F.when(F.col("item_slot").isNotNull() & (F.col("low") == F.col("high")), 1)).alias("n_consistent"))
     return (pairs.join(F.broadcast(sizes) if few else sizes, "item_id")
             .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"),
                     F.when(F.col("n_slots") == 0, 1.0)
