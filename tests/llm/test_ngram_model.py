@@ -47,5 +47,25 @@ def test_counts_are_read_back_within_one_level(spark):
     assert (ratio > 0.6).all() and (abs(ratio - 1) < 0.6).mean() > 0.95
 
 
+def test_ngrams_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(3000)))], "doc_id long, text string")
+    counts = ngram_model.count_ngrams(docs).checkpoint()
+    model = ngram_model.fit(counts)
+    assert (ngram_model.Reader(model).counts(model.frequent[0]) > 0).all()
+    asked = spark.createDataFrame([(1, "w7 w8 w9 w10"), (2, "w7 w10 w9 w8")], "doc_id long, text string")
+    in_order, mixed = (r.score for r in ngram_model.score(asked, model, counts).orderBy("doc_id").collect())
+    assert in_order > mixed + 4
+
+
+def test_filter_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "PACK_BYTES", 500)
+    docs = spark.createDataFrame(ROWS + ODD, "doc_id long, text string")
+    counts = ngram_model.count_ngrams(docs.filter("doc_id % 2 = 0")).checkpoint()
+    whole, spread = ngram_model.fit(counts), ngram_model.fit(counts, max_filter_bits=64)
+    assert whole.segments and spread.segments is None
+    first, second = (sorted(map(str, ngram_model.score(docs, m, counts).collect())) for m in (whole, spread))
+    assert first == second
+
+
 def test_no_documents(spark):
     assert ngram_model.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
