@@ -22,6 +22,18 @@ def test_exact_and_changed_copies(spark):
     assert found[1, 1].share == 1.0 and found[2, 1].consistency == 1.0
 
 
+def test_names_at_sentence_starts_letter_case_and_written_numbers(spark):
+    story = ("Tom buys 12 kg of apples at the market. Tom gives 5 of them to a friend. Tom eats 2 on the way. "
+             "How many apples does Tom have left")
+    prices = "A shop sold 900 lamps and then 450 more; how many lamps did it sell in all"
+    texts = [story.replace("Tom", "Anna"), QUESTION.lower(), QUESTION.upper(), story.upper(),
+             prices.replace("900", "1,200").replace("450", "2.5")]
+    docs = spark.createDataFrame([(i, PADDING + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, story), (2, QUESTION), (3, prices)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1), (1, 2), (2, 2), (3, 1), (4, 3)}
+
+
 def test_empty_tables(spark):
     docs, items = "doc_id long, text string", "item_id long, text string"
     full = spark.createDataFrame([(1, QUESTION)], docs)
