@@ -38,3 +38,11 @@ def test_odd_rows(spark):
     assert got == sorted([(1, None, 0), (2, "", 0), (3, "\n\n", 0), (4, "x\ny", 0), (4, "x\ny", 0), (0, "p\nq", 0),
                           (5, "r", 2), (6, long, 0), (7, "", 20000)], key=str)
     assert lines.delete_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_long_single_lines(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd"), (3, passage), (4, "short\nx"), (5, "short\ny"), (6, "short")]
+    got = lines.delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_deleted) for r in got) == [
+        (1, rows[0][1], 0), (2, "c\nd", 1), (3, "", 1), (4, "short\nx", 0), (5, "short\ny", 0), (6, "short", 0)]
