@@ -185,8 +185,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     (_stretch_rows(texts, length).repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(_compare_neighbours, "key long, start int, strings int, anchor long").write.parquet(folder))
     compared = spark.read.parquet(folder)
+    open_ = compared.filter("anchor is not null")
+    # Equal texts have one key. A stretch that is open twice stands in two of them, on both sides of a batch's edge.
+    twice = open_.groupBy("key", "start", "strings").count().filter("count > 1")
     repeated = (compared.filter("anchor is null").select("key", "start", "strings")
-                .union(_repeated_strings(compared.filter("anchor is not null"), texts, length)))
+                .union(twice.select("key", "start", "strings")).union(_repeated_strings(open_, texts, length)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

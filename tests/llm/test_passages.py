@@ -31,6 +31,17 @@ def test_random_texts(spark, monkeypatch, crowd):
     assert sorted(got) == sorted(expected)
 
 
+def test_copies_on_both_sides_of_a_batch(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    docs = spark.createDataFrame([(i, f"text {i // 2} occurs exactly twice") for i in range(20)], "doc_id long, text string")
+    spark.conf.set(size, "1")
+    try:
+        assert all(r.n_removed == r.n_bytes for r in passages.remove_repeats(docs, 25).collect())
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_no_documents_and_a_long_one(spark):
     docs = spark.createDataFrame([(1, "ab" * 2_000_000)], "doc_id long, text string")
     assert passages.remove_repeats(docs).first()[1:4] == (4_000_000, 4_000_000, 1)
