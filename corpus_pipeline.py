@@ -34,17 +34,28 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
             .select(docs.columns))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` of id and text, as ids may be missing or repeat."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies, once."""
-    groups = similar.similar_groups(docs)
-    copies = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near copies, that with the smallest id; a missing id comes
+    last. Rows with the same id and text are copies even without any words."""
+    keyed = _keyed(docs)
+    groups = similar.similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    kept = (keyed.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key")))
+    return keyed.join(kept.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark question, not even with other values."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = leaks.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                             spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,3 +22,14 @@ def test_all_stages(spark, tmp_path):
     assert {r.doc_id: r.text_sha256 for r in rows} == {
         i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
     assert corpus_pipeline.run(spark, FOLDER).count() == len(texts)
+
+
+def test_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    copied, other, question = (" ".join(f"{w}{i}" for i in range(60)) for w in ("copy", "other", "question"))
+    rows = [(7, copied), (7, copied), (3, copied + " more"), (None, copied), (None, other), (None, other), (None, question)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    once = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[2], rows[4], rows[6]], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:6], key=str)
