@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -31,6 +32,19 @@ class Words(NamedTuple):
     kinds: np.ndarray
 
 
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Whole texts of a string column as UTF-8 (NULL as empty), some megabyte at a time,
+    each time with the number of the first."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    total = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    texts = texts.fill_null("").cast(pa.large_binary())
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(total, total[at] + CHUNK_BYTES, side="right")) - 1)
+        yield at, texts.slice(at, end - at).to_pylist()
+        at = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit output (a bijection)."""
     x = x ^ (x >> np.uint64(30))
