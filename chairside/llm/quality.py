@@ -9,13 +9,13 @@ text's score is the sparse dot product of its features with them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from chairside.llm.words import WordHasher, Words, mix
 
@@ -100,27 +100,34 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> np.ndarray:
     return np.frombuffer(learned.weights) if learned else Learner().weights()
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Every row of ``docs`` with all its columns and ``score``, 0 to 1: how likely the
-    text is of good quality. Texts that are NULL or have no words get the intercept's score.
-    A column of that name is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
-    docs = docs.drop("score")
+def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column | str], Column]:
+    """A function that makes the score of a text column: 0 to 1, how likely the text is of
+    good quality. Texts that are NULL or have no words get the intercept's score.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only the texts go to Python, and only the scores come back.
+    """
+    shared = spark.sparkContext.broadcast(weights.astype(np.float32))
+
+    @F.arrow_udf(DoubleType())
+    def rate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher, weights = WordHasher(), shared.value
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for words in hasher.chunks(batch.column("text")):
+        for texts in columns:
+            scores = np.zeros(len(texts))
+            for words in hasher.chunks(texts):
                 slots, counts = _slots(words)
                 total = np.concatenate([[0.0], np.cumsum(weights[slots], dtype=np.float64)])
                 ends = np.cumsum(counts)
                 scores[words.first:words.first + len(counts)] = (
                     (total[ends] - total[ends - counts]) * SCALE / np.maximum(1, counts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_logistic(scores + weights[-1]))],
-                                             [*batch.schema.names, "score"])
+            yield pa.array(_logistic(scores + weights[-1]))
+
+    return rate
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+
+def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Every row of ``docs`` with all its columns and its text's ``score``. A column of that
+    name is replaced."""
+    return docs.drop("score").withColumn("score", scorer(docs.sparkSession, weights)("text"))
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:

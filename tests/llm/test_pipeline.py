@@ -33,3 +33,18 @@ def test_rows_with_missing_and_repeated_ids(spark, tmp_path):
     assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[2], rows[4], rows[6]], key=str)
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:6], key=str)
+
+
+def test_odd_rows_and_clashing_columns(spark):
+    """Every stage but the last keeps columns of any name as they are, and copes with no rows."""
+    names = ["score", "n_lines", "n_deleted", "key", "row", "others", "component_id", "_lines"]
+    schema = "doc_id long, text string, " + ", ".join(f"{name} string" for name in names)
+    rows = [(i, text, *names) for i, text in enumerate([None, "", "a b c " * 40_000, "Some words.\nAnd some more."])]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, FOLDER)
+        assert kept.columns == docs.columns
+        assert set(map(tuple, kept.collect())) <= set(rows)
+        assert stage(spark, docs.limit(0), FOLDER).count() == 0
+    assert corpus_pipeline.encode_tokens(spark, docs, FOLDER).count() == len(rows)
+    assert corpus_pipeline.encode_tokens(spark, docs.limit(0), FOLDER).count() == 0
