@@ -168,8 +168,8 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     families = components(index.join(heads, "signature").select(F.col("node").alias("a"), F.col("head").alias("b")))
     members = families.union(families.select(F.col("root").alias("node"), "root").distinct())
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    # Small families share packs; each member of a large one goes to all block pairs of its block.
-    packs = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Small families share packs of about a block; each member of a large one goes to all block pairs of its block.
+    packs = 1 + sets.count() // BLOCK
     block, other = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.col("other")
     placed = (members.join(sizes, "root").withColumn("block", block)
               .select("node", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(packs)))
