@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 17
 BATCH_BYTES = 8 << 20
 
 # One letter per byte value; none of them is white space to sentencepiece.
@@ -121,20 +121,34 @@ def _convert(batches: Iterator[pa.RecordBatch], source: str, name: str, function
                 start, size, done = i + 1, 0, []
 
 
+def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: tuple[bytes, ...],
+                    pattern: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(vocabulary, pattern)
+    return _convert(batches, "text", "ids", lambda text: encoder.encode(text or ""))
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+    def text_of(ids):
+        return None if ids is None else b"".join(map(vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+    copied = (batch.append_column("packed", batch.column("ids")) for batch in batches)
+    return _convert(copied, "packed", "bytes", text_of)
+
+
+def _vocabulary(docs: DataFrame, rank_file: str):
+    """The vocabulary, read where this is called, as one broadcast."""
+    return docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file)))
+
+
 def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, ids) of every row of ``docs``: the text's token ids as packed
     little-endian unsigned 32-bit integers.
 
-    A NULL or empty text has no ids. Repeated rows stay repeated and other columns are
-    ignored. The vocabulary (read where this is called) travels as one broadcast.
+    A NULL or empty text has no ids. Repeated rows stay repeated and other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file)))
-
-    def run(batches):
-        encoder = _encoder(vocabulary.value, pattern)
-        return _convert(batches, "text", "ids", lambda text: encoder.encode(text or ""))
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    shared = _vocabulary(docs, rank_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encode_batches(batches, shared.value, pattern), "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -142,23 +156,22 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     NULL ids give NULL. An id outside the vocabulary is an error.
     """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(tuple(read_ranks(rank_file)))
-
-    def run(batches):
-        pieces = vocabulary.value
-
-        def text_of(ids):
-            return None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    shared = _vocabulary(encoded, rank_file)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decode_batches(batches, shared.value), "doc_id long, ids binary, bytes binary")
 
-        return _convert(batches, "packed", "bytes", text_of)
 
-    return encoded.select("doc_id", "ids", F.col("ids").alias("packed")).mapInArrow(
-        run, "doc_id long, ids binary, bytes binary")
+def round_trip(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode(encode(docs))`` by one Python process for each task instead of two."""
+    shared = _vocabulary(docs, rank_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decode_batches(_encode_batches(batches, shared.value, pattern), shared.value),
+        "doc_id long, ids binary, bytes binary")
 
 
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes of every document."""
-    return decode(encode(docs, rank_file), rank_file).select(
+    return round_trip(docs, rank_file).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 

@@ -39,6 +39,8 @@ def test_documents(spark, reference):
         expected.append((i if i != 9 else 8, len(ids), hashlib.sha256(packed).hexdigest(),
                          hashlib.sha256((text or "").encode()).hexdigest()))
     assert sorted(map(tuple, rows)) == sorted(expected)
+    apart = tokens.decode(tokens.encode(docs, RANKS), RANKS)
+    assert sorted(map(tuple, apart.collect())) == sorted(map(tuple, tokens.round_trip(docs, RANKS).collect()))
 
 
 def test_no_documents_and_no_id(spark):
