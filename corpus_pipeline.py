@@ -19,49 +19,53 @@ from chairside.session import fresh_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject. Texts that are NULL or empty
+    are judged like any other."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality.score(docs, quality.train(quality.training_rows(docs, labels)))
-    return scored.filter(F.col("score") >= quality.REJECT_BELOW).select(docs.columns)
+    score = quality.scorer(spark, quality.train(quality.training_rows(docs, labels)))
+    return docs.filter(score("text") >= quality.REJECT_BELOW)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without line runs seen before; those that were nothing else go."""
-    cleaned = lines.delete_repeated_runs(docs)
-    return (cleaned.filter((F.col("n_deleted") == 0) | (F.col("text") != ""))
-            .withColumn("n_chars", F.when(F.col("n_deleted") == 0, F.col("n_chars"))
-                        .otherwise(F.char_length("text").cast("long")))
-            .select(docs.columns))
+    """Documents without line runs seen before; those that were nothing else go. ``n_chars``,
+    if there is such a column, is counted anew for texts that changed."""
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
+    cleaned = lines.delete_repeated_runs(docs.select("doc_id", "text", others))
+    changed = F.col("n_deleted") > 0
+    columns = {name: F.col("others")[name] for name in docs.columns if name != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
+    return cleaned.filter(~changed | (F.col("text") != "")).select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``_key`` of id and text, as ids may be missing or repeat."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    """Each row of ``docs`` as ``row``, under a ``key`` of id and text, as ids may be missing or repeat."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of every group of near copies, that with the smallest id; a missing id comes
     last. Rows with the same id and text are copies even without any words."""
     keyed = _keyed(docs)
-    groups = similar.similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_key"), "component_id").distinct()
-    kept = (keyed.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key")))
-    return keyed.join(kept.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    groups = similar.similar_groups(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("key"), "component_id").distinct()
+    kept = (keyed.select("key", "row.doc_id").distinct().join(groups, "key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")))
+    return keyed.join(kept.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark question, not even with other values."""
     keyed = _keyed(docs)
-    found = leaks.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"),
+    found = leaks.find_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"),
                              spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the digest of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE)
-    decoded = tokens.decode(tokens.encode(docs, path), path)
+    decoded = tokens.round_trip(docs, path)
     return decoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("bytes", 256).alias("text_sha256"))
 
