@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.agg import count_if
-from chairside.functions.clock import MICROS_PER_DAY, date_lit, today, utc_date
+from chairside.functions.clock import MICROS_PER_DAY, date_lit, month_key, today, utc_date
 from chairside.functions.rules import BIRTHDAY_CODE_PREFIX, BIRTHDAY_PERCENT, BIRTHDAY_VALID_DAYS
 from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
@@ -85,7 +85,7 @@ def mail_conversions(email_logs: DataFrame, bookings: DataFrame) -> DataFrame:
                 .filter((F.col("after") == 1) & (F.col("at") < F.col("mail.sent_at") + F.expr("INTERVAL 720 HOURS")))
                 .groupBy(F.col("mail.log_id").alias("log_id"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("status") == "completed", F.col("price"))).alias("paid")))
-    return (mails.join(credited, "log_id", "left").groupBy("type", F.date_format("sent_at", "yyyy-MM").alias("month"))
+    return (mails.join(credited, "log_id", "left").groupBy("type", month_key(utc_date(F.col("sent_at"))).alias("month"))
             .agg(F.count(F.lit(1)).alias("mails"), F.count("n").alias("booked"),
                  F.coalesce(F.sum("n"), F.lit(0)).alias("bookings"),
                  F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))

@@ -35,7 +35,7 @@ class CardMachine(Machine):
                 "balance0": pdf["balance0"].fillna(0).to_numpy(dtype=np.int64),
                 "status0": pdf["status0"].to_numpy(dtype=object),
                 "amount": pdf["amount_cents"].to_numpy(dtype=np.int64),
-                "expired": pdf["expired"].fillna(False).to_numpy(dtype=bool)}
+                "expired": pdf["expired"].to_numpy(dtype=bool)}
 
     def outputs(self, n):
         return {"decision": np.empty(n, dtype=object), "balance_cents": np.zeros(n, dtype=np.int64),
@@ -138,7 +138,7 @@ def redemption_decisions(cards: DataFrame, requests: DataFrame) -> DataFrame:
                .join(card_cols, "code", "left")
                .select(F.coalesce(F.col("card_id"), -F.col("seq") - 1).alias("replay_key"), "seq", "card_id",
                        "pre_reason", "balance0", "status0", F.coalesce(cents("amount"), F.lit(0)).alias("amount_cents"),
-                       (F.col("expires_on") < utc_date(F.col("ts"))).alias("expired")))
+                       F.coalesce(F.col("expires_on") < utc_date(F.col("ts")), F.lit(False)).alias("expired")))
     return replay(checked, "replay_key", "seq", CardMachine(), REDEMPTION_SCHEMA).select(
         "seq", "card_id", "decision", from_cents("balance_cents").alias("balance_after"), "status_after")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
+from chairside.sources.versions import overlay
 
 SLOT_KEY = ["staff_id", "slot_date", "slot_time"]
 
@@ -96,13 +97,12 @@ FROM d LEFT JOIN f USING (seq) CROSS JOIN top
 """
 
 
-def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame, bookings: DataFrame,
+def intake_changes(requests: DataFrame, slots: DataFrame, customers: DataFrame, bookings: DataFrame,
                    services: DataFrame) -> dict[str, DataFrame]:
-    """The decisions and the snapshots intake writes: refused requests with their
-    reason, new confirmed bookings (list price of the service), the calendar with the
-    taken slots marked booked, and customers upserted by phone (latest accepted
-    request's name and e-mail, total_bookings raised by the accepted count, new
-    phones added with fresh ids)."""
+    """The decisions and all rows that they add or change: refused requests with their
+    reason, new confirmed bookings (list price of the service), taken slots marked booked,
+    and customers by phone (latest accepted request's name and e-mail, total_bookings raised
+    by the accepted count, new phones with fresh ids)."""
     # Written once to the checkpoint folder, so every output reads the same decisions.
     decisions = booking_intake(requests, slots, customers, bookings).checkpoint(eager=True)
     full = decisions.join(requests, "seq")
@@ -113,10 +113,7 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
                             "service_id", "slot_id", "booking_date", "booking_time", "customer_first",
                             "customer_last", "customer_phone", "customer_email", "price",
                             F.lit("confirmed").alias("status"), "note", F.col("ts").alias("created_at")))
-    taken = acc.select("slot_id").withColumn("_taken", F.lit(True))
-    new_slots = (slots.join(taken, "slot_id", "left")
-                 .withColumn("is_booked", F.col("is_booked") | F.coalesce("_taken", F.lit(False)))
-                 .select(*slots.columns))
+    taken = slots.join(acc.select("slot_id"), "slot_id", "left_semi").withColumn("is_booked", F.lit(True))
     per_phone = acc.groupBy(F.col("customer_phone").alias("phone")).agg(
         F.max_by(F.struct("customer_first", "customer_last", "customer_email"), "seq").alias("last"),
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.min("ts").alias("first_ts"))
@@ -124,13 +121,11 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
     # Of people registered twice under one phone, the smallest id takes the bookings.
     takers = (customers.groupBy("phone").agg(F.min("customer_id").alias("customer_id"))
               .join(per_phone, "phone").drop("phone"))
-    updated = (customers.join(takers, "customer_id", "left")
+    updated = (customers.join(takers, "customer_id")
                .withColumn("first_name", F.coalesce("last.customer_first", "first_name"))
-               .withColumn("last_name", F.when(F.col("n").isNotNull(), F.col("last.customer_last"))
-                           .otherwise(F.col("last_name")))
-               .withColumn("email", F.when(F.col("n").isNotNull(), F.col("last.customer_email"))
-                           .otherwise(F.col("email")))
-               .withColumn("total_bookings", F.coalesce("total_bookings", F.lit(0)) + F.coalesce("n", F.lit(0)))
+               .withColumn("last_name", F.col("last.customer_last"))
+               .withColumn("email", F.col("last.customer_email"))
+               .withColumn("total_bookings", F.coalesce("total_bookings", F.lit(0)) + F.col("n"))
                .select(*customers.columns))
     inserted = (per_phone.join(customers.select("phone"), "phone", "left_anti").crossJoin(F.broadcast(top))
                 .select((F.col("_top") + F.col("first_seq")).alias("customer_id"),
@@ -138,10 +133,18 @@ def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame,
                         "phone", F.col("last.customer_email").alias("email"),
                         F.col("n").cast("long").alias("total_bookings"), F.lit("new").alias("segment"),
                         F.col("first_ts").alias("created_at")))
-    return {"decisions": decisions, "rejects": rejects, "bookings": new_bookings, "slots": new_slots,
+    return {"decisions": decisions, "rejects": rejects, "bookings": new_bookings, "slots": taken,
             "customers": updated.unionByName(inserted, allowMissingColumns=True)}
 
 
+def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame, bookings: DataFrame,
+                   services: DataFrame) -> dict[str, DataFrame]:
+    """As :func:`intake_changes`, with the whole slot calendar and customers table after it."""
+    changes = intake_changes(requests, slots, customers, bookings, services)
+    return changes | {"slots": overlay(slots, changes["slots"], "slot_id"),
+                      "customers": overlay(customers, changes["customers"], "customer_id")}
+
+
 def run_booking_intake(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     outputs = intake_outputs(t.booking_requests, t.slots, t.customers, t.bookings, t.services)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chairside.functions.rules import AWARD_DEFAULT_BONUS, AWARD_TIER_BONUS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts, completions, status_change_rejects, transitions
+from chairside.session import work_root
 from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
 
@@ -33,10 +34,12 @@ done AS (SELECT * FROM t WHERE status = 'completed' AND prev_status <> 'complete
 """
 
 
-def booking_status_apply(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def booking_status_apply(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
     """Current status of every booking after its valid patches, with final price and
-    payment time from its latest completing patch, and the number of valid patches."""
-    trans = transitions(bookings, changes)
+    payment time from its latest completing patch, and the number of valid patches.
+
+    Here and below, ``trans`` may hold the transitions of ``changes`` worked out before."""
+    trans = trans or transitions(bookings, changes)
     per_booking = trans.groupBy("booking_id").agg(
         F.max_by("status", "seq").alias("last_status"),
         F.max_by(F.when(F.col("status") == "completed", F.struct(F.col("final_price").alias("fp"),
@@ -66,18 +69,18 @@ FROM b LEFT JOIN last USING (booking_id) LEFT JOIN paid USING (booking_id)
 """
 
 
-def updated_bookings(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def updated_bookings(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
     """The bookings table (one row per booking) with status, final price and payment time applied."""
-    current = booking_status_apply(bookings, changes).drop("changes")
+    current = booking_status_apply(bookings, changes, trans).drop("changes")
     keep = [c for c in bookings.columns if c not in ("status", "final_price", "paid_at")]
     return (bookings.dropDuplicates(["booking_id"]).select(*keep).join(current, "booking_id")
             .select(*bookings.columns))
 
 
-def revenue_ledger(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def revenue_ledger(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
     """Projected entries for confirmed bookings that no valid patch moves to another
     status, and an actual entry for every completion."""
-    trans = transitions(bookings, changes)
+    trans = trans or transitions(bookings, changes)
     moved = trans.filter(F.col("status") != "confirmed").select("booking_id").distinct()
     projected = (booking_facts(bookings).filter(F.col("exported_status") == "confirmed")
                  .join(moved, "booking_id", "left_anti")
@@ -98,9 +101,9 @@ SELECT booking_id, 'actual', final_price, ts, seq FROM done
 """
 
 
-def visit_interactions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def visit_interactions(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
     """One 'visit' contact-log row per completion, valued at the booking's price."""
-    return completions(transitions(bookings, changes)).select(
+    return completions(trans or transitions(bookings, changes)).select(
         "seq", "customer_id", "staff_id", F.lit("visit").alias("type"), F.col("price").alias("value"),
         F.col("booking_date").alias("interaction_date"))
 
@@ -110,8 +113,8 @@ SELECT seq, customer_id, staff_id, 'visit' AS type, price AS value, booking_date
 """
 
 
-def _completion_totals(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    done = completions(transitions(bookings, changes)).filter(F.col("customer_id").isNotNull())
+def _completion_totals(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
+    done = completions(trans or transitions(bookings, changes)).filter(F.col("customer_id").isNotNull())
     return done.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.sum("price").alias("spent"),
@@ -134,10 +137,11 @@ FROM customers c LEFT JOIN s USING (customer_id)
 """
 
 
-def customer_counters_refresh(customers: DataFrame, bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def customer_counters_refresh(customers: DataFrame, bookings: DataFrame, changes: DataFrame,
+                              trans: DataFrame | None = None) -> DataFrame:
     """Stored visit, spend and payment counters plus completions; last visit from the
     latest completion; threshold tier recomputed for customers with a completion."""
-    totals = _completion_totals(bookings, changes)
+    totals = _completion_totals(bookings, changes, trans)
     rows = customers.select("customer_id", "visit_count", "total_spent", "total_paid", "last_visit", "tier") \
         .join(totals, "customer_id", "left")
     visits = (F.coalesce("visit_count", F.lit(0)) + F.coalesce("visits", F.lit(0))).cast("bigint")
@@ -167,21 +171,28 @@ FROM r
 """
 
 
-def updated_customers(customers: DataFrame, bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole customers table with refreshed counters, payments, last visit and tier
-    written in; completions only ever add, so re-applying the same patches to the
-    original table gives the same result."""
-    fresh = customer_counters_refresh(customers, bookings, changes)
+def with_counters(customers: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The whole customers table with the counters of :func:`customer_counters_refresh` written in."""
     cols = ["visit_count", "total_spent", "total_paid", "last_visit", "tier"]
     return (customers.drop(*cols).join(fresh, "customer_id")
             .select(*customers.columns))
 
 
 def status_outputs(bookings: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-    """Everything applying the status patches writes: the updated bookings table, the
-    revenue ledger, the visit log and the quarantined refusals."""
-    return {"bookings": updated_bookings(bookings, changes), "revenue_ledger": revenue_ledger(bookings, changes),
-            "visit_log": visit_interactions(bookings, changes), "rejects": status_change_rejects(bookings, changes)}
+    """Everything applying the status patches writes: the current status of each booking, the
+    updated bookings table, the revenue ledger, the visit log and the quarantined refusals."""
+    # Written once to the checkpoint folder, so every output reads the same transitions.
+    trans = transitions(bookings, changes).checkpoint(eager=True)
+    return {"result": booking_status_apply(bookings, changes, trans), "bookings": updated_bookings(bookings, changes, trans),
+            "revenue_ledger": revenue_ledger(bookings, changes, trans),
+            "visit_log": visit_interactions(bookings, changes, trans), "rejects": status_change_rejects(bookings, changes)}
+
+
+def updated_customers(customers: DataFrame, bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole customers table with refreshed counters, payments, last visit and tier;
+    completions only ever add, so re-applying the same patches to the original table gives
+    the same result."""
+    return with_counters(customers, customer_counters_refresh(customers, bookings, changes))
 
 
 def award_points(bookings: DataFrame, changes: DataFrame, customers: DataFrame, services: DataFrame) -> DataFrame:
@@ -284,8 +295,8 @@ def run_status_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def run_booking_status_apply(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    outputs = status_outputs(t.bookings, t.status_changes)
-    return save_outputs(spark, "booking-status", outputs | {"result": booking_status_apply(t.bookings, t.status_changes)}, "result")
+    work_root(spark)
+    return save_outputs(spark, "booking-status", status_outputs(t.bookings, t.status_changes), "result")
 
 
 def run_status_change_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -310,8 +321,9 @@ def run_customer_payments(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_counters_refresh(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    outputs = {"counters": customer_counters_refresh(t.customers, t.bookings, t.status_changes),
-               "customers": updated_customers(t.customers, t.bookings, t.status_changes)}
+    work_root(spark)
+    counters = customer_counters_refresh(t.customers, t.bookings, t.status_changes).checkpoint(eager=True)
+    outputs = {"counters": counters, "customers": with_counters(t.customers, counters)}
     return save_outputs(spark, "customer-counters", outputs, "counters")
 
 

@@ -54,28 +54,38 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: list[str]) -> DataF
     return table.unionByName(new.select(*cols)).unionByName(rows.filter(~keyed).select(*cols))
 
 
-def delete_customers(customers: DataFrame, ids: DataFrame, bookings: DataFrame, reviews: DataFrame,
-                     points_requests: DataFrame) -> dict[str, DataFrame]:
+# What becomes of the rows that name a deleted customer.
+ON_DELETE = {"reviews": "cascade", "points_requests": "cascade", "points_accounts": "cascade", "points_entries": "cascade",
+             "email_logs": "set null"}
+
+
+def delete_customers(customers: DataFrame, ids: DataFrame, bookings: DataFrame,
+                     **dependent: DataFrame) -> dict[str, DataFrame]:
     """Delete customers by id.
 
-    A customer who still has bookings is not deleted ('blocked_by_bookings'); ids
-    that match no customer are 'unknown'. Deleting cascades to the customer's reviews
-    and loyalty points entries. Returns per-id decisions and the new snapshots.
+    A customer who still has bookings is not deleted ('blocked_by_bookings'); ids that match
+    no customer are 'unknown'. The rows of the ``dependent`` tables, given by name, go with
+    their customer or lose only the reference, as ``ON_DELETE`` says. Returns per-id decisions
+    and the new tables.
     """
     wanted = ids.select(F.col(ids.columns[0]).alias("customer_id")).distinct()
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    booked = bookings.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct() \
-        .withColumn("_booked", F.lit(True))
+    # Bookings are narrowed to the wanted customers first, so few ids are made distinct.
+    booked = (bookings.select("customer_id").join(wanted, "customer_id", "left_semi").distinct()
+              .withColumn("_booked", F.lit(True)))
     decided = (wanted.join(known, "customer_id", "left").join(booked, "customer_id", "left")
                .select("customer_id", F.when(F.col("_known").isNull(), "unknown")
                        .when(F.col("_booked"), "blocked_by_bookings").otherwise("deleted").alias("decision")))
     gone = decided.filter(F.col("decision") == "deleted").select("customer_id")
-    return {
-        "decisions": decided,
-        "customers": customers.join(gone, "customer_id", "left_anti"),
-        "reviews": reviews.join(gone, "customer_id", "left_anti"),
-        "points_requests": points_requests.join(gone, "customer_id", "left_anti"),
-    }
+
+    def without(name: str, rows: DataFrame) -> DataFrame:
+        if ON_DELETE[name] == "cascade":
+            return rows.join(gone, "customer_id", "left_anti").select(*rows.columns)
+        kept = rows.join(gone.withColumn("_gone", F.lit(True)), "customer_id", "left")
+        return kept.withColumn("customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))).select(*rows.columns)
+
+    return {"decisions": decided, "customers": customers.join(gone, "customer_id", "left_anti")} | {
+        name: without(name, rows) for name, rows in dependent.items()}
 
 
 # Create requests: required fields and the defaults the application fills in.

@@ -76,12 +76,13 @@ def service_ratings(services: DataFrame, reviews: DataFrame, bookings: DataFrame
            .agg(F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("rating_sum"),
                 _mean_or_zero("rating").alias("avg_rating"),
                 _mean_or_zero("service_rating").alias("avg_service_rating")))
-    exact = F.col("rating_sum").cast("decimal(38,0)") / F.col("reviews").cast("decimal(38,0)")
+    # Half up in whole numbers, so that nothing is rounded before.
+    tenths = F.expr("(20 * rating_sum + reviews) div (2 * reviews)")
     return (services.select("service_id").join(per, "service_id", "left")
             .select("service_id", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
                     F.coalesce("avg_rating", F.lit(0.0)).alias("avg_rating"),
                     F.coalesce("avg_service_rating", F.lit(0.0)).alias("avg_service_rating"),
-                    F.coalesce(F.round(exact, 1), F.lit(0)).cast("decimal(3,1)").alias("rating_display")))
+                    F.coalesce(tenths / 10, F.lit(0)).cast("decimal(3,1)").alias("rating_display")))
 
 
 SERVICE_RATINGS_SQL = """

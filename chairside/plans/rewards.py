@@ -22,8 +22,12 @@ LEDGER_SCHEMA = ("seq long, customer_id long, decision string, history_points lo
                  "available_points long, redeemed_points long")
 
 
+BALANCES = ["total_points", "available_points", "redeemed_points"]
+
+
 class PointsMachine(Machine):
-    """One customer's account: total, available and redeemed points, opening at 0.
+    """One customer's account: total, available and redeemed points, opening at 0 or at the
+    balances that come with the rows.
     An earn adds to total and available (negative earns are corrections); a
     redemption needs enough available points and moves them to redeemed.
 
@@ -37,7 +41,8 @@ class PointsMachine(Machine):
         return {"seq": pdf["seq"].to_numpy(dtype=np.int64), "customer_id": pdf["customer_id"].to_numpy(dtype=np.int64),
                 "pre": pdf["pre_reason"].to_numpy(dtype=object), "has_pre": has_pre,
                 "points": pdf["points"].fillna(0).to_numpy(dtype=np.int64),
-                "earn": ~has_pre & (kind == "earn"), "redeem": ~has_pre & (kind == "redeem")}
+                "earn": ~has_pre & (kind == "earn"), "redeem": ~has_pre & (kind == "redeem"),
+                "opening": pdf[BALANCES].to_numpy(dtype=np.int64) if BALANCES[0] in pdf else None}
 
     def outputs(self, n):
         return {"decision": np.empty(n, dtype=object), "history": np.zeros(n, dtype=np.int64),
@@ -45,7 +50,7 @@ class PointsMachine(Machine):
                 "available": np.empty(n, dtype=np.int64), "redeemed": np.empty(n, dtype=np.int64)}
 
     def start(self, cols, i):
-        return 0, 0, 0
+        return (0, 0, 0) if cols["opening"] is None else tuple(cols["opening"][i].tolist())
 
     def process(self, state, c, lo, hi, out):
         if hi - lo <= self.short_run:
@@ -124,9 +129,10 @@ def checked_points_requests(requests: DataFrame) -> DataFrame:
     return requests.select("seq", "customer_id", "kind", "points", "discount_amount").withColumn("pre_reason", pre)
 
 
-def points_ledger(requests: DataFrame) -> DataFrame:
+def points_ledger(requests: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Decision per points request, replayed per customer in seq order, with the
-    signed history entry and the balances after the request.
+    signed history entry and the balances after the request. Accounts open at 0, or at
+    the balances in ``opening`` (customer_id and the three balances).
 
     Refusals, first that applies: missing field (customer NULL, points NULL or 0),
     kind not exactly 'earn' or 'redeem', a redemption whose (points, discount) is not
@@ -138,6 +144,8 @@ def points_ledger(requests: DataFrame) -> DataFrame:
         *[F.lit(None).cast("long").alias(c) for c in
           ("history_points", "total_points", "available_points", "redeemed_points")])
     known = rows.filter(F.col("customer_id").isNotNull()).select("seq", "customer_id", "kind", "points", "pre_reason")
+    if opening is not None:
+        known = known.join(opening, "customer_id", "left").fillna(0, BALANCES)
     return replay(known, "customer_id", "seq", PointsMachine(), LEDGER_SCHEMA).unionByName(nobody)
 
 
@@ -148,12 +156,12 @@ def final_balances(ledger: DataFrame) -> DataFrame:
             .select("customer_id", "b.*"))
 
 
-def ledger_outputs(requests: DataFrame) -> dict[str, DataFrame]:
+def ledger_outputs(requests: DataFrame, opening: DataFrame | None = None) -> dict[str, DataFrame]:
     """The replay's decisions and the tables it writes: points history (accepted rows),
     balances per customer, issued discount codes and quarantined refusals."""
     # Written once to the checkpoint folder, so every output reads the same decisions
     # and the replay runs once.
-    ledger = points_ledger(requests).checkpoint(eager=True)
+    ledger = points_ledger(requests, opening).checkpoint(eager=True)
     return {"decisions": ledger, "history": points_history(requests, ledger), "balances": final_balances(ledger),
             "codes": issue_discount_codes(requests, ledger),
             "rejects": ledger.filter(F.col("decision") != "accepted").join(requests, ["seq", "customer_id"])

@@ -1,10 +1,9 @@
 """Raw-load audit: rule violations per table and rule, with the offending rows.
 
 The rules restate the application's table constraints (NOT NULL, UNIQUE, CHECK,
-FOREIGN KEY) plus the request-body checks of the change tables. Each row gets
-the list of rules it breaks in one pass per table (foreign keys and uniqueness
-by joins against key tables), so the counts and the quarantine come from the
-same flags.
+FOREIGN KEY) plus the request-body checks of the change tables. The rows that
+break a rule are written with the rules they break, and the counts come from
+these written rows.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 
 from chairside.functions.clock import minute_of_day
 from chairside.functions.rules import BOOKING_STATUSES
+from chairside.session import fresh_folder
+from chairside.sources.snapshot import write_tables
 from chairside.sources.tables import SCHEMAS_DDL, Tables
 
 
@@ -116,29 +117,6 @@ RULES = {
 }
 
 
-def flag_violations(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
-    """Rows of one table with ``violations``: the names of the rules each row breaks."""
-    rules = RULES[name]
-    flags: list[Column] = [F.when(cond, F.lit(rule)) for rule, cond in _row_rules(name)]
-    names: list[str] = [rule for rule, _ in _row_rules(name)]
-    rows = df
-    for i, key in enumerate(rules["unique"]):
-        rule = f"unique:{'+'.join(key)}"
-        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-        dup = (df.filter(present).groupBy(*key).count().filter(F.col("count") > 1).select(*key, F.lit(True).alias(f"_dup{i}")))
-        rows = rows.join(dup, key, "left")
-        names.append(rule)
-        flags.append(F.when(F.col(f"_dup{i}"), F.lit(rule)))
-    for i, (col, (parent, pkey)) in enumerate(rules["fk"].items()):
-        rule = f"foreign_key:{col}"
-        keys = tables[parent].select(F.col(pkey).alias(col)).distinct().withColumn(f"_fk{i}", F.lit(True))
-        rows = rows.join(keys, col, "left")
-        names.append(rule)
-        flags.append(F.when(F.col(col).isNotNull() & F.col(f"_fk{i}").isNull(), F.lit(rule)))
-    flagged = rows.withColumn("violations", F.filter(F.array(*flags), lambda x: x.isNotNull()))
-    return flagged.select(*df.columns, "violations"), names
-
-
 def _row_rules(name: str) -> list[tuple[str, Column]]:
     """(rule, condition that flags a violation) for the row-level rules of a table."""
     rules = RULES[name]
@@ -147,44 +125,44 @@ def _row_rules(name: str) -> list[tuple[str, Column]]:
     return out
 
 
-def violation_counts(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, rule, violations) of one table.
+def rule_names(name: str) -> list[str]:
+    """All rules of a table: on single rows, on repeated keys and on references."""
+    return ([rule for rule, _ in _row_rules(name)] + [f"unique:{'+'.join(key)}" for key in RULES[name]["unique"]]
+            + [f"foreign_key:{col}" for col in RULES[name]["fk"]])
 
-    Row rules are one conditional aggregate over the table; a uniqueness rule counts
-    the rows of repeated keys from the key columns alone; a foreign-key rule counts
-    the child values missing from the parent's keys with an anti-join on that one
-    column. No rule joins whole rows.
-    """
-    parts = []
-    row_rules = _row_rules(name)
-    if row_rules:
-        agg = df.agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, cond) in enumerate(row_rules)])
-        parts.append(agg.select(F.explode(F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.col(f"c{i}").cast("bigint").alias("violations"))
-            for i, (rule, _) in enumerate(row_rules)])).alias("r")).select("r.*"))
-    for key in RULES[name]["unique"]:
-        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-        dups = (df.select(*key).filter(present).groupBy(*key).count().filter(F.col("count") > 1)
-                .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations")))
-        parts.append(dups.select(F.lit(f"unique:{'+'.join(key)}").alias("rule"), "violations"))
-    for col, (parent, pkey) in RULES[name]["fk"].items():
-        keys = tables[parent].select(F.col(pkey).alias(col)).distinct()
-        missing = (df.select(col).filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-                   .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
-        parts.append(missing.select(F.lit(f"foreign_key:{col}").alias("rule"), "violations"))
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.select(F.lit(name).alias("table"), "rule", "violations")
 
+def quarantine(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """The rows of one table that break at least one rule, with ``violations``, the names of
+    the rules they break.
 
-def raw_load_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts per (table, rule), zero counts included."""
-    return reduce(lambda a, b: a.unionByName(b), [violation_counts(name, tables[name], tables) for name in RULES])
+    Repeated keys and references to nothing are found from their columns alone. Only these
+    offending values meet the rows, so they can be broadcast when they are few.
+    """
+    df, rules = tables[name], RULES[name]
+    flags = [F.when(cond, F.lit(rule)) for rule, cond in _row_rules(name)]
+    rows = df
+    for i, key in enumerate(rules["unique"]):
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+        repeated = df.select(*key).filter(present).groupBy(*key).count().filter("count > 1")
+        rows = rows.join(repeated.select(*key, F.lit(True).alias(f"_repeated{i}")), key, "left")
+        flags.append(F.when(F.col(f"_repeated{i}"), F.lit(f"unique:{'+'.join(key)}")))
+    for i, (col, (parent, pkey)) in enumerate(rules["fk"].items()):
+        missing = (df.select(col).filter(F.col(col).isNotNull()).distinct()
+                   .join(tables[parent].select(F.col(pkey).alias(col)), col, "left_anti"))
+        rows = rows.join(missing.withColumn(f"_missing{i}", F.lit(True)), col, "left")
+        flags.append(F.when(F.col(f"_missing{i}"), F.lit(f"foreign_key:{col}")))
+    return (rows.withColumn("violations", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+            .filter(F.size("violations") > 0).select(*df.columns, "violations"))
 
 
-def quarantine(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """The rows of one table that break at least one rule, with the rules they break."""
-    flagged, _ = flag_violations(name, tables[name], tables)
-    return flagged.filter(F.size("violations") > 0)
+def raw_load_audit(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """(table, rule, violations), zero counts included, from the offending rows of each table."""
+    broken = reduce(lambda a, b: a.unionByName(b), [
+        rows.select(F.lit(name).alias("table"), F.explode("violations").alias("rule")) for name, rows in quarantined.items()])
+    rules = broken.sparkSession.createDataFrame(
+        [(name, rule) for name in quarantined for rule in rule_names(name)], "table string, rule string")
+    counts = broken.groupBy("table", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    return rules.join(counts, ["table", "rule"], "left").fillna(0, ["violations"])
 
 
 def load_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -193,4 +171,6 @@ def load_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def run_raw_load_audit(spark: SparkSession, base: str) -> DataFrame:
-    return raw_load_audit(load_all(spark, base))
+    """Rule violations of all raw tables; the offending rows are written to a new folder."""
+    tables = load_all(spark, base)
+    return raw_load_audit(write_tables({name: quarantine(tables, name) for name in RULES}, fresh_folder(spark, "quarantine")))

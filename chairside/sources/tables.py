@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chairside.sources.text import read_text, typed_rows
+
 SCHEMAS_DDL = {
     "services": (
         "service_id BIGINT, name STRING, description STRING, price DECIMAL(18,2), duration INT, "
@@ -87,12 +89,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one raw table under its fixed schema (Parquet by default; CSV or JSON too)."""
-    reader = spark.read.schema(schema_of(name))
+    """Scan one raw table under its fixed schema (Parquet by default; CSV or JSON too).
+    Unreadable values of a CSV file are NULL; ``text.load_outputs`` reports them."""
     path = f"{base.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.format(fmt).load(path)
+        return typed_rows(read_text(spark, path, schema_of(name).names), schema_of(name)).drop("bad_columns")
+    return spark.read.schema(schema_of(name)).format(fmt).load(path)
 
 
 def unique_bookings(bookings: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ result is read back from the sink: the latest row per key, or every decided row.
 * Ratings are running sums and counts per service and staff member (a streaming
   aggregation in update mode).
 * Gift-card redemptions are decided per card with the balance and status in state.
-* The access-log audit counts requests in event-time windows with a watermark, at
-  the finest window any limit uses, and rolls longer windows up when read.
+* The access-log audit keeps the distinct log rows in a table by day. Each batch counts
+  the windows it touches anew, at the finest window any limit uses, so late and repeated
+  rows only correct counts. Longer windows are rolled up when read.
+
+Files are read in the order of their modification times; those of equal age have no order.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from math import gcd
 
@@ -35,13 +38,13 @@ from chairside.functions.clock import utc_date
 from chairside.functions.rules import BOOKING_STATUSES, RATE_LIMITS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts
+from chairside.operators.fold import from_cents
 from chairside.plans.gift_cards import CardMachine
 from chairside.plans.rewards import LEDGER_SCHEMA, PointsMachine, checked_points_requests
 from chairside.plans.traffic import window_start
 from chairside.session import fresh_folder
-from chairside.sources.tables import Tables, schema_of
-
-WATERMARK = "12 hours"
+from chairside.sources.tables import SCHEMAS_DDL, Tables, schema_of
+from chairside.sources.versions import latest, overlay, read_batches, write_batch
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -53,16 +56,22 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.parquet(f"{base.rstrip('/')}/{{{name}.parquet}}")
 
 
-def _write_batches(sink: str):
+def _write_batches(sink: str, then: Callable[[DataFrame, int], None] | None = None):
     def write(df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink))
+        if then:
+            # The rows as written, so that no state is touched twice.
+            written = read_batches(df.sparkSession, sink, df.schema.toDDL()).filter(F.col("batch_id") == batch_id)
+            then(written.drop("batch_id"), batch_id)
     return write
 
 
-def _run(stream: DataFrame, work: str, mode: str):
-    return (stream.writeStream.foreachBatch(_write_batches(f"{work}/sink"))
+def _run(stream: DataFrame, work: str, mode: str, then: Callable[[DataFrame, int], None] | None = None):
+    """Start a stream whose batches are written to ``work``; ``then`` derives further tables
+    from each batch as written."""
+    return (stream.writeStream.foreachBatch(_write_batches(f"{work}/sink", then))
             .option("checkpointLocation", f"{work}/checkpoint")
             .outputMode(mode).trigger(availableNow=True).start())
 
@@ -105,9 +114,9 @@ def snapshot_sink(spark: SparkSession, work: str, schema: str, keys: list[str])
     and skip the batches before. Nothing is deleted; writing the same snapshot twice
     only repeats identical rows, which reads resolve to one."""
     sink = f"{work}/sink"
-    latest = _latest(spark, sink, schema, keys)
-    upto = latest.agg(F.max("batch_id").alias("upto"))  # one row
-    (latest.crossJoin(F.broadcast(upto)).write.mode("append").partitionBy("upto")
+    rows = _latest(spark, sink, schema, keys)
+    upto = rows.agg(F.max("batch_id").alias("upto"))  # one row
+    (rows.crossJoin(F.broadcast(upto)).write.mode("append").partitionBy("upto")
      .parquet(f"{sink}-snapshots"))
 
 
@@ -146,7 +155,7 @@ def valid_change_stream(changes: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def start_booking_histories(spark: SparkSession, source_base: str, tables_base: str, work: str,
-                            max_files: int | None = None):
+                            max_files: int | None = None, then: Callable[[DataFrame, int], None] | None = None):
     """Start (or resume from ``work``) the per-booking history stream; returns the query.
 
     A streaming aggregation keeps each booking's valid patches in the state store
@@ -161,13 +170,13 @@ def start_booking_histories(spark: SparkSession, source_base: str, tables_base:
     lists = valid.groupBy("booking_id").agg(
         F.first("exported_status").alias("exported_status"),
         F.collect_list(F.struct("seq", "status", "final_price", "ts_us")).alias("changes"))
-    return _run(lists, work, "update")
+    return _run(lists, work, "update", then)
 
 
 def booking_histories(spark: SparkSession, work: str) -> DataFrame:
     """Per booking: patches in seq order, current status, payment and completions."""
-    latest = _latest(spark, f"{work}/sink", HISTORY_SCHEMA, ["booking_id"])
-    ordered = latest.withColumn("changes", F.array_sort(F.array_distinct("changes")))
+    lists = _latest(spark, f"{work}/sink", HISTORY_SCHEMA, ["booking_id"])
+    ordered = lists.withColumn("changes", F.array_sort(F.array_distinct("changes")))
     n = F.size("changes")
     idx = F.sequence(F.lit(0), n - 1)
     with_prev = F.transform(idx, lambda i: F.struct(
@@ -202,19 +211,46 @@ def booking_status_result(spark: SparkSession, work: str, tables_base: str) -> D
                     F.coalesce("changes_n", F.lit(0)).cast("bigint").alias("changes")))
 
 
-def customer_rollup_result(spark: SparkSession, work: str, tables_base: str) -> DataFrame:
+ROLLUP_SCHEMA = f"{SCHEMAS_DDL['customers']}, completions long"
+
+
+def start_customer_rollup(spark: SparkSession, source_base: str, tables_base: str, work: str, max_files: int | None = None):
+    """Keep the customers table current as completions arrive: every batch writes the rows of
+    the customers whose bookings it touches, with counters worked out from all completions so
+    far. So a batch that runs again, or a late patch, can't count anything twice."""
+    customers = Tables(spark, tables_base).customers
+    facts = _static(spark, work, "customer_bookings", lambda: booking_facts(Tables(spark, tables_base).bookings)
+                    .filter("customer_id is not null").select("booking_id", "customer_id", "price", "booking_date"))
+
+    def upsert(histories: DataFrame, batch: int) -> None:
+        touched = facts.join(histories.select("booking_id"), "booking_id").select("customer_id").distinct()
+        own = facts.join(touched, "customer_id", "left_semi")
+        done = _history_completions(booking_histories(spark, work)).join(own, "booking_id")
+        per = done.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("completions"), F.sum("price").alias("spent"), F.sum("final_price").alias("paid"),
+            F.max_by("booking_date", "seq").alias("visited"))
+        rows = customers.join(touched, "customer_id", "left_semi").join(per, "customer_id", "left").fillna(0, ["completions"])
+        visits = F.coalesce("visit_count", F.lit(0)) + F.col("completions")
+        spent = (F.coalesce("total_spent", F.lit(0)) + F.coalesce("spent", F.lit(0))).cast("decimal(18,2)")
+        paid = (F.coalesce("total_paid", F.lit(0)) + F.coalesce("paid", F.lit(0))).cast("decimal(18,2)")
+        fresh = {"visit_count": visits, "total_spent": spent, "total_paid": paid, "last_visit": F.coalesce("visited", "last_visit"),
+                 "tier": F.when(F.col("completions") > 0, threshold_tier(visits, spent)).otherwise(F.col("tier"))}
+        write_batch(rows.select(*(fresh.get(name, F.col(name)).alias(name) for name in customers.columns), "completions"),
+                    f"{work}/customers", batch)
+
+    return start_booking_histories(spark, source_base, tables_base, work, max_files, upsert)
+
+
+def rolled_up_customers(spark: SparkSession, work: str, tables_base: str) -> DataFrame:
+    """The customers table as the batches so far left it."""
+    changed = latest(read_batches(spark, f"{work}/customers", ROLLUP_SCHEMA), "customer_id")
+    return overlay(Tables(spark, tables_base).customers, changed, "customer_id")
+
+
+def customer_rollup_result(spark: SparkSession, work: str) -> DataFrame:
     """Visits, spend, last visit and threshold tier of customers with a completion."""
-    t = Tables(spark, tables_base)
-    done = _history_completions(booking_histories(spark, work)).join(
-        booking_facts(t.bookings).select("booking_id", "customer_id", "price", "booking_date"), "booking_id") \
-        .filter(F.col("customer_id").isNotNull())
-    per = done.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"),
-                                          F.max_by("booking_date", "seq").alias("last_visit"))
-    rows = per.join(t.customers.select("customer_id", "visit_count", "total_spent"), "customer_id")
-    visits = (F.coalesce("visit_count", F.lit(0)) + F.col("n")).cast("bigint")
-    spent = (F.coalesce("total_spent", F.lit(0)) + F.col("spent")).cast("decimal(18,2)")
-    return rows.select("customer_id", visits.alias("visit_count"), spent.alias("total_spent"), "last_visit",
-                       threshold_tier(visits, spent).alias("tier"))
+    changed = latest(read_batches(spark, f"{work}/customers", ROLLUP_SCHEMA), "customer_id")
+    return changed.filter("completions > 0").select("customer_id", "visit_count", "total_spent", "last_visit", "tier")
 
 
 STREAM_CUSTOMER_ROLLUP_SQL = """
@@ -271,8 +307,8 @@ def start_ratings(spark: SparkSession, source_base: str, tables_base: str, work:
 
 
 def ratings_result(spark: SparkSession, work: str) -> DataFrame:
-    latest = _latest(spark, f"{work}/sink", RATINGS_SCHEMA, ["by", "id"])
-    return latest.select("by", "id", "reviews", *[
+    sums = _latest(spark, f"{work}/sink", RATINGS_SCHEMA, ["by", "id"])
+    return sums.select("by", "id", "reviews", *[
         (F.col(f"sum_{s}").cast("double") / F.when(F.col(f"n_{s}") > 0, F.col(f"n_{s}"))).alias(f"avg_{s}")
         for s in SCORES])
 
@@ -295,7 +331,10 @@ FROM k GROUP BY "by", id
 # Gift-card redemptions -----------------------------------------------------------------
 
 CARD_STATE = "balance_cents long, status string, last_seq long"
-CARD_OUT = "seq long, card_id long, decision string, balance_cents long, status_after string"
+USAGE = "usage_id long, card_id long, booking_id long, amount_used decimal(18,2), used_at timestamp"
+CARD_REQUEST = ["booking_id", "amount_cents", "ts"]
+CARD_OUT = ("seq long, card_id long, decision string, balance_cents long, status_after string, "
+            "booking_id long, amount_cents long, ts timestamp")
 
 
 def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -322,7 +361,8 @@ def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         parts.append(machine.finish(cols, out))
         last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
     state.update((int(balance), status, int(last_seq)))
-    yield parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    decided = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    yield decided.merge(batch[["seq", *CARD_REQUEST]], on="seq", how="left")
 
 
 def start_gift_card_balances(spark: SparkSession, source_base: str, tables_base: str, work: str,
@@ -340,17 +380,28 @@ def start_gift_card_balances(spark: SparkSession, source_base: str, tables_base:
     unknown = checked.filter(F.col("card_id").isNull()).select(
         "seq", F.lit(None).cast("long").alias("card_id"), F.coalesce("pre_reason", F.lit("unknown_code")).alias("decision"),
         F.lit(None).cast("long").alias("balance_cents"), F.lit(None).cast("string").alias("status_after"))
+
+    def log_usage(decided: DataFrame, batch: int) -> None:
+        write_batch(decided.filter("decision = 'accepted'").select(
+            F.col("seq").alias("usage_id"), "card_id", "booking_id", from_cents("amount_cents").alias("amount_used"),
+            F.col("ts").alias("used_at")), f"{work}/usage", batch)
+
     known = checked.filter(F.col("card_id").isNotNull()).select(
-        "seq", "card_id", "pre_reason", "balance0", "status0",
+        "seq", "card_id", "booking_id", "ts", "pre_reason", "balance0", "status0",
         F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0)).alias("amount_cents"),
-        (F.col("expires_on") < utc_date(F.col("ts"))).alias("expired"))
+        F.coalesce(F.col("expires_on") < utc_date(F.col("ts")), F.lit(False)).alias("expired"))
     decided = known.groupBy("card_id").applyInPandasWithState(
         _card_fold, CARD_OUT, CARD_STATE, "append", GroupStateTimeout.NoTimeout)
-    q1 = _run(decided, f"{work}/known", "append")
+    q1 = _run(decided, f"{work}/known", "append", log_usage)
     q2 = _run(unknown, f"{work}/unknown", "append")
     return [q1, q2]
 
 
+def gift_card_usage(spark: SparkSession, work: str) -> DataFrame:
+    """The usage log: one row per redemption accepted so far."""
+    return read_batches(spark, f"{work}/usage", USAGE).drop("batch_id")
+
+
 def gift_card_balances_result(spark: SparkSession, work: str) -> DataFrame:
     rows = _read_sink(spark, f"{CARD_OUT}, batch_id long", f"{work}/known/sink", f"{work}/unknown/sink")
     return rows.select("seq", "card_id", "decision",
@@ -416,30 +467,40 @@ def _base_window(limits: dict) -> int:
 
 
 def start_rate_limit_audit(spark: SparkSession, source_base: str, work: str, max_files: int | None = None,
-                           watermark: str = WATERMARK, limits: dict | None = None):
-    """Count requests per scope, client and base window (one minute for the default
-    limits) in one streaming aggregation: identical rows are dropped within the
-    watermark, and windows behind the watermark leave the state store. Longer scope
-    windows are unions of base windows and are summed when the result is read."""
+                           limits: dict | None = None):
+    """Count requests per scope, client and base window (one minute for the default limits).
+
+    Every batch adds its distinct rows to a table by day, then counts the windows it touches
+    anew from all rows there, so a row counts once however often and however late it arrives.
+    A batch reads only the days it has rows of."""
     limits = limits or RATE_LIMITS
     base = _base_window(limits)
-    log = read_stream(spark, source_base, "request_log", max_files).withWatermark("ts", watermark)
-    log = log.dropDuplicates(["ts", "client", "method", "path", "status", "bytes", "user_agent"])
+    columns = schema_of("request_log").names
     tags = [F.when(F.lit(True) if prefix is None else F.coalesce(F.col("path").startswith(prefix), F.lit(False)),
                    F.lit(scope)) for scope, (prefix, _s, _l) in limits.items()]
-    tagged = log.select("ts", "client", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("scope"))
-    counts = (tagged.groupBy("scope", "client", F.window("ts", f"{base} seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select("scope", "client", F.col("w.start").alias("window_start"), "requests"))
-    return _run(counts, work, "update")
+    window = ["day", "client", "window_start"]
+
+    def count(log: DataFrame, batch: int) -> None:
+        rows = log.dropDuplicates().withColumn("day", utc_date(F.col("ts")))
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{work}/rows/batch_id={batch}")
+        kept = (read_batches(spark, f"{work}/rows", f"{SCHEMAS_DDL['request_log']}, day date", batch + 1)
+                .withColumn("window_start", window_start(F.col("ts"), base)))
+        touched = kept.filter(F.col("batch_id") == batch).select(window).distinct()
+        tagged = (kept.join(touched, window, "left_semi").select(*columns, "window_start").dropDuplicates(columns)
+                  .select("client", "window_start", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("scope")))
+        write_batch(tagged.groupBy("scope", "client", "window_start").agg(F.count(F.lit(1)).alias("requests")),
+                    f"{work}/counts", batch)
+
+    return (read_stream(spark, source_base, "request_log", max_files).writeStream.foreachBatch(count)
+            .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
 
 def rate_limit_audit_result(spark: SparkSession, work: str, limits: dict | None = None) -> DataFrame:
     limits = limits or RATE_LIMITS
-    latest = _latest(spark, f"{work}/sink", AUDIT_SCHEMA, ["scope", "client", "window_start"])
+    counts = latest(read_batches(spark, f"{work}/counts", AUDIT_SCHEMA), "scope", "client", "window_start")
     out = None
     for scope, (_prefix, seconds, limit) in limits.items():
-        rows = (latest.filter(F.col("scope") == scope)
+        rows = (counts.filter(F.col("scope") == scope)
                 .groupBy("scope", "client", window_start(F.col("window_start"), seconds).alias("window_start"))
                 .agg(F.sum("requests").cast("bigint").alias("requests"))
                 .withColumn("excess", F.greatest(F.col("requests") - F.lit(limit), F.lit(0)).cast("bigint")))
@@ -464,8 +525,8 @@ def run_stream_booking_status(spark: SparkSession, base: str) -> DataFrame:
 def run_stream_customer_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Visit counts, spend, last visit and tier per customer, kept current as completions stream in."""
     work = fresh_folder(spark, "stream-customer-rollup")
-    _await(start_booking_histories(spark, base, base, work))
-    return customer_rollup_result(spark, work, base)
+    _await(start_customer_rollup(spark, base, base, work))
+    return customer_rollup_result(spark, work)
 
 
 def run_stream_revenue_ledger(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from chairside.plans import campaigns as c
 from chairside.plans import intake as i
 from chairside.plans import maintenance as m
 from chairside.plans import traffic as t
+from chairside.sources.tables import Tables
 from tests.support import assert_same_result, data_dir, duck
 
 CASES = [
@@ -26,7 +27,8 @@ def test_intake_has_every_decision_at_scale(spark):
     rows = i.run_booking_intake(spark, data_dir("sf0.01")).collect()
     assert {r.decision for r in rows} == {"accepted", "missing_field", "unknown_slot", "slot_taken"}
     refs = [r.booking_ref for r in rows if r.decision == "accepted"]
-    assert len(refs) == len(set(refs)) and all(len(x) == 12 for x in refs)
+    stored = {r.booking_ref for r in Tables(spark, data_dir("sf0.01")).bookings.select("booking_ref").collect()}
+    assert len(refs) == len(set(refs)) and stored.isdisjoint(refs)
 
 
 def test_email_stats_read_the_mail_log(spark):
@@ -69,12 +71,15 @@ def test_delete_customers_blocked_by_bookings(spark):
     bookings = spark.createDataFrame([(10, 1)], "booking_id long, customer_id long")
     reviews = spark.createDataFrame([(5, 2), (6, 1)], "review_id long, customer_id long")
     points = spark.createDataFrame([(1, 2), (2, None)], "seq long, customer_id long")
-    out = m.delete_customers(customers, spark.createDataFrame([(1,), (2,), (3,)], "id long"), bookings, reviews, points)
+    mails = spark.createDataFrame([(1, 2), (2, None), (3, 1)], "log_id long, customer_id long")
+    out = m.delete_customers(customers, spark.createDataFrame([(1,), (2,), (3,)], "id long"), bookings, reviews=reviews,
+                             points_requests=points, email_logs=mails)
     assert {r.customer_id: r.decision for r in out["decisions"].collect()} == \
         {1: "blocked_by_bookings", 2: "deleted", 3: "unknown"}
     assert [r.customer_id for r in out["customers"].collect()] == [1]
     assert [r.review_id for r in out["reviews"].collect()] == [6]
     assert [r.seq for r in out["points_requests"].collect()] == [2]  # a row without a customer stays
+    assert sorted(map(tuple, out["email_logs"].collect())) == [(1, None), (2, None), (3, 1)]
 
 
 def test_append_with_defaults_fills_defaults_and_refuses(spark):
