@@ -84,13 +84,16 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     next one: its last quarter is only cut off, and ``near_next`` is NULL. ``n_near`` counts
     other documents within three bits, for ids divisible by 50; it is NULL for the others.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n_chars", F.char_length("text"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The same rows and columns meet both joins below, so whole texts are shuffled once.
+    texts = every.filter("doc_id is not null")
     order = following(docs)
-    wanted = texts.groupBy("doc_id").agg(F.max("n_chars").alias("_wanted")).join(order, "doc_id")
-    heads = (texts.select(F.col("doc_id").alias("next_id"), "text")
-             .join(wanted.select("doc_id", "next_id", F.floor(F.col("_wanted") / 4).cast("int").alias("_take")), "next_id")
-             .groupBy("doc_id").agg(F.min(F.expr("left(text, _take)")).alias("_head")))
-    edited = texts.join(heads, "doc_id", "left").select(
+    takes = (texts.select("doc_id", F.char_length("text").alias("_n")).groupBy("doc_id").agg(F.floor(F.max("_n") / 4).cast("int").alias("_take"))
+             .join(order, "doc_id").select(F.col("doc_id").alias("_before"), F.col("next_id").alias("doc_id"), "_take"))
+    heads = (texts.join(takes, "doc_id").groupBy(F.col("_before").alias("doc_id"))
+             .agg(F.min(F.expr("left(text, _take)")).alias("_head")))
+    joined = texts.join(heads, "doc_id", "left").unionByName(every.filter("doc_id is null"), allowMissingColumns=True)
+    edited = joined.withColumn("n_chars", F.char_length("text")).select(
         "doc_id", "text", "n_chars", F.expr("concat(left(text, n_chars - n_chars div 4), "
                                             "coalesce(left(_head, cast(n_chars div 4 as int)), ''))").alias("_edited"))
     both = edited.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.xxhash64("text").alias("_own"),

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm.components import components
 from chairside.llm.words import WordHasher, mix, shingles
+from chairside.operators.components import component_roots
 from chairside.session import work_root
 
 RARE = 64
@@ -165,7 +165,7 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     index = _signatures(shared, percent).checkpoint()
     heads = (index.groupBy("signature").agg(F.min("node").alias("head"), F.max("node").alias("last"))
              .filter("head < last").select("signature", "head"))
-    families = components(index.join(heads, "signature").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    families = component_roots(index.join(heads, "signature").select(F.col("node").alias("a"), F.col("head").alias("b")))
     members = families.union(families.select(F.col("root").alias("node"), "root").distinct())
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     # Small families share packs of about a block; each member of a large one goes to all block pairs of its block.
@@ -214,7 +214,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     sets = (docs.select("doc_id", "text").join(open_nodes, "doc_id").select("wanted", "text")
             .mapInArrow(sets_of, "node long, n_shingles long, shingles array<long>").dropDuplicates(["node"]).checkpoint())
-    roots = components(_similar_pairs(sets, percent))
+    roots = component_roots(_similar_pairs(sets, percent))
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Only nodes with a link need their group's smallest id; the others have it already.
     smallest = (grouped.join(roots.select("root").distinct(), "root", "left_semi").groupBy("root")
