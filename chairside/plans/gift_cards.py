@@ -109,6 +109,16 @@ class CardMachine(Machine):
         out["status_after"][lo:hi] = status_after
         return balance, status
 
+    def room(self, state, c, lo, hi, out):
+        if state[1] != "active":
+            return NEVER, NEVER
+        decision, balance = out["decision"][lo:hi], out["balance_cents"][lo:hi]
+        left = balance[decision == "accepted"]
+        if left.size and left.min() == 0:
+            return 0, 0  # only this very balance empties the card here
+        short = (c["amount"][lo:hi] - balance)[decision == "insufficient_balance"]
+        return int(left.min()) - 1 if left.size else NEVER, int(short.min()) - 1 if short.size else NEVER
+
     def finish(self, cols, out):
         return pd.DataFrame({"seq": cols["seq"], "card_id": pd.array(cols["card_id"], dtype="Int64"),
                              "decision": out["decision"],

@@ -35,6 +35,8 @@ class PointsMachine(Machine):
     sum; redemption j passes when points_j - earned_j <= available at the start of
     the run - redeemed so far, a threshold that only falls as redemptions pass."""
 
+    balance = 1
+
     def prepare(self, pdf):
         has_pre = pdf["pre_reason"].notna().to_numpy()
         kind = pdf["kind"].to_numpy(dtype=object)
@@ -105,6 +107,12 @@ class PointsMachine(Machine):
         out["redeemed"][lo:hi] = redeemed + spent
         return total + int(earned[-1]), available + int(earned[-1]) - used, redeemed + used
 
+    def room(self, state, c, lo, hi, out):
+        decision, available = out["decision"][lo:hi], out["available"][lo:hi]
+        left = available[c["redeem"][lo:hi] & (decision == "accepted")]
+        short = (c["points"][lo:hi] - available)[decision == "insufficient_points"]
+        return int(left.min()) if left.size else NEVER, int(short.min()) - 1 if short.size else NEVER
+
     def finish(self, cols, out):
         return pd.DataFrame({"seq": cols["seq"], "customer_id": cols["customer_id"], "decision": out["decision"],
                              "history_points": nullable(out["history"], out["no_history"]),

@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from chairside.operators.fold import ForwardSearch
-from chairside.plans import gift_cards
+from chairside.operators.fold import ForwardSearch, replay
+from chairside.plans import gift_cards, rewards
 
 
 @settings(max_examples=200, deadline=None)
@@ -58,6 +60,29 @@ def test_one_hot_card_replays_exactly(spark):
     assert elapsed < 120
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_hot_keys_replay_in_pieces_exactly(spark, seed):
+    rng = np.random.default_rng(seed)
+    n = 3000
+    hot = np.where(rng.random(n) < 0.7, 1, rng.integers(2, 40, n))  # one key holds most rows
+    cards = pd.DataFrame({"seq": range(1, n + 1), "card_id": hot, "balance0": 30000 + hot * 10, "amount_cents": rng.integers(1, 900, n),
+                          "pre_reason": np.where(rng.random(n) < 0.05, "missing_field", None), "expired": rng.random(n) < 0.1,
+                          "status0": np.where(hot % 9 == 5, None, np.where(hot % 7 == 3, "suspended", "active"))})
+    points = pd.DataFrame({"seq": range(1, n + 1), "customer_id": hot, "kind": np.where(rng.random(n) < 0.5, "earn", "redeem"),
+                           "pre_reason": np.where(rng.random(n) < 0.05, "invalid_pair", None)})
+    points["points"] = np.where(points["kind"] == "earn", rng.integers(-50, 300 + 100 * seed, n), rng.choice([100, 200, 500, 1000], n))
+    for rows, types, machine, key, schema in (
+            (cards, "seq long, card_id long, balance0 long, amount_cents long, pre_reason string, expired boolean, status0 string",
+             gift_cards.CardMachine(), "card_id", gift_cards.REDEMPTION_SCHEMA),
+            (points, "seq long, customer_id long, kind string, pre_reason string, points long",
+             rewards.PointsMachine(), "customer_id", rewards.LEDGER_SCHEMA)):
+        df = spark.createDataFrame(rows.astype(object), types)
+        whole = sorted(replay(df, key, "seq", machine, schema).collect())
+        assert len(whole) == n
+        for hot_rows in (60, 1000):
+            assert sorted(replay(df, key, "seq", machine, schema, partitions=7, hot_rows=hot_rows).collect()) == whole
+
+
 def _run_machine(machine, pdf, key, short_run):
     machine.short_run = short_run
     cols, out = machine.prepare(pdf), machine.outputs(len(pdf))
@@ -74,8 +99,6 @@ def _run_machine(machine, pdf, key, short_run):
        balances=st.tuples(st.integers(0, 3000), st.integers(0, 3000), st.integers(0, 3000)),
        statuses=st.tuples(*[st.sampled_from(["active", "active", "suspended"])] * 3))
 def test_card_machine_paths_agree(rows, balances, statuses):
-    import pandas as pd
-
     from chairside.plans.gift_cards import CardMachine
     rows = sorted(rows, key=lambda r: r[0])
     pdf = pd.DataFrame({"seq": range(1, len(rows) + 1), "card_id": [r[0] for r in rows],
@@ -92,8 +115,6 @@ def test_card_machine_paths_agree(rows, balances, statuses):
                                st.sampled_from(["earn", "redeem"]), st.sampled_from([-40, 15, 100, 200, 500, 1000])),
                      min_size=1, max_size=300))
 def test_points_machine_paths_agree(rows):
-    import pandas as pd
-
     from chairside.plans.rewards import PointsMachine
     rows = sorted(rows, key=lambda r: r[0])
     pdf = pd.DataFrame({"seq": range(1, len(rows) + 1), "customer_id": [r[0] for r in rows],
