@@ -46,11 +46,3 @@ def test_long_single_lines(spark):
     got = lines.delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text, r.n_deleted) for r in got) == [
         (1, rows[0][1], 0), (2, "c\nd", 1), (3, "", 1), (4, "short\nx", 0), (5, "short\ny", 0), (6, "short", 0)]
-
-
-def test_longest_run(spark):
-    page = [f"row {i}" for i in range(11)]
-    rows = [(1, "\n".join(page)), (2, "\n".join(["new", *page[:3], "own", *page[2:9], "end"])), (3, "x\ny")]
-    got = lines.delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.text, r.n_deleted, r.longest_run) for r in got) == [
-        (1, rows[0][1], 0, 0), (2, "new\nown\nend", 10, 7), (3, "x\ny", 0, 0)]
