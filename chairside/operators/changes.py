@@ -54,8 +54,19 @@ def transitions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     facts = booking_facts(bookings)
     valid = checked_changes(facts, changes.select("seq", "ts", "booking_id", "status", "final_price")) \
         .filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    w = Window.partitionBy("booking_id").orderBy("seq")
-    return valid.withColumn("prev_status", F.coalesce(F.lag("status").over(w), F.col("exported_status")))
+    return _with_previous(valid, "booking_id")
+
+
+def judged_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every patch, refused ones included, with ``reject_reason``, its booking's facts and
+    ``prev_status``. The valid ones are the rows of :func:`transitions`."""
+    checked = checked_changes(booking_facts(bookings), changes)
+    return _with_previous(checked, "booking_id", F.col("reject_reason").isNull())
+
+
+def _with_previous(patches: DataFrame, *keys) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("seq")
+    return patches.withColumn("prev_status", F.coalesce(F.lag("status").over(w), F.col("exported_status")))
 
 
 def completions(trans: DataFrame) -> DataFrame:

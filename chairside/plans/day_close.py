@@ -16,10 +16,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.operators.changes import booking_facts, checked_changes, transitions
+from chairside.operators.changes import judged_changes
 from chairside.plans.gift_cards import redemption_outputs
-from chairside.plans.intake import SLOT_KEY, intake_changes
-from chairside.plans.ledgers import customer_counters_refresh, updated_bookings, with_counters
+from chairside.plans.intake import SLOT_KEY, intake_outputs
+from chairside.plans.ledgers import updated_bookings, updated_customers
 from chairside.plans.rewards import ledger_outputs
 from chairside.session import fresh_folder, work_root
 from chairside.sources.tables import SCHEMAS_DDL, Tables
@@ -30,6 +30,11 @@ BALANCES = "customer_id long, total_points long, available_points long, redeemed
 APPLIED = "source string, seq long, decision string"
 
 
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that is known to be empty when a query is planned, so joins with it fall away."""
+    return spark.createDataFrame([], schema).filter(F.lit(False))
+
+
 def _commits(spark: SparkSession, store: str) -> DataFrame | None:
     try:
         commits = spark.read.schema("version string").parquet(f"{store}/commits")
@@ -54,7 +59,7 @@ def applied_requests(spark: SparkSession, store: str) -> DataFrame:
     """(source, seq, decision) of every request that a committed close has applied."""
     commits = _commits(spark, store)
     if commits is None:
-        return spark.createDataFrame([], APPLIED)
+        return _no_rows(spark, APPLIED)
     rows = spark.read.schema(f"{APPLIED}, version string").parquet(f"{store}/applied")
     return rows.join(F.broadcast(commits), "version", "left_semi").drop("version")
 
@@ -92,20 +97,20 @@ def close_day(tables: Tables, store: str) -> DataFrame:
 
     bookings, slots, customers, cards = (stored_table(spark, store, name, getattr(tables, name))
                                          for name in ("bookings", "slots", "customers", "gift_cards"))
-    balances = stored_table(spark, store, "points_balances", spark.createDataFrame([], BALANCES), BALANCES)
+    balances = stored_table(spark, store, "points_balances", _no_rows(spark, BALANCES), BALANCES)
 
     changes = waiting["status_changes"]
-    checked = checked_changes(booking_facts(bookings).select("booking_id"), changes)
+    # Several outputs read these; they are worked out once and written to the checkpoint folder.
+    judged = judged_changes(bookings, changes).drop(
+        "service_id", "created_at", "exported_final_price", "exported_paid_at").checkpoint(eager=True)
     refused = F.when(F.col("reject_reason") == "missing_final_price", "missing_price").otherwise(F.col("reject_reason"))
-    # Several outputs read these; each is worked out once and written to the checkpoint folder.
-    trans = transitions(bookings, changes).checkpoint(eager=True)
-    counted = with_counters(customers, customer_counters_refresh(customers, bookings, changes, trans)).checkpoint(eager=True)
-    free = _freed(slots, trans)
-    intake = intake_changes(waiting["booking_requests"], free, counted, bookings, tables.services)
+    trans = judged.filter(F.col("reject_reason").isNull())
+    intake = intake_outputs(waiting["booking_requests"], _freed(slots, trans),
+                            updated_customers(customers, bookings, changes, trans), bookings, tables.services)
     redeemed = redemption_outputs(cards, waiting["gift_card_requests"])
     points = ledger_outputs(waiting["points_requests"], balances)
 
-    decisions = {"status_changes": checked.select("seq", F.coalesce(refused, F.lit("accepted")).alias("decision")),
+    decisions = {"status_changes": judged.select("seq", F.coalesce(refused, F.lit("accepted")).alias("decision")),
                  "booking_requests": intake["decisions"], "gift_card_requests": redeemed["decisions"],
                  "points_requests": points["decisions"]}
     done = spark.createDataFrame([], APPLIED)
@@ -114,12 +119,12 @@ def close_day(tables: Tables, store: str) -> DataFrame:
     version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     outputs = {
         "bookings": updated_bookings(bookings, changes, trans).unionByName(intake["bookings"].drop("slot_id"), True),
-        "slots": overlay(free, intake["slots"], "slot_id"),
-        "customers": overlay(counted, intake["customers"], "customer_id"),
+        "slots": intake["slots"], "customers": intake["customers"],
         "gift_cards": redeemed["cards"], "gift_card_usage": redeemed["usage"],
         "points_balances": overlay(balances, points["balances"], "customer_id"),
         "points_history": points["history"], "discount_codes": points["codes"],
-        "refused_status_changes": checked.filter(refused.isNotNull()).withColumn("reject_reason", refused),
+        "refused_status_changes": judged.filter(refused.isNotNull()).select(
+            "booking_id", *(name for name in changes.columns if name != "booking_id"), refused.alias("reject_reason")),
         "refused_booking_requests": intake["rejects"], "refused_gift_card_requests": redeemed["rejects"],
         "refused_points_requests": points["rejects"], "applied": done}
     for name, rows in outputs.items():

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.session import work_root
 from chairside.sources.snapshot import save_outputs
 from chairside.sources.tables import Tables
-from chairside.sources.versions import overlay
 
 SLOT_KEY = ["staff_id", "slot_date", "slot_time"]
 
@@ -36,7 +36,9 @@ def _decide(requests: DataFrame, slots: DataFrame) -> DataFrame:
     cal = slots.select("slot_id", "is_booked", *SLOT_KEY)
     wanted = checked.filter(~F.col("_missing")).select(
         "seq", "staff_id", F.col("booking_date").alias("slot_date"), F.col("booking_time").alias("slot_time"))
-    matched = wanted.join(cal, SLOT_KEY).select("seq", "slot_id", "is_booked")
+    # Read three times below, so written once to the checkpoint folder.
+    work_root(requests.sparkSession)
+    matched = wanted.join(cal, SLOT_KEY).select("seq", "slot_id", "is_booked").checkpoint()
     winners = (matched.groupBy("slot_id", "is_booked").agg(F.min("seq").alias("seq"))
                .filter(~F.col("is_booked")).select("seq", F.lit(True).alias("_won")))
     decided = (checked.join(matched, "seq", "left").join(winners, "seq", "left")
@@ -98,11 +100,13 @@ FROM d LEFT JOIN f USING (seq) CROSS JOIN top
 
 
 def intake_changes(requests: DataFrame, slots: DataFrame, customers: DataFrame, bookings: DataFrame,
-                   services: DataFrame) -> dict[str, DataFrame]:
+                   services: DataFrame, whole: bool = False) -> dict[str, DataFrame]:
     """The decisions and all rows that they add or change: refused requests with their
     reason, new confirmed bookings (list price of the service), taken slots marked booked,
     and customers by phone (latest accepted request's name and e-mail, total_bookings raised
-    by the accepted count, new phones with fresh ids)."""
+    by the accepted count, new phones with fresh ids). With ``whole``, slots and customers
+    also have the rows that stay as they are."""
+    kept = "left" if whole else "inner"
     # Written once to the checkpoint folder, so every output reads the same decisions.
     decisions = booking_intake(requests, slots, customers, bookings).checkpoint(eager=True)
     full = decisions.join(requests, "seq")
@@ -113,21 +117,26 @@ def intake_changes(requests: DataFrame, slots: DataFrame, customers: DataFrame,
                             "service_id", "slot_id", "booking_date", "booking_time", "customer_first",
                             "customer_last", "customer_phone", "customer_email", "price",
                             F.lit("confirmed").alias("status"), "note", F.col("ts").alias("created_at")))
-    taken = slots.join(acc.select("slot_id"), "slot_id", "left_semi").withColumn("is_booked", F.lit(True))
+    won = decisions.filter("decision = 'accepted'").select("slot_id", F.lit(True).alias("_won")).distinct()
+    taken = (slots.join(won, "slot_id", kept).withColumn("is_booked", F.coalesce("_won", "is_booked"))
+             .select(*slots.columns))
     per_phone = acc.groupBy(F.col("customer_phone").alias("phone")).agg(
         F.max_by(F.struct("customer_first", "customer_last", "customer_email"), "seq").alias("last"),
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.min("ts").alias("first_ts"))
     top = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("_top"))
     # Of people registered twice under one phone, the smallest id takes the bookings.
-    takers = (customers.groupBy("phone").agg(F.min("customer_id").alias("customer_id"))
-              .join(per_phone, "phone").drop("phone"))
-    updated = (customers.join(takers, "customer_id")
+    known = customers.groupBy("phone").agg(F.min("customer_id").alias("customer_id"))
+    people = per_phone.join(known, "phone", "left").checkpoint()
+    takers = people.filter("customer_id is not null").select("customer_id", "last", "n")
+    booked = F.col("n").isNotNull()
+    updated = (customers.join(takers, "customer_id", kept)
                .withColumn("first_name", F.coalesce("last.customer_first", "first_name"))
-               .withColumn("last_name", F.col("last.customer_last"))
-               .withColumn("email", F.col("last.customer_email"))
-               .withColumn("total_bookings", F.coalesce("total_bookings", F.lit(0)) + F.col("n"))
+               .withColumn("last_name", F.when(booked, F.col("last.customer_last")).otherwise(F.col("last_name")))
+               .withColumn("email", F.when(booked, F.col("last.customer_email")).otherwise(F.col("email")))
+               .withColumn("total_bookings", F.when(booked, F.coalesce("total_bookings", F.lit(0)) + F.col("n"))
+                           .otherwise(F.col("total_bookings")))
                .select(*customers.columns))
-    inserted = (per_phone.join(customers.select("phone"), "phone", "left_anti").crossJoin(F.broadcast(top))
+    inserted = (people.filter("customer_id is null").crossJoin(F.broadcast(top))
                 .select((F.col("_top") + F.col("first_seq")).alias("customer_id"),
                         F.col("last.customer_first").alias("first_name"), F.col("last.customer_last").alias("last_name"),
                         "phone", F.col("last.customer_email").alias("email"),
@@ -140,9 +149,7 @@ def intake_changes(requests: DataFrame, slots: DataFrame, customers: DataFrame,
 def intake_outputs(requests: DataFrame, slots: DataFrame, customers: DataFrame, bookings: DataFrame,
                    services: DataFrame) -> dict[str, DataFrame]:
     """As :func:`intake_changes`, with the whole slot calendar and customers table after it."""
-    changes = intake_changes(requests, slots, customers, bookings, services)
-    return changes | {"slots": overlay(slots, changes["slots"], "slot_id"),
-                      "customers": overlay(customers, changes["customers"], "customer_id")}
+    return intake_changes(requests, slots, customers, bookings, services, whole=True)
 
 
 def run_booking_intake(spark: SparkSession, base: str) -> DataFrame:

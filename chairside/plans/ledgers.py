@@ -17,7 +17,9 @@ from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts, completions, status_change_rejects, transitions
 from chairside.session import work_root
 from chairside.sources.snapshot import save_outputs
-from chairside.sources.tables import Tables
+from chairside.sources.tables import Tables, unique_bookings_by_key
+
+COUNTERS = ["visit_count", "total_spent", "total_paid", "last_visit", "tier"]
 
 # Shared prefix of the DuckDB SQL below: de-duplicated bookings, valid patches,
 # transitions with their previous status, and completions.
@@ -39,22 +41,26 @@ def booking_status_apply(bookings: DataFrame, changes: DataFrame, trans: DataFra
     payment time from its latest completing patch, and the number of valid patches.
 
     Here and below, ``trans`` may hold the transitions of ``changes`` worked out before."""
-    trans = trans or transitions(bookings, changes)
+    facts = booking_facts(bookings).select("booking_id", F.col("exported_status").alias("status"),
+                                           F.col("exported_final_price").alias("final_price"),
+                                           F.col("exported_paid_at").alias("paid_at"))
+    return _patched(facts, trans or transitions(bookings, changes))
+
+
+def _patched(bookings: DataFrame, trans: DataFrame) -> DataFrame:
+    """``bookings``, one row each, with status, final price and payment time as their patches
+    leave them, and the number of ``changes``."""
     per_booking = trans.groupBy("booking_id").agg(
         F.max_by("status", "seq").alias("last_status"),
         F.max_by(F.when(F.col("status") == "completed", F.struct(F.col("final_price").alias("fp"),
                                                                   F.col("ts").alias("at"))),
                  F.when(F.col("status") == "completed", F.col("seq"))).alias("paid"),
         F.count(F.lit(1)).alias("changes"))
-    facts = booking_facts(bookings).select("booking_id", "exported_status", "exported_final_price",
-                                           "exported_paid_at")
-    return (facts.join(per_booking, "booking_id", "left")
-            .select("booking_id",
-                    F.coalesce("last_status", "exported_status").alias("status"),
-                    F.when(F.col("paid").isNotNull(), F.col("paid.fp")).otherwise(F.col("exported_final_price"))
-                    .alias("final_price"),
-                    F.when(F.col("paid").isNotNull(), F.col("paid.at")).otherwise(F.col("exported_paid_at"))
-                    .alias("paid_at"),
+    fresh = {"status": F.coalesce("last_status", "status"),
+             "final_price": F.when(F.col("paid").isNotNull(), F.col("paid.fp")).otherwise(F.col("final_price")),
+             "paid_at": F.when(F.col("paid").isNotNull(), F.col("paid.at")).otherwise(F.col("paid_at"))}
+    return (bookings.join(per_booking, "booking_id", "left")
+            .select(*(fresh.get(name, F.col(name)).alias(name) for name in bookings.columns),
                     F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
 
 
@@ -71,10 +77,7 @@ FROM b LEFT JOIN last USING (booking_id) LEFT JOIN paid USING (booking_id)
 
 def updated_bookings(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
     """The bookings table (one row per booking) with status, final price and payment time applied."""
-    current = booking_status_apply(bookings, changes, trans).drop("changes")
-    keep = [c for c in bookings.columns if c not in ("status", "final_price", "paid_at")]
-    return (bookings.dropDuplicates(["booking_id"]).select(*keep).join(current, "booking_id")
-            .select(*bookings.columns))
+    return _patched(unique_bookings_by_key(bookings), trans or transitions(bookings, changes)).drop("changes")
 
 
 def revenue_ledger(bookings: DataFrame, changes: DataFrame, trans: DataFrame | None = None) -> DataFrame:
@@ -141,16 +144,22 @@ def customer_counters_refresh(customers: DataFrame, bookings: DataFrame, changes
                               trans: DataFrame | None = None) -> DataFrame:
     """Stored visit, spend and payment counters plus completions; last visit from the
     latest completion; threshold tier recomputed for customers with a completion."""
-    totals = _completion_totals(bookings, changes, trans)
-    rows = customers.select("customer_id", "visit_count", "total_spent", "total_paid", "last_visit", "tier") \
-        .join(totals, "customer_id", "left")
+    return updated_customers(customers.select("customer_id", *COUNTERS), bookings, changes, trans)
+
+
+def updated_customers(customers: DataFrame, bookings: DataFrame, changes: DataFrame,
+                      trans: DataFrame | None = None) -> DataFrame:
+    """The whole customers table with refreshed counters, payments, last visit and tier;
+    completions only ever add, so re-applying the same patches to the original table gives
+    the same result."""
+    rows = customers.join(_completion_totals(bookings, changes, trans), "customer_id", "left")
     visits = (F.coalesce("visit_count", F.lit(0)) + F.coalesce("visits", F.lit(0))).cast("bigint")
     spent = (F.coalesce("total_spent", F.lit(0)) + F.coalesce("spent", F.lit(0))).cast("decimal(18,2)")
     paid = (F.coalesce("total_paid", F.lit(0)) + F.coalesce("paid", F.lit(0))).cast("decimal(18,2)")
-    return rows.select(
-        "customer_id", visits.alias("visit_count"), spent.alias("total_spent"), paid.alias("total_paid"),
-        F.coalesce("last_visit_date", "last_visit").alias("last_visit"),
-        F.when(F.col("visits").isNotNull(), threshold_tier(visits, spent)).otherwise(F.col("tier")).alias("tier"))
+    fresh = {"visit_count": visits, "total_spent": spent, "total_paid": paid,
+             "last_visit": F.coalesce("last_visit_date", "last_visit"),
+             "tier": F.when(F.col("visits").isNotNull(), threshold_tier(visits, spent)).otherwise(F.col("tier"))}
+    return rows.select(*(fresh.get(name, F.col(name)).alias(name) for name in customers.columns))
 
 
 CUSTOMER_COUNTERS_REFRESH_SQL = TRANSITIONS_SQL + """,
@@ -173,8 +182,7 @@ FROM r
 
 def with_counters(customers: DataFrame, fresh: DataFrame) -> DataFrame:
     """The whole customers table with the counters of :func:`customer_counters_refresh` written in."""
-    cols = ["visit_count", "total_spent", "total_paid", "last_visit", "tier"]
-    return (customers.drop(*cols).join(fresh, "customer_id")
+    return (customers.drop(*COUNTERS).join(fresh, "customer_id")
             .select(*customers.columns))
 
 
@@ -188,13 +196,6 @@ def status_outputs(bookings: DataFrame, changes: DataFrame) -> dict[str, DataFra
             "visit_log": visit_interactions(bookings, changes, trans), "rejects": status_change_rejects(bookings, changes)}
 
 
-def updated_customers(customers: DataFrame, bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole customers table with refreshed counters, payments, last visit and tier;
-    completions only ever add, so re-applying the same patches to the original table gives
-    the same result."""
-    return with_counters(customers, customer_counters_refresh(customers, bookings, changes))
-
-
 def award_points(bookings: DataFrame, changes: DataFrame, customers: DataFrame, services: DataFrame) -> DataFrame:
     """One earned-points entry per completion: floor(price x 10) plus a bonus for the
     tier the customer had before that visit (the stored tier before the first

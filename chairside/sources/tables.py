@@ -8,7 +8,8 @@ them in and a ``ts`` giving when the event happened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chairside.sources.text import read_text, typed_rows
@@ -113,9 +114,11 @@ def unique_bookings_by_key(bookings: DataFrame) -> DataFrame:
 
     Use this form when the next step joins or groups on booking_id: the rows come
     out hash-partitioned by the key, so that step reuses the partitioning instead
-    of shuffling again.
+    of shuffling again. The first row of each key is kept by rank, as an aggregation
+    would sort whole rows twice and copy them column by column.
     """
-    return bookings.dropDuplicates(["booking_id"])
+    first = F.row_number().over(Window.partitionBy("booking_id").orderBy("booking_id"))
+    return bookings.withColumn("_copy", first).filter("_copy = 1").drop("_copy")
 
 
 class Tables:

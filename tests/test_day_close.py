@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from chairside.plans import day_close, gift_cards, rewards
+from chairside.operators.changes import judged_changes
+from chairside.plans import day_close, gift_cards, ledgers, rewards
 from chairside.sources.tables import Tables
 from tests.support import data_dir, duck, duck_rows, spark_rows
 
@@ -75,3 +76,13 @@ def test_stopped_repeated_and_later_runs(spark, monkeypatch):
 
     assert day_close.close_day(tables, store).count() == 0
     assert state(spark, store, tables) == after
+
+
+def test_each_table_is_read_once_to_be_rewritten(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    trans = judged_changes(tables.bookings, tables.status_changes).filter("reject_reason is null").checkpoint()
+    for table, rows in ((tables.bookings, ledgers.updated_bookings(tables.bookings, tables.status_changes, trans)),
+                        (tables.customers, ledgers.updated_customers(tables.customers, tables.bookings, tables.status_changes, trans))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == 1
+        assert rows.columns == table.columns
