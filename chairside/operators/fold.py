@@ -95,6 +95,7 @@ class Machine:
 
     short_run = 32
     balance = 0
+    repeats = False  # whether rows of one key may be equal in the order
 
     def prepare(self, pdf: pd.DataFrame) -> dict:
         raise NotImplementedError
@@ -154,8 +155,12 @@ def _replayed(batches: Iterator[pd.DataFrame], key: str, order: str, machine: Ma
             continue
         keys = pdf[key].to_numpy()
         seqs = pdf[order].to_numpy()
-        ok = (keys[1:] > keys[:-1]) | ((keys[1:] == keys[:-1]) & (seqs[1:] > seqs[:-1]))
-        if not ok.all() or (last is not None and (keys[0], seqs[0]) <= last):
+        same = keys[1:] == keys[:-1]
+        ok = (keys[1:] > keys[:-1]) | (same & (seqs[1:] > seqs[:-1]))
+        first = last is None or (keys[0], seqs[0]) > last
+        if machine.repeats:
+            ok, first = ok | (same & (seqs[1:] == seqs[:-1])), first or (keys[0], seqs[0]) == last
+        if not (ok.all() and first):
             raise RuntimeError(f"replay input out of order by {key}, {order}")
         last = (keys[-1], seqs[-1])
         cols = machine.prepare(pdf)

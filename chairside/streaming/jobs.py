@@ -12,7 +12,8 @@ result is read back from the sink: the latest row per key, or every decided row.
   status, payment and completions are derived from the ordered list.
 * Ratings are running sums and counts per service and staff member (a streaming
   aggregation in update mode).
-* Gift-card redemptions are decided per card with the balance and status in state.
+* Gift-card and loyalty requests are decided by the batch replay. Each batch reads the
+  balances that earlier batches wrote for its keys, and writes those it changes.
 * The access-log audit keeps the distinct log rows in a table by day. Each batch counts
   the windows it touches anew, at the finest window any limit uses, so late and repeated
   rows only correct counts. Longer windows are rolled up when read.
@@ -23,24 +24,22 @@ Files are read in the order of their modification times; those of equal age have
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from math import gcd
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from chairside.functions.clock import utc_date
 from chairside.functions.rules import BOOKING_STATUSES, RATE_LIMITS
 from chairside.functions.tiers import threshold_tier
 from chairside.operators.changes import booking_facts
-from chairside.operators.fold import from_cents
-from chairside.plans.gift_cards import CardMachine
-from chairside.plans.rewards import LEDGER_SCHEMA, PointsMachine, checked_points_requests
+from chairside.operators.fold import Machine, cents, replay
+from chairside.plans.gift_cards import REDEMPTION_SCHEMA, CardMachine
+from chairside.plans.rewards import BALANCES, LEDGER_SCHEMA, PointsMachine, checked_points_requests
 from chairside.plans.traffic import window_start
 from chairside.session import fresh_folder
 from chairside.sources.tables import SCHEMAS_DDL, Tables, schema_of
@@ -129,13 +128,39 @@ def _static(spark: SparkSession, work: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _ordered_batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """One key's rows of a micro-batch in seq order (one chunk in order is used as is)."""
-    chunks = list(pdfs)
-    batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if not batch["seq"].is_monotonic_increasing:
-        batch = batch.sort_values("seq", ignore_index=True)
-    return batch
+WHOLE_EVERY = 50
+"""Every so many micro-batches the state of all keys is written, so no batch reads more of them."""
+
+
+def _decide_batch(rows: DataFrame, work: str, batch: int, key: str, machine: Machine, schema: str, state: str,
+                  opening: dict[str, str]) -> DataFrame:
+    """Decide a micro-batch's ``rows`` in seq order per ``key`` and return the decisions as written.
+
+    Every key goes on from the columns in ``state`` as earlier batches left them; ``opening``
+    names the column in which ``machine`` looks for each. Rows older than the last applied seq
+    of their key are 'late' and change nothing. Rows without a key come with their ``decision``.
+    """
+    spark, names = rows.sparkSession, StructType.fromDDL(state).names
+    kept = read_batches(spark, f"{work}/state", f"{key} long, {state}, last_seq long", batch)
+    before = latest(kept.filter(F.col("batch_id") >= (batch - 1) // WHOLE_EVERY * WHOLE_EVERY), key)
+    # Read several times, so written once to the checkpoint folder.
+    opened = rows.join(before, key, "left").checkpoint()
+    late = F.coalesce(F.col("seq") < F.col("last_seq"), F.lit(False))
+    fresh = opened.filter(F.col(key).isNotNull() & ~late)
+    for name, column in opening.items():
+        stored = F.col(column) if column in rows.columns else F.lit(0)
+        fresh = fresh.withColumn(column, F.when(F.col("last_seq").isNotNull(), F.col(name)).otherwise(stored))
+    machine.repeats = True
+    decided = replay(fresh, key, "seq", machine, schema).withColumn("step", F.monotonically_increasing_id())
+    undecided = opened.filter(F.col(key).isNull() | late).withColumn("decision", F.when(late, "late").otherwise(F.col("decision")))
+    write_batch(decided.unionByName(undecided.select("seq", key, "decision", *names), allowMissingColumns=True),
+                f"{work}/decisions", batch)
+
+    written = read_batches(spark, f"{work}/decisions", f"{schema}, step long", batch + 1).filter(F.col("batch_id") == batch)
+    after = written.filter("step is not null").groupBy(key).agg(
+        F.max_by(F.struct(*names), "step").alias("row"), F.max("seq").alias("last_seq")).select(key, "row.*", "last_seq")
+    write_batch(overlay(before, after, key) if batch % WHOLE_EVERY == 0 else after, f"{work}/state", batch)
+    return written
 
 
 # Booking status patches ---------------------------------------------------------------
@@ -330,71 +355,35 @@ FROM k GROUP BY "by", id
 
 # Gift-card redemptions -----------------------------------------------------------------
 
-CARD_STATE = "balance_cents long, status string, last_seq long"
+CARD_STATE = "balance_cents long, status_after string"
 USAGE = "usage_id long, card_id long, booking_id long, amount_used decimal(18,2), used_at timestamp"
-CARD_REQUEST = ["booking_id", "amount_cents", "ts"]
-CARD_OUT = ("seq long, card_id long, decision string, balance_cents long, status_after string, "
-            "booking_id long, amount_cents long, ts timestamp")
-
-
-def _card_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide a card's requests of this micro-batch in seq order against the balance
-    and status carried over from earlier batches; rows older than the last applied
-    seq are 'late' and change nothing. Only this batch's rows of the card are held,
-    so memory is bounded by the trigger size."""
-    batch = _ordered_batch(pdfs)
-    machine = CardMachine()
-    if state.exists:
-        balance, status, last_seq = state.get
-    else:
-        balance, status = int(batch["balance0"].iloc[0]), batch["status0"].iloc[0]
-        last_seq = -1
-    late = batch["seq"].to_numpy() < last_seq
-    parts = []
-    if late.any():
-        parts.append(pd.DataFrame({"seq": batch["seq"][late], "card_id": key[0], "decision": "late",
-                                   "balance_cents": balance, "status_after": status}))
-    fresh = batch[~late].reset_index(drop=True) if late.any() else batch
-    if len(fresh):
-        cols, out = machine.prepare(fresh), machine.outputs(len(fresh))
-        balance, status = machine.process((balance, status), cols, 0, len(fresh), out)
-        parts.append(machine.finish(cols, out))
-        last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
-    state.update((int(balance), status, int(last_seq)))
-    decided = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    yield decided.merge(batch[["seq", *CARD_REQUEST]], on="seq", how="left")
 
 
 def start_gift_card_balances(spark: SparkSession, source_base: str, tables_base: str, work: str,
                              max_files: int | None = None):
-    """Decide redemption requests as they arrive, per card, carrying balances in state."""
+    """Decide redemption requests as they arrive, per card, with balances carried across batches."""
     requests = read_stream(spark, source_base, "gift_card_requests", max_files)
     cards = _static(spark, work, "cards", lambda: Tables(spark, tables_base).gift_cards.select(
         "code", "card_id", (F.col("balance") * 100).cast("long").alias("balance0"),
         F.col("status").alias("status0"), "expires_on"))
     missing = (F.col("code").isNull() | (F.col("code") == "") | F.col("booking_id").isNull()
                | F.col("amount").isNull() | (F.col("amount") == 0))
-    checked = (requests.withColumn("pre_reason", F.when(missing, "missing_field")
-                                   .when(F.col("amount") < 0, "invalid_amount"))
-               .join(cards, "code", "left"))
-    unknown = checked.filter(F.col("card_id").isNull()).select(
-        "seq", F.lit(None).cast("long").alias("card_id"), F.coalesce("pre_reason", F.lit("unknown_code")).alias("decision"),
-        F.lit(None).cast("long").alias("balance_cents"), F.lit(None).cast("string").alias("status_after"))
-
-    def log_usage(decided: DataFrame, batch: int) -> None:
-        write_batch(decided.filter("decision = 'accepted'").select(
-            F.col("seq").alias("usage_id"), "card_id", "booking_id", from_cents("amount_cents").alias("amount_used"),
-            F.col("ts").alias("used_at")), f"{work}/usage", batch)
-
-    known = checked.filter(F.col("card_id").isNotNull()).select(
-        "seq", "card_id", "booking_id", "ts", "pre_reason", "balance0", "status0",
-        F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0)).alias("amount_cents"),
-        F.coalesce(F.col("expires_on") < utc_date(F.col("ts")), F.lit(False)).alias("expired"))
-    decided = known.groupBy("card_id").applyInPandasWithState(
-        _card_fold, CARD_OUT, CARD_STATE, "append", GroupStateTimeout.NoTimeout)
-    q1 = _run(decided, f"{work}/known", "append", log_usage)
-    q2 = _run(unknown, f"{work}/unknown", "append")
-    return [q1, q2]
+    pre = F.when(missing, "missing_field").when(F.col("amount") < 0, "invalid_amount")
+    checked = requests.join(cards, "code", "left").select(
+        "seq", "card_id", pre.alias("pre_reason"), F.coalesce(pre, F.lit("unknown_code")).alias("decision"),
+        "balance0", "status0", F.coalesce(cents("amount"), F.lit(0)).alias("amount_cents"),
+        F.coalesce(F.col("expires_on") < utc_date(F.col("ts")), F.lit(False)).alias("expired"), "booking_id", "amount", "ts")
+
+    def decide(rows: DataFrame, batch: int) -> None:
+        decided = _decide_batch(rows.drop("booking_id", "amount", "ts"), work, batch, "card_id", CardMachine(), REDEMPTION_SCHEMA,
+                                CARD_STATE, {"balance_cents": "balance0", "status_after": "status0"})
+        write_batch(decided.filter("decision = 'accepted'").select("seq", "card_id")
+                    .join(rows.select("seq", "booking_id", "amount", "ts"), "seq")
+                    .select(F.col("seq").alias("usage_id"), "card_id", "booking_id", F.col("amount").alias("amount_used"),
+                            F.col("ts").alias("used_at")), f"{work}/usage", batch)
+
+    return (checked.writeStream.foreachBatch(decide).option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(availableNow=True).start())
 
 
 def gift_card_usage(spark: SparkSession, work: str) -> DataFrame:
@@ -403,7 +392,7 @@ def gift_card_usage(spark: SparkSession, work: str) -> DataFrame:
 
 
 def gift_card_balances_result(spark: SparkSession, work: str) -> DataFrame:
-    rows = _read_sink(spark, f"{CARD_OUT}, batch_id long", f"{work}/known/sink", f"{work}/unknown/sink")
+    rows = read_batches(spark, f"{work}/decisions", REDEMPTION_SCHEMA)
     return rows.select("seq", "card_id", "decision",
                        (F.col("balance_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("balance_after"),
                        "status_after")
@@ -411,49 +400,24 @@ def gift_card_balances_result(spark: SparkSession, work: str) -> DataFrame:
 
 # Loyalty points ---------------------------------------------------------------------
 
-POINTS_STATE = "total long, available long, redeemed long, last_seq long"
-
-
-def _points_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide a customer's points requests of this micro-batch in seq order against the
-    balances carried over from earlier batches; rows older than the last applied seq
-    are 'late' and change nothing."""
-    batch = _ordered_batch(pdfs)
-    machine = PointsMachine()
-    total, available, redeemed, last_seq = state.get if state.exists else (0, 0, 0, -1)
-    late = batch["seq"].to_numpy() < last_seq
-    parts = []
-    if late.any():
-        parts.append(pd.DataFrame({"seq": batch["seq"][late], "customer_id": key[0], "decision": "late",
-                                   "history_points": pd.array([None] * int(late.sum()), dtype="Int64"),
-                                   "total_points": total, "available_points": available,
-                                   "redeemed_points": redeemed}))
-    fresh = batch[~late].reset_index(drop=True) if late.any() else batch
-    if len(fresh):
-        cols, out = machine.prepare(fresh), machine.outputs(len(fresh))
-        total, available, redeemed = machine.process((total, available, redeemed), cols, 0, len(fresh), out)
-        parts.append(machine.finish(cols, out))
-        last_seq = max(last_seq, int(fresh["seq"].iloc[-1]))
-    state.update((int(total), int(available), int(redeemed), int(last_seq)))
-    yield parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+POINTS_STATE = ", ".join(f"{name} long" for name in BALANCES)
 
 
 def start_points_ledger(spark: SparkSession, source_base: str, work: str, max_files: int | None = None):
-    """Decide loyalty requests as they arrive, per customer, carrying balances in state."""
-    rows = checked_points_requests(read_stream(spark, source_base, "points_requests", max_files))
-    nobody = rows.filter(F.col("customer_id").isNull()).select(
-        "seq", "customer_id", F.lit("missing_field").alias("decision"),
-        *[F.lit(None).cast("long").alias(c) for c in
-          ("history_points", "total_points", "available_points", "redeemed_points")])
-    known = rows.filter(F.col("customer_id").isNotNull()).select("seq", "customer_id", "kind", "points", "pre_reason")
-    decided = known.groupBy("customer_id").applyInPandasWithState(
-        _points_fold, LEDGER_SCHEMA, POINTS_STATE, "append", GroupStateTimeout.NoTimeout)
-    return [_run(decided, f"{work}/known", "append"), _run(nobody, f"{work}/nobody", "append")]
+    """Decide loyalty requests as they arrive, per customer, with balances carried across batches."""
+    rows = checked_points_requests(read_stream(spark, source_base, "points_requests", max_files)).select(
+        "seq", "customer_id", "kind", "points", "pre_reason", F.lit("missing_field").alias("decision"))
+
+    def decide(requests: DataFrame, batch: int) -> None:
+        _decide_batch(requests, work, batch, "customer_id", PointsMachine(), LEDGER_SCHEMA, POINTS_STATE,
+                      {name: name for name in BALANCES})
+
+    return (rows.writeStream.foreachBatch(decide).option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(availableNow=True).start())
 
 
 def points_ledger_result(spark: SparkSession, work: str) -> DataFrame:
-    rows = _read_sink(spark, f"{LEDGER_SCHEMA}, batch_id long", f"{work}/known/sink", f"{work}/nobody/sink")
-    return rows.drop("batch_id")
+    return read_batches(spark, f"{work}/decisions", LEDGER_SCHEMA).drop("batch_id")
 
 
 # Access-log rate limits ----------------------------------------------------------------

@@ -197,3 +197,31 @@ def test_points_stream_equals_batch_when_rows_arrive_in_order(spark):
     got = sorted(spark_rows(jobs.points_ledger_result(spark, work)), key=str)
     want = sorted(spark_rows(rewards.run_points_ledger(spark, base)), key=str)
     assert got == want
+
+
+def test_balances_are_carried_on_from_the_last_batch_that_wrote_them_all(spark, monkeypatch):
+    from chairside.plans import rewards
+    monkeypatch.setattr(jobs, "WHOLE_EVERY", 2)
+    base = data_dir("sf0.001")
+    table = pq.read_table(os.path.join(base, "points_requests.parquet")).sort_by("seq")
+    cuts = [table.num_rows * i // 5 for i in range(6)]
+    root = write_parts(table, "points_requests", list(zip(cuts, cuts[1:])))
+    work = tempfile.mkdtemp(prefix="work-")
+    query = jobs.start_points_ledger(spark, root, work, max_files=1)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]  # no call per customer
+    got = sorted(spark_rows(jobs.points_ledger_result(spark, work)), key=str)
+    assert got == sorted(spark_rows(rewards.run_points_ledger(spark, base)), key=str)
+
+
+def test_points_stream_decides_repeated_and_late_requests(spark):
+    def requests(*rows):
+        columns = list(zip(*((seq, 0, 7, kind, points, None, None, None) for seq, kind, points in rows)))
+        schema = pq.read_schema(os.path.join(data_dir("sf0.001"), "points_requests.parquet"))
+        return pa.table([pa.array(values).cast(field.type) for values, field in zip(columns, schema)], schema=schema)
+
+    table = requests((1, "earn", 10), (5, "earn", 20), (5, "earn", 20), (3, "earn", 40), (6, "earn", 1))
+    root, work = write_parts(table, "points_requests", [(0, 3), (3, 5)]), tempfile.mkdtemp(prefix="work-")
+    wait(jobs.start_points_ledger(spark, root, work, max_files=1))
+    got = sorted((r.seq, r.decision, r.total_points) for r in jobs.points_ledger_result(spark, work).collect())
+    assert got == [(1, "accepted", 10), (3, "late", 50), (5, "accepted", 30), (5, "accepted", 50), (6, "accepted", 51)]
